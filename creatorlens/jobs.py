@@ -2,8 +2,10 @@
 
 Each function reads the tables it needs from ``folder`` (one parquet table
 per name) and returns the job's result as a DataFrame.  Parameters left as
-``None`` take the natural default from the data: the platform's latest crawl
-day for daily jobs, the latest insight day for dashboards.
+``None`` take their natural default from the data: the platform's latest
+crawl day for daily jobs, the latest crawl day of the drop as the reference
+day of dashboards, and the account with the most files of the day for the
+single-account refresh.
 """
 
 from __future__ import annotations
@@ -13,25 +15,249 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creatorlens.plans import insights, rankings
+from creatorlens.operators.files import content_files
+from creatorlens.operators.resolve import with_account_ids
+from creatorlens.plans import dashboards, drop, insights, rankings
 from creatorlens.sources.tables import Tables
 
 DEFAULT_PLATFORM = "youtube"
+PLATFORMS = ("youtube", "instagram")
 
 
-def latest_crawl_day(raw_content: DataFrame, platform: str) -> _dt.date | None:
-    """The latest day folder of a platform in the content drop (one scalar)."""
-    row = (raw_content.filter(F.col("platform") == platform)
-           .agg(F.max("dt").alias("d")).first())
+# ------------------------------------------------------------------ defaults
+
+def latest_crawl_day(raw_content: DataFrame, platform: str | None = None) -> _dt.date | None:
+    """The latest day folder of the content drop (of one platform if given)."""
+    df = raw_content if platform is None else raw_content.filter(F.col("platform") == platform)
+    row = df.agg(F.max("dt").alias("d")).first()
     return row["d"] if row else None
 
 
-def _day(t: Tables, platform: str, day):
+def busiest_account(raw_content: DataFrame, platform_account: DataFrame, platform: str,
+                    day) -> int | None:
+    """The resolved account with the most files of the day (ties: smallest id)."""
+    files = content_files(raw_content, platform, day, ["account_nickname"])
+    counts = (with_account_ids(files.filter(F.col("account_nickname").isNotNull()),
+                               platform_account, "inner")
+              .groupBy("platform_account_id").agg(F.count(F.lit(1)).alias("n")))
+    row = counts.orderBy(F.col("n").desc(), F.col("platform_account_id").asc()).first()
+    return row["platform_account_id"] if row else None
+
+
+def _day(t: Tables, platform: str | None, day):
     return day if day is not None else latest_crawl_day(t.raw_content, platform)
 
 
+def _account(t: Tables, platform: str, day, account):
+    return account if account is not None else busiest_account(
+        t.raw_content, t.platform_account, platform, day)
+
+
+def account_history(t: Tables) -> DataFrame:
+    """Daily account insight of every platform and crawl day."""
+    return insights.account_insight(t.raw_content, t.raw_account, t.platform_account)
+
+
+def type_history(t: Tables) -> DataFrame:
+    """Daily type insight of every platform and crawl day."""
+    return insights.type_insight(t.raw_content, t.platform_account)
+
+
+# ------------------------------------------------------------------ daily insights
+
+def account_insight(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                    day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return insights.account_insight(t.raw_content, t.raw_account, t.platform_account, platform,
+                                    _day(t, platform, day))
+
+
+def account_insight_one(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                        day=None, platform_account_id: int | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    d = _day(t, platform, day)
+    a = _account(t, platform, d, platform_account_id)
+    return insights.account_insight(t.raw_content, t.raw_account, t.platform_account, platform, d,
+                                    platform_account_id=a)
+
+
+def account_insight_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return account_history(Tables(spark, folder))
+
+
+def like_score_capped(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                      day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return insights.account_score_capped(t.raw_content, t.raw_account, t.platform_account,
+                                         platform, _day(t, platform, day))
+
+
+def type_insight(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                 day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return insights.type_insight(t.raw_content, t.platform_account, platform,
+                                 _day(t, platform, day))
+
+
+def type_insight_one(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                     day=None, platform_account_id: int | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    d = _day(t, platform, day)
+    a = _account(t, platform, d, platform_account_id)
+    return insights.type_insight(t.raw_content, t.platform_account, platform, d,
+                                 platform_account_id=a)
+
+
+def type_insight_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return type_history(Tables(spark, folder))
+
+
+# ------------------------------------------------------------------ rankings
+
 def popular_content(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
                     day=None) -> DataFrame:
     t = Tables(spark, folder)
     return rankings.popular_content(t.raw_content, t.raw_account, t.content, t.category_type,
                                     platform, _day(t, platform, day))
+
+
+def popular_influencer(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                       day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return rankings.popular_influencer(t.raw_account, t.platform_account, t.category_type,
+                                       platform, _day(t, platform, day))
+
+
+def account_top_content(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                        day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return rankings.account_top_content(t.raw_content, t.platform_account, t.content, platform,
+                                        _day(t, platform, day))
+
+
+def account_top_content_one(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                            day=None, platform_account_id: int | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    d = _day(t, platform, day)
+    a = _account(t, platform, d, platform_account_id)
+    return rankings.account_top_content(t.raw_content, t.platform_account, t.content, platform, d,
+                                        platform_account_id=a)
+
+
+def trending_content(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                     day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return rankings.trending_content(t.raw_content, t.raw_account, t.content, t.category_type,
+                                     platform, _day(t, platform, day))
+
+
+def trending_influencer(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                        day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return rankings.trending_influencer(t.raw_account, t.platform_account, t.category_type,
+                                        platform, _day(t, platform, day))
+
+
+def keyword_trend(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                  day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return rankings.keyword_trend(t.raw_content, platform, _day(t, platform, day))
+
+
+# ------------------------------------------------------------------ drop reads
+
+def raw_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return drop.raw_inventory(t.raw_content, t.raw_account)
+
+
+def latest_content_observation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return drop.latest_content_observation(t.raw_content)
+
+
+def unresolved_quarantine(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                          day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    keys = drop.unresolved_keys(t.raw_content, t.raw_account, t.platform_account, t.content,
+                                t.category_type, platform, _day(t, platform, day))
+    return keys.select("kind", "raw_key", "file_count")
+
+
+# ------------------------------------------------------------------ dashboards
+
+def _reference(t: Tables, reference):
+    return reference if reference is not None else latest_crawl_day(t.raw_content)
+
+
+def account_daily_series(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.account_daily_series(account_history(t), _reference(t, reference))
+
+
+def account_monthly(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.account_monthly(account_history(t), _reference(t, reference))
+
+
+def views_monthly(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.views_monthly(account_history(t), _reference(t, reference))
+
+
+def latest_account_insight(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.latest_account_insight(account_history(Tables(spark, folder)))
+
+
+def latest_influencer_insight(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.latest_influencer_insight(account_history(t), t.platform_account)
+
+
+def type_daily_series(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.type_daily_series(type_history(t), _reference(t, reference))
+
+
+def type_monthly(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.type_monthly(type_history(t), _reference(t, reference))
+
+
+def influencer_followers_on_date(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.influencer_followers_on_date(account_history(t), t.platform_account,
+                                                   _reference(t, day))
+
+
+def influencer_daily_series(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.influencer_daily_series(account_history(t), t.platform_account,
+                                              _reference(t, reference))
+
+
+def popular_latest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.latest_rankings(
+        rankings.popular_content(t.raw_content, t.raw_account, t.content, t.category_type),
+        rankings.popular_influencer(t.raw_account, t.platform_account, t.category_type),
+        account_history(t), t.platform_account)
+
+
+def trending_latest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.latest_rankings(
+        rankings.trending_content(t.raw_content, t.raw_account, t.content, t.category_type),
+        rankings.trending_influencer(t.raw_account, t.platform_account, t.category_type),
+        account_history(t), t.platform_account)
+
+
+def my_popular_latest(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.my_popular_latest(
+        rankings.account_top_content(t.raw_content, t.platform_account, t.content))
+
+
+def latest_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.latest_keywords(rankings.keyword_trend(t.raw_content))
