@@ -261,3 +261,116 @@ def my_popular_latest(spark: SparkSession, folder: str) -> DataFrame:
 def latest_keywords(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return dashboards.latest_keywords(rankings.keyword_trend(t.raw_content))
+
+
+# ------------------------------------------------------------------ stored-table reads
+
+from creatorlens.plans import chat, search, stored  # noqa: E402
+
+
+def content_list(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored.content_list(t.content, t.platform_account)
+
+
+def content_detail(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    d = _day(t, DEFAULT_PLATFORM, day)
+    ranks = rankings.popular_content(t.raw_content, t.raw_account, t.content, t.category_type,
+                                     None, d)
+    return stored.content_detail(t.content, ranks)
+
+
+def similar_content(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored.similar_content(t.content, t.platform_account, account_history(t))
+
+
+def active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored.active_accounts(t.platform_account, t.influencer)
+
+
+def collection_worklist(spark: SparkSession, folder: str, platform_type: str = "YOUTUBE",
+                        day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    if day is None:
+        day = t.content.agg(F.max("snapshot_date").alias("d")).first()["d"]
+    return stored.collection_worklist(t.platform_account, t.content, platform_type, day)
+
+
+def account_content_stats(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored.account_content_stats(t.content, t.platform_account)
+
+
+def accounts_with_content_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored.accounts_with_content_type(t.content, t.platform_account)
+
+
+def type_listing(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored.type_listing(t.category_type, t.platform_account, t.content)
+
+
+def duplicate_influencer_nicknames(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.duplicate_influencer_nicknames(Tables(spark, folder).influencer)
+
+
+def duplicate_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.duplicate_active_accounts(Tables(spark, folder).platform_account)
+
+
+def duplicate_contents(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.duplicate_contents(Tables(spark, folder).content)
+
+
+def content_urls(spark: SparkSession, folder: str,
+                 rules: stored.UrlRules = stored.UrlRules()) -> DataFrame:
+    return stored.content_urls(Tables(spark, folder).content, rules)
+
+
+def content_tags_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.content_tags_parse(Tables(spark, folder).content)
+
+
+def hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return stored.content_hashtags(Tables(spark, folder).content)
+
+
+def influencer_search(spark: SparkSession, folder: str, today=None,
+                      criteria: search.SearchFilter = search.SearchFilter()) -> DataFrame:
+    t = Tables(spark, folder)
+    return search.influencer_search(t.influencer, t.platform_account, t.category_type, t.content,
+                                    account_history(t), _reference(t, today), criteria)
+
+
+def influencer_search_nested(spark: SparkSession, folder: str, today=None,
+                             criteria: search.SearchFilter = search.SearchFilter()) -> DataFrame:
+    return search.influencer_search_nested(influencer_search(spark, folder, today, criteria))
+
+
+def room_list(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return chat.room_list(t.chat_room, t.chat_message, t.influencer)
+
+
+def message_page_latest(spark: SparkSession, folder: str, n: int = chat.PAGE_SIZE) -> DataFrame:
+    t = Tables(spark, folder)
+    return chat.message_page_latest(t.chat_message, t.chat_room, n)
+
+
+def message_page_before(spark: SparkSession, folder: str, n: int = chat.PAGE_SIZE) -> DataFrame:
+    t = Tables(spark, folder)
+    return chat.message_page_before(t.chat_message, t.chat_room, n)
+
+
+def message_page_after(spark: SparkSession, folder: str, n: int = chat.PAGE_SIZE) -> DataFrame:
+    t = Tables(spark, folder)
+    return chat.message_page_after(t.chat_message, t.chat_room, n)
+
+
+def room_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return chat.room_message_counts(t.chat_room, t.chat_message)

@@ -23,11 +23,18 @@ def sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+class Raw(str):
+    """SQL text to substitute verbatim (a subquery or an expression)."""
+
+
 def bind(sql: str, **params) -> str:
-    """Substitute ``$name`` placeholders with SQL literals (``$name_raw`` verbatim)."""
+    """Substitute ``$name`` placeholders with SQL literals.
+
+    Values passed as ``Raw`` or under a name ending in ``_raw`` go in verbatim.
+    """
     values = {}
     for key, value in params.items():
-        if key.endswith("_raw"):
+        if key.endswith("_raw") or isinstance(value, Raw):
             values[key] = str(value)
         else:
             values[key] = sql_literal(value)
