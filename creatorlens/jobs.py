@@ -374,3 +374,60 @@ def message_page_after(spark: SparkSession, folder: str, n: int = chat.PAGE_SIZE
 def room_message_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return chat.room_message_counts(t.chat_room, t.chat_message)
+
+
+# ------------------------------------------------------------------ payload normalisation
+
+from creatorlens.plans import normalize  # noqa: E402
+
+
+def normalize_video(spark: SparkSession, folder: str,
+                    rules: stored.UrlRules = stored.UrlRules()) -> DataFrame:
+    t = Tables(spark, folder)
+    return normalize.normalize_video(t.video_payload, t.channel_payload, rules)
+
+
+def normalize_channel(spark: SparkSession, folder: str,
+                      rules: stored.UrlRules = stored.UrlRules()) -> DataFrame:
+    return normalize.normalize_channel(Tables(spark, folder).channel_payload, rules)
+
+
+def normalize_post(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.normalize_post(Tables(spark, folder).post_payload)
+
+
+def normalize_comments(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return normalize.normalize_comments(t.comment_payload, t.content)
+
+
+def video_comment_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.video_comment_documents(Tables(spark, folder).video_payload)
+
+
+def video_list_cap(spark: SparkSession, folder: str, n: int = normalize.VIDEO_LIST_CAP) -> DataFrame:
+    return normalize.video_list_cap(Tables(spark, folder).video_payload, n)
+
+
+def strip_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.strip_post_hashtags(Tables(spark, folder).post_payload)
+
+
+def post_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.post_titles(Tables(spark, folder).post_payload)
+
+
+def iso_duration_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.duration_texts(Tables(spark, folder).video_payload)
+
+
+def safe_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.count_texts(Tables(spark, folder).video_payload)
+
+
+def thumbnail_choice(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.thumbnail_choice(Tables(spark, folder).video_payload)
+
+
+def channel_handle(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize.channel_handle(Tables(spark, folder).channel_payload)
