@@ -54,10 +54,7 @@ def safe_count(text: Column) -> Column:
 def local_timestamp(text: Column, pattern: str = ISO_LOCAL_PATTERN) -> Column:
     """ISO local time text (optional .SSS, optional Z) as a timestamp without zone."""
     body = F.regexp_replace(text, r"Z$", "")
-    parsed = F.when(body.contains("."),
-                    F.try_to_timestamp(body, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS"))).otherwise(
-        F.try_to_timestamp(body, F.lit("yyyy-MM-dd'T'HH:mm:ss")))
-    return F.when(text.rlike(pattern), parsed.cast("timestamp_ntz"))
+    return F.when(text.rlike(pattern), body.try_cast("timestamp_ntz"))
 
 
 def post_timestamp(text: Column) -> Column:

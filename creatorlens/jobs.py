@@ -431,3 +431,66 @@ def thumbnail_choice(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_handle(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.channel_handle(Tables(spark, folder).channel_payload)
+
+
+# ------------------------------------------------------------------ writing runs
+
+from creatorlens.plans import batch, landing, merge  # noqa: E402
+from creatorlens.session import work_dir  # noqa: E402
+from creatorlens.sinks.store import InsightStore  # noqa: E402
+
+
+def _store(spark: SparkSession, store_root: str | None, name: str) -> InsightStore:
+    return InsightStore(spark, store_root or work_dir(spark, name))
+
+
+def nightly_analysis(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM, day=None,
+                     store_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    store = _store(spark, store_root, "insights")
+    return batch.nightly_analysis(spark, t, platform, _day(t, platform, day), store,
+                                  work_dir(spark, "nightly-stage"))
+
+
+def new_account_refresh(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                        day=None, platform_account_id: int | None = None,
+                        store_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    d = _day(t, platform, day)
+    a = _account(t, platform, d, platform_account_id)
+    return batch.new_account_refresh(spark, t, platform, d, a, _store(spark, store_root, "insights"))
+
+
+def rankings_backfill(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return batch.rankings_backfill(spark, t, _store(spark, store_root, "rankings"))
+
+
+def raw_content_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    c, _ = batch.land_drop(t.raw_content, t.raw_account.limit(0), root or work_dir(spark, "landed"))
+    return spark.read.parquet(c).select(*landing.RAW_CONTENT_LANDING_COLUMNS)
+
+
+def raw_account_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    _, a = batch.land_drop(t.raw_content.limit(0), t.raw_account, root or work_dir(spark, "landed"))
+    return spark.read.parquet(a).select(*landing.RAW_ACCOUNT_LANDING_COLUMNS)
+
+
+def content_merge(spark: SparkSession, folder: str, day=None, out_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    root = out_root or work_dir(spark, "content-merge")
+    merged = batch.content_merge(spark, t.content, t.raw_content, t.platform_account,
+                                 _day(t, None, day), f"{root}/content", f"{root}/quarantine")
+    return merged.select(*merge.CONTENT_COLUMNS)
+
+
+def content_patch(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return merge.content_patch(t.content, t.raw_content, _day(t, None, day))
+
+
+def account_image_patch(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return merge.account_image_patch(t.platform_account, t.raw_account)

@@ -46,19 +46,20 @@ def _account_totals(files: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(df: DataFrame, platform_account: DataFrame) -> DataFrame:
+def _resolve(df: DataFrame, platform_account: DataFrame, keep_unresolved: bool = False) -> DataFrame:
     acc = resolved_accounts(platform_account).select(
         F.col("platform_type_id").alias("_ptype"), F.col("account_nickname").alias("_nick"),
         "platform_account_id")
     cond = ((platform_type(F.col("platform")) == F.col("_ptype"))
             & (F.col("account_nickname") == F.col("_nick")))
-    return df.join(acc, cond, "inner").drop("_ptype", "_nick")
+    return df.join(acc, cond, "left" if keep_unresolved else "inner").drop("_ptype", "_nick")
 
 
 def account_insight(raw_content: DataFrame, raw_account: DataFrame,
                     platform_account: DataFrame, platform: str | None = None,
                     day: _dt.date | str | None = None,
-                    platform_account_id: int | None = None) -> DataFrame:
+                    platform_account_id: int | None = None,
+                    keep_unresolved: bool = False) -> DataFrame:
     """Daily per-account totals with the engagement score.
 
     One row per (platform, day, nickname) whose nickname has day files, has an
@@ -67,6 +68,8 @@ def account_insight(raw_content: DataFrame, raw_account: DataFrame,
     counts twice); followers come from the nickname's latest account file.
     ``platform`` / ``day`` restrict the run (None = every platform / day).
     ``platform_account_id`` restricts it to that account's nickname.
+    ``keep_unresolved`` also returns nicknames that do not resolve, with a
+    null platform_account_id, for the quarantine output.
     """
     files = content_files(raw_content, platform, day,
                           ["account_nickname", "views_count", "likes_count", "comments_count"])
@@ -83,7 +86,7 @@ def account_insight(raw_content: DataFrame, raw_account: DataFrame,
                  .select("platform", "dt", "account_nickname",
                          F.col("followers_count").alias("total_followers")))
     rows = _resolve(totals.join(followers, ["platform", "dt", "account_nickname"], "inner"),
-                    platform_account)
+                    platform_account, keep_unresolved)
     if platform_account_id is not None:
         rows = rows.filter(F.col("platform_account_id") == platform_account_id)
     rows = rows.withColumn("like_score", like_score(F.col("total_likes"), F.col("total_comments"),
@@ -116,7 +119,8 @@ def type_totals(raw_content: DataFrame, platform: str | None = None, days=None)
 
 def type_insight(raw_content: DataFrame, platform_account: DataFrame,
                  platform: str | None = None, day: _dt.date | str | None = None,
-                 platform_account_id: int | None = None) -> DataFrame:
+                 platform_account_id: int | None = None,
+                 keep_unresolved: bool = False) -> DataFrame:
     """Per-account, per-content-type totals with increments.
 
     today_x compares with the same group's totals of the day before and
@@ -152,11 +156,11 @@ def type_insight(raw_content: DataFrame, platform_account: DataFrame,
     cur = (current.withColumn("y_dt", prev_day(F.col("dt")))
            .withColumn("m_dt", prev_month_end(F.col("dt"))))
     cur = cur.join(y_tot, [*keys, "y_dt"], "left").join(m_tot, [*keys, "m_dt"], "left")
-    cur = _resolve(cur, platform_account)
+    cur = _resolve(cur, platform_account, keep_unresolved)
     if platform_account_id is not None:
         cur = cur.filter(F.col("platform_account_id") == platform_account_id)
     out = [F.col("platform"), F.col("dt").alias("snapshot_date"), F.col("platform_account_id"),
-           F.col("content_type"), F.col("total_views"), F.col("total_likes"),
+           *([F.col("account_nickname")] if keep_unresolved else []), F.col("content_type"), F.col("total_views"), F.col("total_likes"),
            F.col("total_contents")]
     for prefix, name in (("y", "today"), ("m", "month")):
         for x in ("views", "likes", "contents"):
