@@ -494,3 +494,26 @@ def content_patch(spark: SparkSession, folder: str, day=None) -> DataFrame:
 def account_image_patch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return merge.account_image_patch(t.platform_account, t.raw_account)
+
+
+# ------------------------------------------------------------------ streaming ingest
+
+from creatorlens.streaming import ingest  # noqa: E402
+
+
+def stream_keyword_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return ingest.stream_keyword_counts(spark, folder, root or work_dir(spark, "keyword-stream"),
+                                        glob="raw_content.parquet")
+
+
+def stream_account_latest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return ingest.stream_account_latest(spark, folder, root or work_dir(spark, "account-stream"),
+                                        glob="raw_account.parquet")
+
+
+def incremental_content_ingest(spark: SparkSession, folder: str,
+                               root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.incremental_content_ingest(
+        spark, folder, t.content, t.platform_account, root or work_dir(spark, "content-stream"),
+        glob="raw_content.parquet")
