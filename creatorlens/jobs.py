@@ -517,3 +517,9 @@ def incremental_content_ingest(spark: SparkSession, folder: str,
     return ingest.incremental_content_ingest(
         spark, folder, t.content, t.platform_account, root or work_dir(spark, "content-stream"),
         glob="raw_content.parquet")
+
+
+def keyword_trend_approx(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                         start=None, end=None) -> DataFrame:
+    from creatorlens.plans import approx
+    return approx.keyword_trend_approx(Tables(spark, folder).raw_content, platform, start, end)
