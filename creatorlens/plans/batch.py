@@ -114,7 +114,8 @@ def write_job(store: InsightStore, name: str, rows: DataFrame, ids) -> DataFrame
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     table = _stored_form(name, rows)
     if name in ("account_insight", "type_insight"):
-        store.write_day(name, table, ids, processed=_contract_rows(name, rows))
+        store.write_day(name, table, ids, processed=_contract_rows(name, rows),
+                        quarantine_only=("account_nickname",) if name == "type_insight" else ())
     elif name == "keyword_trend":
         store.write_day(name, table, None, processed=rows)
     else:

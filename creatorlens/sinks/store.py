@@ -46,18 +46,22 @@ class InsightStore:
 
     def write_day(self, name: str, rows: DataFrame, resolved: str | list[str] | None = None,
                   processed: DataFrame | None = None,
-                  partitions: list[str] = PARTITIONS) -> None:
+                  partitions: list[str] = PARTITIONS,
+                  quarantine_only: tuple[str, ...] = ()) -> None:
         """Write a job's rows: the table, its processed files and its quarantine.
 
         Rows whose ``resolved`` id columns are null go to quarantine only.
         ``processed`` (default: all rows) is written as JSON lines.
+        ``quarantine_only`` columns identify quarantined rows and are not
+        kept in the table.
         """
         cols = [resolved] if isinstance(resolved, str) else (resolved or [])
         ok = F.lit(True)
         for c in cols:
             ok = ok & F.col(c).isNotNull()
         rows = rows.withColumn("_ok", ok)
-        self._write(rows.filter("_ok").drop("_ok"), "tables", name, partitions=partitions)
+        self._write(rows.filter("_ok").drop("_ok", *quarantine_only), "tables", name,
+                    partitions=partitions)
         if cols:
             self._write(rows.filter(~F.col("_ok")).drop("_ok"), "quarantine", name,
                         partitions=partitions)
