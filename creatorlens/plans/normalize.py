@@ -218,7 +218,7 @@ def normalize_comments(comment_payload: DataFrame, content: DataFrame) -> DataFr
                  F.col("timestamp").alias("published_at")).alias("c"))
     docs = items.groupBy("content_id", "fetched_at").agg(F.collect_list("c").alias("_c"))
     docs = docs.select("content_id", F.col("fetched_at").alias("crawled_at"),
-                       F.array_sort("_c").alias("comments"))
+                       F.sort_array("_c").alias("comments"))
     info = content.groupBy("content_id").agg(F.min("platform_account_id").alias("platform_account_id"),
                                              F.min("content_url").alias("content_url"))
     return docs.join(info, "content_id", "left").select(

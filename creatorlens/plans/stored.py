@@ -99,9 +99,9 @@ def similar_content(content: DataFrame, platform_account: DataFrame,
             .withColumn("near", F.collect_list("k").over(w))
             .filter("is_base")
             .select(*group, F.col("pos").alias("b"),
-                    F.slice(F.array_sort("near"), 1, keep).alias("near")))
+                    F.slice(F.sort_array("near"), 1, keep).alias("near")))
     joined = (base.join(near, [*group, "b"], "left").join(undated, group, "left"))
-    merged = F.array_sort(F.filter(
+    merged = F.sort_array(F.filter(
         F.concat(F.coalesce("near", F.array()), F.coalesce("undated", F.array())),
         lambda s: s["id"] != F.col("content_id")))
     best = joined.select("content_id", F.slice(merged, 1, SIMILAR_K).alias("best"))
