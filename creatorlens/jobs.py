@@ -523,3 +523,8 @@ def keyword_trend_approx(spark: SparkSession, folder: str, platform: str = DEFAU
                          start=None, end=None) -> DataFrame:
     from creatorlens.plans import approx
     return approx.keyword_trend_approx(Tables(spark, folder).raw_content, platform, start, end)
+
+
+def normalize_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return normalize.normalize_profile(t.raw_account, t.platform_account, t.category_type)

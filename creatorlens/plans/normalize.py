@@ -309,3 +309,30 @@ r AS (SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY ko, list_pos
 SELECT channel_id, CAST(list_rank AS INTEGER) AS list_rank, vid AS external_content_id, list_kind
 FROM r WHERE list_rank <= $n
 """
+
+
+def normalize_profile(raw_account: DataFrame, platform_account: DataFrame,
+                      category_type: DataFrame) -> DataFrame:
+    """Photo-platform profile records in the raw account form, one per file.
+
+    An empty user name falls back to the external account id; missing
+    follower and post counts read as 0; the category is the stored
+    account's category when the account is registered, else the crawled one.
+    """
+    files = raw_account.filter(F.col("platform") == F.lit("instagram")).select(
+        "source_file", "dt", "external_account_id", "account_nickname", "category_name",
+        "account_url", "followers_count", "posts_count", "crawled_at").distinct()
+    names = F.broadcast(category_type.select("category_type_id",
+                                             F.col("category_type_name").alias("_stored_cat")))
+    stored = (platform_account.filter(F.col("platform_type_id") == F.lit("INSTAGRAM"))
+              .join(names, "category_type_id")
+              .groupBy(F.col("external_account_id").alias("_ext"))
+              .agg(F.min("_stored_cat").alias("_stored_cat")))
+    rows = files.join(stored, F.col("external_account_id") == F.col("_ext"), "left")
+    nick = F.when(is_empty(F.col("account_nickname")), F.col("external_account_id")).otherwise(
+        F.col("account_nickname"))
+    return rows.select(
+        "source_file", "dt", "external_account_id", nick.alias("account_nickname"),
+        F.coalesce("_stored_cat", "category_name").alias("category_name"), "account_url",
+        F.coalesce("followers_count", F.lit(0)).cast("bigint").alias("followers_count"),
+        F.coalesce("posts_count", F.lit(0)).cast("bigint").alias("posts_count"), "crawled_at")

@@ -107,3 +107,23 @@ def test_scores(spark):
     assert s == [0.0, 1.0, 100.0, 100.0, 0.0, 1.01]
     s = [r[0] for r in df.select(like_score_capped(F.col("l"), F.col("c"), F.col("v"))).collect()]
     assert s == [0.0, 0.1, 20.0, 20.0, 0.0, 0.1]
+
+
+def test_normalize_profile_rules(spark):
+    from creatorlens.plans.normalize import normalize_profile
+    from creatorlens.sources.schemas import CATEGORY_TYPE, PLATFORM_ACCOUNT, RAW_ACCOUNT
+    import datetime as dt
+    raw = spark.createDataFrame([
+        ("f1", "instagram", dt.date(2025, 1, 1), "111", "", "뷰티", "u", None, 5, "2025-01-01T00:00:00", None),
+        ("f1", "instagram", dt.date(2025, 1, 1), "111", "", "뷰티", "u", None, 5, "2025-01-01T00:00:00", None),
+        ("f2", "instagram", dt.date(2025, 1, 1), "222", "name", None, "u", 7, None, "2025-01-01T00:00:00", None),
+        ("f3", "youtube", dt.date(2025, 1, 1), "333", "x", None, "u", 1, 1, "2025-01-01T00:00:00", None),
+    ], RAW_ACCOUNT)
+    accounts = spark.createDataFrame([(1, 1, "INSTAGRAM", "222", "name", "u", None, 3, None, False,
+                                       None, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))],
+                                     PLATFORM_ACCOUNT)
+    cats = spark.createDataFrame([(3, "푸드")], CATEGORY_TYPE)
+    rows = {r["source_file"]: r for r in normalize_profile(raw, accounts, cats).collect()}
+    assert set(rows) == {"f1", "f2"}
+    assert (rows["f1"]["account_nickname"], rows["f1"]["followers_count"], rows["f1"]["category_name"]) == ("111", 0, "뷰티")
+    assert (rows["f2"]["account_nickname"], rows["f2"]["posts_count"], rows["f2"]["category_name"]) == ("name", 0, "푸드")
