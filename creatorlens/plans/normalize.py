@@ -336,3 +336,95 @@ def normalize_profile(raw_account: DataFrame, platform_account: DataFrame,
         F.coalesce("_stored_cat", "category_name").alias("category_name"), "account_url",
         F.coalesce("followers_count", F.lit(0)).cast("bigint").alias("followers_count"),
         F.coalesce("posts_count", F.lit(0)).cast("bigint").alias("posts_count"), "crawled_at")
+
+
+# ---------------------------------------------------------------- reference SQL (continued)
+
+NORMALIZE_CHANNEL_SQL = r"""
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC,
+             snippet.handle ASC NULLS FIRST, snippet.custom_url ASC NULLS FIRST,
+             snippet.title ASC NULLS FIRST) AS rn FROM channel_payload) WHERE rn = 1),
+h AS (SELECT *, CASE WHEN snippet.handle IS NOT NULL AND NOT regexp_matches(snippet.handle, '^\s*$$')
+                          AND starts_with(snippet.handle, '@') THEN snippet.handle
+                     WHEN snippet.custom_url IS NOT NULL AND NOT regexp_matches(snippet.custom_url, '^\s*$$') THEN
+                          CASE WHEN starts_with(snippet.custom_url, '@') THEN snippet.custom_url
+                               ELSE '@' || snippet.custom_url END
+                     WHEN snippet.title IS NOT NULL THEN
+                          CASE WHEN starts_with(snippet.title, '@') THEN snippet.title ELSE '@' || snippet.title END
+                END AS handle FROM l)
+SELECT id AS external_account_id, handle AS account_nickname, $category AS category_name,
+       $channel_prefix || id AS account_url,
+       CASE WHEN regexp_matches(statistics.subscriber_count, '^[+-]?[0-9]+$$')
+            THEN COALESCE(TRY_CAST(statistics.subscriber_count AS BIGINT), 0) ELSE 0 END AS followers_count,
+       CASE WHEN regexp_matches(statistics.video_count, '^[+-]?[0-9]+$$')
+            THEN COALESCE(TRY_CAST(statistics.video_count AS BIGINT), 0) ELSE 0 END AS posts_count,
+       COALESCE(snippet.thumbnails.high.url, snippet.thumbnails.medium.url, snippet.thumbnails."default".url)
+         AS profile_access_key
+FROM h
+"""
+
+NORMALIZE_COMMENTS_SQL = """
+WITH k AS (SELECT * FROM comment_payload
+           WHERE error IS NULL AND request_error_messages IS NULL
+             AND owner_username IS NOT NULL AND owner_username <> '' AND id IS NOT NULL AND id <> ''),
+d AS (SELECT content_id, fetched_at AS crawled_at,
+             list({'account_nickname': owner_username, 'external_comment_id': id, 'text': text,
+                   'likes_count': greatest(COALESCE(likes_count, 0), 0), 'published_at': timestamp}
+                  ORDER BY id, owner_username, text, likes_count, timestamp) AS comments
+      FROM k GROUP BY content_id, fetched_at),
+c AS (SELECT content_id, MIN(platform_account_id) AS platform_account_id, MIN(content_url) AS content_url
+      FROM content GROUP BY content_id)
+SELECT d.content_id, c.platform_account_id, c.content_url, CAST(len(d.comments) AS INTEGER) AS comments_count,
+       d.comments, d.crawled_at
+FROM d LEFT JOIN c USING (content_id)
+"""
+
+VIDEO_COMMENT_DOCUMENTS_SQL = """
+WITH v AS (SELECT *, CASE WHEN snippet.resource_id IS NOT NULL THEN snippet.resource_id.video_id ELSE id END AS vid
+           FROM video_payload),
+d AS (SELECT vid,
+        CASE WHEN comments_status = 'ok' THEN
+               list_transform(list_filter(COALESCE(comment_threads, []),
+                   lambda t: t IS NOT NULL AND t.snippet IS NOT NULL
+                             AND t.snippet.top_level_comment.snippet IS NOT NULL),
+                 lambda t: {'external_comment_id': t.id,
+                            'account_nickname': t.snippet.top_level_comment.snippet.author_display_name,
+                            'text': t.snippet.top_level_comment.snippet.text_display,
+                            'likes_count': COALESCE(t.snippet.top_level_comment.snippet.like_count, 0)::BIGINT,
+                            'published_at': t.snippet.top_level_comment.snippet.published_at,
+                            'reply_count': COALESCE(t.snippet.total_reply_count, 0)::BIGINT})
+             WHEN comments_status = 'disabled' THEN
+               [{'external_comment_id': 'COMMENTS_DISABLED', 'account_nickname': 'SYSTEM',
+                 'text': '댓글이 비활성화되어 있습니다.', 'likes_count': 0::BIGINT, 'published_at': '',
+                 'reply_count': 0::BIGINT}]
+             ELSE [] END AS comments
+      FROM v WHERE vid IS NOT NULL)
+SELECT vid AS external_content_id, len(comments)::BIGINT AS comments_count, comments FROM d
+"""
+
+NORMALIZE_VIDEO_SQL = r"""
+WITH v AS (SELECT *, CASE WHEN snippet.resource_id IS NOT NULL THEN snippet.resource_id.video_id ELSE id END AS vid,
+                  COALESCE(snippet.thumbnails.maxres, snippet.thumbnails.high, snippet.thumbnails.medium,
+                           snippet.thumbnails."default") AS pick
+           FROM video_payload),
+ch AS ($channels_raw),
+d AS (SELECT duration_text, seconds FROM ($durations_raw))
+SELECT v.vid AS external_content_id, ch.account_nickname, 'YOUTUBE' AS platform_type,
+       CASE WHEN list_kind = 'short' THEN 'VIDEO_SHORT' ELSE 'VIDEO_LONG' END AS content_type,
+       snippet.title AS title, snippet.description AS description, d.seconds AS duration_seconds,
+       CASE WHEN list_kind = 'short' THEN $shorts || v.vid ELSE $watch || v.vid END AS content_url,
+       snippet.published_at AS published_at,
+       regexp_extract_all(COALESCE(snippet.description, ''), '#([^\s#]+)', 1) AS tags,
+       CASE WHEN statistics IS NULL THEN NULL WHEN regexp_matches(statistics.view_count, '^[+-]?[0-9]+$$')
+            THEN COALESCE(TRY_CAST(statistics.view_count AS BIGINT), 0) ELSE 0 END AS views_count,
+       CASE WHEN statistics IS NULL THEN NULL WHEN regexp_matches(statistics.like_count, '^[+-]?[0-9]+$$')
+            THEN COALESCE(TRY_CAST(statistics.like_count AS BIGINT), 0) ELSE 0 END AS likes_count,
+       CASE WHEN statistics IS NULL THEN NULL WHEN regexp_matches(statistics.comment_count, '^[+-]?[0-9]+$$')
+            THEN COALESCE(TRY_CAST(statistics.comment_count AS BIGINT), 0) ELSE 0 END AS comments_count,
+       CASE WHEN pick IS NULL THEN 'raw-data/youtube/content/video/thumb_yt_' || v.vid || '.jpg' ELSE pick.url END
+         AS thumbnail_access_key,
+       'image/jpeg' AS thumbnail_content_type
+FROM v LEFT JOIN ch ON ch.external_account_id = v.snippet.channel_id
+LEFT JOIN d ON d.duration_text IS NOT DISTINCT FROM v.content_details.duration
+WHERE v.vid IS NOT NULL
+"""

@@ -66,6 +66,9 @@ def default_sql() -> dict[str, str]:
     search_sql = bind(search.INFLUENCER_SEARCH_SQL, history_raw=history, today=Raw(_ALL_LATEST),
                       where_raw="TRUE", limit_raw=search.SEARCH_LIMIT)
 
+    channels = bind(normalize.NORMALIZE_CHANNEL_SQL, category=normalize.DEFAULT_CATEGORY,
+                    channel_prefix=_URLS.channel_prefix)
+
     def d(sql):
         return bind(sql, reference=Raw(_ALL_LATEST), day=Raw(_ALL_LATEST), **dash)
 
@@ -141,6 +144,12 @@ def default_sql() -> dict[str, str]:
         "thumbnail_choice": normalize.THUMBNAIL_CHOICE_SQL,
         "channel_handle": bind(normalize.CHANNEL_HANDLE_SQL),
         "video_list_cap": bind(normalize.VIDEO_LIST_CAP_SQL, n=normalize.VIDEO_LIST_CAP),
+        "normalize_channel": channels,
+        "normalize_comments": normalize.NORMALIZE_COMMENTS_SQL,
+        "video_comment_documents": normalize.VIDEO_COMMENT_DOCUMENTS_SQL,
+        "normalize_video": bind(normalize.NORMALIZE_VIDEO_SQL, channels_raw=channels,
+                                durations_raw=bind(normalize.ISO_DURATION_SECONDS_SQL),
+                                shorts=_URLS.video_shorts_prefix, watch=_URLS.video_watch_prefix),
         "raw_content_landing": bind(landing.RAW_CONTENT_LANDING_SQL),
         "raw_account_landing": bind(landing.RAW_ACCOUNT_LANDING_SQL),
         "content_patch": bind(merge.CONTENT_PATCH_SQL, day=Raw(_ALL_LATEST)),
