@@ -33,6 +33,13 @@ COUNT_SCHEMA = StructType([StructField("job", StringType()), StructField("platfo
                            StructField("row_count", LongType())])
 
 
+STAGED_CONTENT_COLUMNS = ["source_file", "platform", "dt", "account_nickname",
+                          "external_content_id", "content_type", "views_count", "likes_count",
+                          "comments_count", "tags", "crawled_at"]
+STAGED_ACCOUNT_COLUMNS = ["source_file", "platform", "dt", "account_nickname", "category_name",
+                          "followers_count", "crawled_at"]
+
+
 class JobFailed(RuntimeError):
     """A job of a run failed; ``finished`` holds the counts of the jobs before it."""
 
@@ -128,13 +135,17 @@ def stage_day(spark: SparkSession, raw_content: DataFrame, raw_account: DataFram
               day, stage_root: str) -> tuple[DataFrame, DataFrame]:
     """Read the raw folders a nightly run needs once and keep them on shared storage.
 
-    The run needs the day, the day before and the previous month end.
+    The run needs the day, the day before and the previous month end.  Only
+    the columns the eight jobs use are kept, once per file, so the staged
+    copy leaves out the long text fields and the re-delivered copies.
     """
     d = _as_date(day)
     days = [d, d - _dt.timedelta(days=1), d.replace(day=1) - _dt.timedelta(days=1)]
     c_path, a_path = f"{stage_root}/raw_content", f"{stage_root}/raw_account"
-    scope(raw_content, platform, days).write.mode("overwrite").parquet(c_path)
-    scope(raw_account, platform, days[:2]).write.mode("overwrite").parquet(a_path)
+    (scope(raw_content, platform, days).select(*STAGED_CONTENT_COLUMNS).distinct()
+     .write.mode("overwrite").parquet(c_path))
+    (scope(raw_account, platform, days[:2]).select(*STAGED_ACCOUNT_COLUMNS).distinct()
+     .write.mode("overwrite").parquet(a_path))
     return spark.read.parquet(c_path), spark.read.parquet(a_path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.text import hashtags, parse_tag_list, tag_list_json
+from creatorlens.operators.numbering import number_within
 from creatorlens.operators.topk import top_k
 from creatorlens.plans.dashboards import latest_account_insight
 
@@ -28,12 +29,17 @@ def content_list(content: DataFrame, platform_account: DataFrame) -> DataFrame:
     """Contents of every active account, newest first (position 1..n per account)."""
     active = platform_account.filter(F.col("is_deleted") == F.lit(False)).select(
         "platform_account_id")
-    rows = content.join(active, "platform_account_id", "left_semi")
-    w = Window.partitionBy("platform_account_id").orderBy(
-        F.col("published_at").desc_nulls_last(), F.col("content_id").desc())
-    return rows.select("platform_account_id", F.row_number().over(w).alias("position"),
-                       "content_id", "content_type_id", "title", "published_at", "total_views",
-                       "total_likes", "total_comments", "thumbnail_id")
+    rows = content.join(active, "platform_account_id", "left_semi").select(
+        "platform_account_id", "content_id", "content_type_id", "title", "published_at",
+        "total_views", "total_likes", "total_comments", "thumbnail_id")
+    # Numbered over range partitions, so an account holding a large share of
+    # all contents is spread over many tasks instead of one window partition.
+    numbered = number_within(rows, "platform_account_id",
+                             [F.col("published_at").desc_nulls_last(), F.col("content_id").desc()],
+                             "position")
+    return numbered.select("platform_account_id", "position", "content_id", "content_type_id",
+                           "title", "published_at", "total_views", "total_likes",
+                           "total_comments", "thumbnail_id")
 
 
 def content_detail(content: DataFrame, day_ranks: DataFrame) -> DataFrame:
