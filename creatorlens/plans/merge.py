@@ -163,3 +163,76 @@ SELECT p.platform_account_id, f.access_key FROM platform_account p
 JOIN f USING (platform_type_id, external_account_id)
 WHERE p.platform_type_id = 'YOUTUBE' OR (p.platform_type_id = 'INSTAGRAM' AND p.account_profile_image_id IS NULL)
 """
+
+
+ACCOUNT_REQUEST_COLUMNS = ["influencer_id", "platform_type_id", "external_account_id",
+                           "account_nickname", "account_url", "category_type_id",
+                           "account_profile_image_id", "requested_at"]
+
+
+def merge_account_requests(platform_account: DataFrame, influencer: DataFrame, requests: DataFrame,
+                           next_id: int) -> tuple[DataFrame, DataFrame]:
+    """Register account-connection requests against the stored accounts.
+
+    Requests are keyed by (influencer_id, external_account_id); the earliest
+    request of a key counts and later ones are duplicates.  A request of an
+    influencer that is missing or deleted is rejected.  When the influencer
+    already has an active row for the external account, the request is
+    skipped.  Else, when it has a deleted row, the newest such row is
+    restored: it takes the request's platform, nickname, url and category,
+    keeps its created_at and deleted_at, keeps its image unless the request
+    brings one, and loses its summary text.  Otherwise a new row is
+    inserted (a missing url stored as '').  Returns (next version of the
+    table, one outcome row per request).
+    """
+    key = ["influencer_id", "external_account_id"]
+    ordered = F.struct(F.col("requested_at"), *[F.col(c) for c in ACCOUNT_REQUEST_COLUMNS
+                                                if c != "requested_at"])
+    first = (requests.groupBy(*key).agg(F.min(ordered).alias("_r"))
+             .select(*[F.col(f"_r.{c}").alias(c) for c in ACCOUNT_REQUEST_COLUMNS]))
+    live = influencer.filter(F.col("is_deleted") == F.lit(False)).select("influencer_id").distinct()
+    state = platform_account.groupBy(*key).agg(
+        F.max(F.when(F.col("is_deleted") == F.lit(False), F.lit(1))).alias("_active"),
+        F.max(F.when(F.col("is_deleted"), F.col("platform_account_id"))).alias("_restore_id"))
+    req = (first.join(live.withColumn("_live", F.lit(True)), "influencer_id", "left")
+           .join(state, key, "left"))
+    outcome = (F.when(F.col("_live").isNull(), F.lit("rejected"))
+               .when(F.col("_active").isNotNull(), F.lit("skipped"))
+               .when(F.col("_restore_id").isNotNull(), F.lit("restored"))
+               .otherwise(F.lit("inserted")))
+    req = req.withColumn("outcome", outcome)
+
+    now = F.localtimestamp()
+    restore = req.filter(F.col("outcome") == F.lit("restored")).select(
+        F.col("_restore_id").alias("platform_account_id"),
+        *[F.col(c).alias(f"r_{c}") for c in ("platform_type_id", "account_nickname", "account_url",
+                                              "category_type_id", "account_profile_image_id")])
+    base = platform_account.join(restore, "platform_account_id", "left")
+    hit = F.col("r_platform_type_id").isNotNull()
+    table = base.select(
+        "platform_account_id", "influencer_id",
+        F.when(hit, F.col("r_platform_type_id")).otherwise(F.col("platform_type_id")).alias("platform_type_id"),
+        "external_account_id",
+        F.when(hit, F.col("r_account_nickname")).otherwise(F.col("account_nickname")).alias("account_nickname"),
+        F.when(hit, F.coalesce(F.col("r_account_url"), F.lit(""))).otherwise(F.col("account_url"))
+        .alias("account_url"),
+        F.when(hit, F.coalesce(F.col("r_account_profile_image_id"), F.col("account_profile_image_id")))
+        .otherwise(F.col("account_profile_image_id")).alias("account_profile_image_id"),
+        F.when(hit, F.col("r_category_type_id")).otherwise(F.col("category_type_id")).alias("category_type_id"),
+        F.when(hit, F.lit(None).cast("string")).otherwise(F.col("summary_text")).alias("summary_text"),
+        F.when(hit, F.lit(False)).otherwise(F.col("is_deleted")).alias("is_deleted"),
+        "deleted_at", "created_at",
+        F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at"))
+    inserts = req.filter(F.col("outcome") == F.lit("inserted")).select(
+        "influencer_id", "platform_type_id", "external_account_id", "account_nickname",
+        F.coalesce(F.col("account_url"), F.lit("")).alias("account_url"),
+        "account_profile_image_id", "category_type_id",
+        F.lit(None).cast("string").alias("summary_text"), F.lit(False).alias("is_deleted"),
+        F.lit(None).cast("timestamp_ntz").alias("deleted_at"), now.alias("created_at"),
+        now.alias("updated_at"))
+    inserts = with_sequential_ids(inserts, next_id, "platform_account_id")
+    merged = table.unionByName(inserts.select(*table.columns))
+    outcomes = requests.join(req.select(*key, "requested_at", "outcome"),
+                             [*key, "requested_at"], "left").select(
+        *ACCOUNT_REQUEST_COLUMNS, F.coalesce(F.col("outcome"), F.lit("duplicate")).alias("outcome"))
+    return merged, outcomes
