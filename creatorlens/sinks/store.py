@@ -80,6 +80,16 @@ class InsightStore:
         rows = rows.checkpoint()
         self._write(rows, "tables", name, partitions=partitions)
 
+    def read_processed(self, name: str, schema) -> DataFrame:
+        """Processed JSON files of a job, read with a declared schema.
+
+        Only ``*.json`` files count; blank or malformed lines are dropped
+        rather than failing the read.  Partition folders (platform,
+        snapshot_date) are discovered as columns.
+        """
+        return (self.spark.read.schema(schema).option("mode", "DROPMALFORMED")
+                .option("pathGlobFilter", "*.json").json(self.path("processed", name)))
+
     def finished_days(self, name: str) -> DataFrame | None:
         """(platform, snapshot_date) partitions already written for ``name``."""
         done = self.read(name)
