@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators.files import content_files
 from creatorlens.operators.resolve import with_account_ids
-from creatorlens.plans import dashboards, drop, insights, rankings
+from creatorlens.plans import (approx, batch, chat, dashboards, drop, insights, landing, merge,
+                               normalize, rankings, search, stored)
+from creatorlens.session import work_dir
+from creatorlens.sinks.store import InsightStore
+from creatorlens.streaming import ingest
 from creatorlens.sources.tables import Tables
 
 DEFAULT_PLATFORM = "youtube"
@@ -265,8 +269,6 @@ def latest_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stored-table reads
 
-from creatorlens.plans import chat, search, stored  # noqa: E402
-
 
 def content_list(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
@@ -378,8 +380,6 @@ def room_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ payload normalisation
 
-from creatorlens.plans import normalize  # noqa: E402
-
 
 def normalize_video(spark: SparkSession, folder: str,
                     rules: stored.UrlRules = stored.UrlRules()) -> DataFrame:
@@ -435,10 +435,6 @@ def channel_handle(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ writing runs
 
-from creatorlens.plans import batch, landing, merge  # noqa: E402
-from creatorlens.session import work_dir  # noqa: E402
-from creatorlens.sinks.store import InsightStore  # noqa: E402
-
 
 def _store(spark: SparkSession, store_root: str | None, name: str) -> InsightStore:
     return InsightStore(spark, store_root or work_dir(spark, name))
@@ -498,8 +494,6 @@ def account_image_patch(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming ingest
 
-from creatorlens.streaming import ingest  # noqa: E402
-
 
 def stream_keyword_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return ingest.stream_keyword_counts(spark, folder, root or work_dir(spark, "keyword-stream"),
@@ -521,7 +515,6 @@ def incremental_content_ingest(spark: SparkSession, folder: str,
 
 def keyword_trend_approx(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
                          start=None, end=None) -> DataFrame:
-    from creatorlens.plans import approx
     return approx.keyword_trend_approx(Tables(spark, folder).raw_content, platform, start, end)
 
 

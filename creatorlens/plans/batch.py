@@ -50,7 +50,7 @@ class JobFailed(RuntimeError):
 
 def _daily_outputs(raw_content: DataFrame, raw_account: DataFrame, platform_account: DataFrame,
                    content: DataFrame, category_type: DataFrame, platform, day):
-    """The eight daily jobs as (name, contract rows, table rows, id columns, processed) builders."""
+    """The eight daily jobs as (result rows, id columns, processed) builders."""
     def account():
         rows = insights.account_insight(raw_content, raw_account, platform_account, platform, day,
                                         keep_unresolved=True)
@@ -104,7 +104,7 @@ def _stored_form(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _contract_rows(name: str, rows: DataFrame) -> DataFrame:
+def _result_rows(name: str, rows: DataFrame) -> DataFrame:
     if name in ("account_insight", "type_insight"):
         out = rows.filter(F.col("platform_account_id").isNotNull())
         return out.drop("account_nickname") if name == "type_insight" else out
@@ -116,19 +116,19 @@ def write_job(store: InsightStore, name: str, rows: DataFrame, ids) -> DataFrame
 
     The rows are persisted (memory, spilling to disk) for the three writes
     and the count; a lost executor's blocks are recomputed from lineage.
-    Returns the contract rows (persisted; the caller unpersists).
+    Returns the result rows (persisted; the caller unpersists).
     """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     table = _stored_form(name, rows)
     if name in ("account_insight", "type_insight"):
-        store.write_day(name, table, ids, processed=_contract_rows(name, rows),
+        store.write_day(name, table, ids, processed=_result_rows(name, rows),
                         quarantine_only=("account_nickname",) if name == "type_insight" else ())
     elif name == "keyword_trend":
         store.write_day(name, table, None, processed=rows)
     else:
         store.write_day(name, rows if name not in ("trending_content", "trending_influencer")
                         else table, ids, processed=rows)
-    return _contract_rows(name, rows)
+    return _result_rows(name, rows)
 
 
 def stage_day(spark: SparkSession, raw_content: DataFrame, raw_account: DataFrame, platform: str,

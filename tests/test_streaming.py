@@ -1,6 +1,7 @@
 """Streaming ingest: results equal the batch definitions and do not depend on
 file order, batch boundaries, re-delivered files or restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -76,3 +77,86 @@ def test_content_ingest_is_order_free(spark, drop):
     assert results[0] == results[1]
     stored = t.content.count()
     assert len(results[0]) >= stored
+
+
+def brute_ingest(raw_rows, content_rows, account_rows):
+    """Plain-Python version of the ingest's final table (new ids left out)."""
+    import json
+    import re
+    from collections import defaultdict
+
+    owners = defaultdict(list)
+    for a in account_rows:
+        owners[(a["platform_type_id"], a["account_nickname"])].append(a["platform_account_id"])
+    files = {r["source_file"]: r for r in raw_rows if r["external_content_id"] is not None}
+    recs = defaultdict(list)
+    for r in files.values():
+        recs[(r["platform"].upper(), r["external_content_id"])].append(r)
+    pat = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$")
+
+    def tags(t):
+        return json.dumps(list(t) if t is not None else [], ensure_ascii=False, separators=(",", ":"))
+
+    def z(v):
+        return v if v is not None else 0
+
+    def update(row, rec, platform):
+        row = dict(row)
+        if platform == "YOUTUBE":
+            row.update(title=rec["title"], description=rec["description"], tags_json=tags(rec["tags"]),
+                       total_views=z(rec["views_count"]), total_likes=z(rec["likes_count"]),
+                       total_comments=z(rec["comments_count"]), snapshot_date=rec["dt"])
+        elif platform == "INSTAGRAM":
+            row.update(total_views=max(z(rec["views_count"]), 0), total_likes=max(z(rec["likes_count"]), 0),
+                       total_comments=max(z(rec["comments_count"]), 0), snapshot_date=rec["dt"])
+        return row
+
+    def order(r):
+        return (r["dt"], r["crawled_at"], r["source_file"])
+
+    out, stored_keys = [], set()
+    for c in content_rows:
+        key = (c["platform_type_id"], c["external_content_id"])
+        stored_keys.add(key)
+        row = {k: c[k] for k in COLS}
+        if key in recs:
+            row = update(row, max(recs[key], key=order), c["platform_type_id"])
+        out.append(row)
+    for key, rs in recs.items():
+        if key in stored_keys:
+            continue
+        rs = sorted(rs, key=order)
+        ok = [r for r in rs if len(owners.get((key[0], r["account_nickname"]), [])) == 1]
+        if not ok:
+            continue
+        f = ok[0]
+        pub = None
+        if f["published_at"] and pat.match(f["published_at"]):
+            pub = dt.datetime.fromisoformat(f["published_at"].rstrip("Z"))
+        row = dict(platform_account_id=owners[(key[0], f["account_nickname"])][0], platform_type_id=key[0],
+                   content_type_id=f["content_type"], external_content_id=key[1], title=f["title"],
+                   description=f["description"], duration_seconds=f["duration_seconds"],
+                   content_url=f["content_url"], published_at=pub, tags_json=tags(f["tags"]),
+                   total_views=f["views_count"] or 0, total_likes=f["likes_count"] or 0,
+                   total_comments=f["comments_count"] or 0, snapshot_date=f["dt"])
+        if order(rs[-1]) > order(f):
+            row = update(row, rs[-1], key[0])
+        out.append(row)
+    return sorted((tuple(r[k] for k in COLS) for r in out), key=repr)
+
+
+COLS = ["platform_account_id", "platform_type_id", "content_type_id", "external_content_id", "title",
+        "description", "duration_seconds", "content_url", "published_at", "tags_json", "total_views",
+        "total_likes", "total_comments", "snapshot_date"]
+
+
+def test_content_ingest_matches_brute_force(spark, drop):
+    src, root = drop
+    t = Tables(spark, src)
+    out = tempfile.mkdtemp(prefix="ing-", dir="/tmp")
+    df = ingest.incremental_content_ingest(spark, f"{root}/content", t.content, t.platform_account, out,
+                                           max_files_per_trigger=3)
+    got = sorted((tuple(r[k] for k in COLS) for r in df.collect()), key=repr)
+    want = brute_ingest(t.raw_content.collect(), t.content.collect(), t.platform_account.collect())
+    assert got == want
+    assert df.select("content_id").distinct().count() == df.count()
