@@ -59,12 +59,14 @@ def keyword_trend_approx(raw_content: DataFrame, platform: str, start=None, end=
     summaries = tags.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
     merged = summaries.groupBy("keyword").agg(F.sum("counter").alias("counter"),
                                               F.sum("cut").alias("cut"))
-    error = merged.filter(F.col("keyword").isNull()).select(F.col("cut").alias("error"))
-    order = [F.col("counter").desc(), F.col("keyword").asc()]
-    best = merged.filter(F.col("keyword").isNotNull()).orderBy(*order).limit(top)
-    # ``error`` is one row (the summed cuts), so this join adds one column.
-    best = best.crossJoin(F.broadcast(error))
+    # One global top-k pass: the summed-cuts row (null keyword) sorts first,
+    # then the keywords by counter; the cuts are added to every counter.
+    order = [F.col("keyword").isNull().desc(), F.col("counter").desc(), F.col("keyword").asc()]
+    best = merged.orderBy(*order).limit(top + 1)
+    everything = Window.partitionBy()
+    best = best.withColumn("_error", F.max(F.when(F.col("keyword").isNull(), F.col("cut")))
+                           .over(everything)).filter(F.col("keyword").isNotNull())
     return best.select(
         F.lit(platform).alias("platform"),
         F.row_number().over(Window.orderBy(*order)).alias("keyword_rank"), "keyword",
-        (F.col("counter") + F.col("error")).cast("bigint").alias("frequency"))
+        (F.col("counter") + F.coalesce(F.col("_error"), F.lit(0))).cast("bigint").alias("frequency"))
