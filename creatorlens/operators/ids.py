@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creatorlens.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -16,6 +18,7 @@ def with_sequential_ids(df: DataFrame, start: int, name: str) -> DataFrame:
     turns them into consecutive numbers.  The frame is checkpointed first so
     both uses see the same rows in the same order, also after a task retry.
     """
+    checkpoint_root(df.sparkSession)
     base = df.checkpoint().withColumn("_mid", F.monotonically_increasing_id())
     base = (base.withColumn("_part", F.shiftright("_mid", 33))
             .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))

@@ -15,6 +15,8 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from creatorlens.session import checkpoint_root
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 
@@ -28,6 +30,7 @@ def number_within(df: DataFrame, key: str, order: list[Column], name: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
     # Stable partitions and row order for the count pass and the numbering pass.
+    checkpoint_root(spark)
     ranged = ranged.checkpoint().withColumn("_part", F.spark_partition_id())
     counts = ranged.groupBy("_part", key).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.partitionBy(key).orderBy("_part")

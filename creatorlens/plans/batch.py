@@ -197,9 +197,10 @@ def new_account_refresh(spark: SparkSession, tables, platform: str, day, platfor
     ]
     counts = []
     for job, table, rows, keys in jobs:
-        rows = rows.checkpoint()
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         store.upsert(table, rows, keys)
         counts.append((job, a, rows.count()))
+        rows.unpersist()
     return spark.createDataFrame(counts, "job string, platform_account_id bigint, row_count bigint")
 
 

@@ -17,8 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from pyspark.sql.utils import AnalysisException
 
+from creatorlens.session import checkpoint_root
+
 PARTITIONS = ["platform", "snapshot_date"]
 
 
@@ -77,6 +80,7 @@ class InsightStore:
             current = existing.join(touched, partitions, "left_semi")
             kept = current.join(rows.select(*keys).distinct(), keys, "left_anti")
             rows = kept.unionByName(rows.select(*existing.columns))
+        checkpoint_root(self.spark)
         rows = rows.checkpoint()
         self._write(rows, "tables", name, partitions=partitions)
 
