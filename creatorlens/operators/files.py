@@ -72,14 +72,22 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
 
 def latest_account_files(raw_account: DataFrame, platform: str | None = None,
                          days: DayLike | Iterable[DayLike] | None = None,
-                         values: tuple[str, ...] = ("category_name", "followers_count")) -> DataFrame:
+                         values: tuple[str, ...] = ("category_name", "followers_count"),
+                         with_null_nicknames: bool = True) -> DataFrame:
     """Counted account files: per (platform, dt, nickname) only the latest file.
 
     Latest means greatest ``crawled_at`` text, then greatest ``source_file``.
-    Files without a nickname each count alone.  Copies of a file are
-    identical, so taking the maximum also removes re-deliveries.
+    Files without a nickname each count alone (or are left out with
+    ``with_null_nicknames=False``, which also keys the result by exactly
+    (platform, dt, account_nickname), so a join on those columns needs no
+    further shuffle).  Copies of a file are identical, so taking the maximum
+    also removes re-deliveries.
     """
     df = scope(raw_account, platform, days)
+    if not with_null_nicknames:
+        df = df.filter(F.col("account_nickname").isNotNull())
+        return latest_per_key(df, ["platform", "dt", "account_nickname"],
+                              ["crawled_at", "source_file"], list(values))
     lone = F.when(F.col("account_nickname").isNull(), F.col("source_file"))
     df = df.withColumn("_lone", lone)
     out = latest_per_key(df, ["platform", "dt", "account_nickname", "_lone"],

@@ -73,7 +73,8 @@ def account_insight(raw_content: DataFrame, raw_account: DataFrame,
     """
     files = content_files(raw_content, platform, day,
                           ["account_nickname", "views_count", "likes_count", "comments_count"])
-    accounts = latest_account_files(raw_account, platform, day, ("followers_count",))
+    accounts = latest_account_files(raw_account, platform, day, ("followers_count",),
+                                    with_null_nicknames=False)
     if platform_account_id is not None:
         nick = (platform_account.filter(F.col("platform_account_id") == platform_account_id)
                 .select(F.col("account_nickname").alias("_one")))

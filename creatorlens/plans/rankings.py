@@ -40,26 +40,43 @@ def _days_with_previous(day):
     return d, [d, d - _dt.timedelta(days=1)]
 
 
-def _content_candidates(raw_content: DataFrame, raw_account: DataFrame, platform, days) -> DataFrame:
-    """Day files whose nickname's counted account file of that day has a category."""
-    files = content_files(raw_content, platform, days,
-                          ["account_nickname", "external_content_id", "views_count", "crawled_at"])
-    cats = (latest_account_files(raw_account, platform, days, ("category_name",))
-            .filter(F.col("account_nickname").isNotNull() & F.col("category_name").isNotNull())
+def _day_files(raw_content: DataFrame, platform, days) -> DataFrame:
+    return content_files(raw_content, platform, days,
+                         ["account_nickname", "external_content_id", "views_count", "crawled_at"])
+
+
+def _with_category(files: DataFrame, raw_account: DataFrame, platform, days) -> DataFrame:
+    """Files whose nickname's counted account file of that day has a category."""
+    cats = (latest_account_files(raw_account, platform, days, ("category_name",),
+                                 with_null_nicknames=False)
+            .filter(F.col("category_name").isNotNull())
             .select("platform", "dt", "account_nickname", "category_name"))
     return files.filter(F.col("account_nickname").isNotNull()).join(
         cats, ["platform", "dt", "account_nickname"], "inner")
 
 
+def _best_per_account(files: DataFrame, order, k: int) -> DataFrame:
+    """Only an account's own first k files can be among its category's first k.
+
+    An account belongs to one category on a day, so cutting each account to
+    its k best files (a partial window limit, combined before the shuffle)
+    loses nothing and keeps a large account from reaching the category join
+    and ranking whole.
+    """
+    return top_k(files.filter(F.col("account_nickname").isNotNull()),
+                 ["platform", "dt", "account_nickname"], order, k, "_own").drop("_own")
+
+
 def popular_content(raw_content: DataFrame, raw_account: DataFrame, content: DataFrame,
                     category_type: DataFrame, platform: str | None = None,
                     day=None) -> DataFrame:
     """Top 10 day files by views in each account category."""
-    cands = _content_candidates(raw_content, raw_account, platform, day)
-    ranked = top_k(cands, ["platform", "dt", "category_name"],
-                   [F.col("views_count").desc_nulls_last(),
-                    F.col("external_content_id").asc_nulls_first(), F.col("source_file").asc()],
-                   POPULAR_CONTENT_K, "content_rank")
+    order = [F.col("views_count").desc_nulls_last(),
+             F.col("external_content_id").asc_nulls_first(), F.col("source_file").asc()]
+    files = _best_per_account(_day_files(raw_content, platform, day), order, POPULAR_CONTENT_K)
+    cands = _with_category(files, raw_account, platform, day)
+    ranked = top_k(cands, ["platform", "dt", "category_name"], order, POPULAR_CONTENT_K,
+                   "content_rank")
     ranked = with_category_ids(with_content_ids(ranked, content), category_type)
     return ranked.select("platform", F.col("dt").alias("snapshot_date"), "category_name",
                          "category_type_id", "content_rank", "external_content_id", "content_id",
@@ -114,7 +131,7 @@ def trending_content(raw_content: DataFrame, raw_account: DataFrame, content: Da
     same external id; no such file gives a delta of 0.
     """
     d, both = _days_with_previous(day)
-    cands = _content_candidates(raw_content, raw_account, platform, d)
+    cands = _day_files(raw_content, platform, d).filter(F.col("account_nickname").isNotNull())
     prev = latest_per_key(
         content_files(raw_content, platform, both,
                       ["external_content_id", "views_count", "crawled_at"])
@@ -127,10 +144,10 @@ def trending_content(raw_content: DataFrame, raw_account: DataFrame, content: Da
     delta = F.when(F.col("_seen").isNull(), F.lit(0)).otherwise(
         F.col("views_count") - F.col("yesterday_views"))
     cands = cands.withColumn("view_delta", delta.cast("bigint"))
-    ranked = top_k(cands, ["platform", "dt", "category_name"],
-                   [F.col("view_delta").desc_nulls_last(),
-                    F.col("external_content_id").asc_nulls_first(), F.col("source_file").asc()],
-                   TRENDING_K, "content_rank")
+    order = [F.col("view_delta").desc_nulls_last(),
+             F.col("external_content_id").asc_nulls_first(), F.col("source_file").asc()]
+    cands = _with_category(_best_per_account(cands, order, TRENDING_K), raw_account, platform, d)
+    ranked = top_k(cands, ["platform", "dt", "category_name"], order, TRENDING_K, "content_rank")
     ranked = with_category_ids(with_content_ids(ranked, content), category_type)
     return ranked.select("platform", F.col("dt").alias("snapshot_date"), "category_name",
                          "category_type_id", "content_rank", "external_content_id", "content_id",
