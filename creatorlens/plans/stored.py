@@ -3,6 +3,7 @@ account listings, type listing, duplicate checks and content-field rules."""
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -56,6 +57,7 @@ def content_detail(content: DataFrame, day_ranks: DataFrame) -> DataFrame:
 
 
 SIMILAR_K = 3
+_EPOCH = _dt.datetime(1970, 1, 1)  # wall-clock epoch; published_at has no time zone
 DURATION_TOLERANCE_S = 300
 
 
@@ -86,7 +88,8 @@ def similar_content(content: DataFrame, platform_account: DataFrame,
         F.col("followers").isNull().alias("f_null"),
         F.coalesce(-F.col("followers"), F.lit(0)).alias("f"),
         F.col("published_at").isNull().alias("p_null"),
-        F.coalesce(-F.unix_micros(F.col("published_at").cast("timestamp")), F.lit(0)).alias("p"),
+        F.coalesce(-F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("published_at")),
+                   F.lit(0)).alias("p"),
         F.col("content_id").alias("id"))
     cands = cands.select(*group, "duration_seconds", key.alias("k"))
     keep = SIMILAR_K + 1  # one more, since a base never lists itself
