@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators.files import content_files
 from creatorlens.operators.resolve import with_account_ids
-from creatorlens.plans import (approx, batch, chat, dashboards, drop, insights, landing, merge,
-                               normalize, rankings, search, stored)
+from creatorlens.plans import (approx, batch, categories, chat, dashboards, drop, insights, landing,
+                               merge, normalize, rankings, search, stored)
 from creatorlens.session import work_dir
 from creatorlens.sinks.store import InsightStore
 from creatorlens.streaming import ingest
@@ -521,3 +521,21 @@ def keyword_trend_approx(spark: SparkSession, folder: str, platform: str = DEFAU
 def normalize_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return normalize.normalize_profile(t.raw_account, t.platform_account, t.category_type)
+
+
+def related_category_trends(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
+                            category: str | None = None, day=None) -> DataFrame:
+    """Categories related to ``category`` by shared tags, with view trends.
+
+    Defaults: the platform's latest crawl day, and the category with the
+    most account files that day.
+    """
+    t = Tables(spark, folder)
+    d = _day(t, platform, day)
+    if category is None:
+        row = (t.raw_account.filter((F.col("platform") == platform) & (F.col("dt") == F.lit(d))
+                                    & F.col("category_name").isNotNull())
+               .groupBy("category_name").agg(F.count_distinct("source_file").alias("n"))
+               .orderBy(F.col("n").desc(), F.col("category_name").asc()).first())
+        category = row["category_name"] if row else ""
+    return categories.related_category_trends(t.raw_content, t.raw_account, platform, category, d)
