@@ -86,19 +86,30 @@ def message_page_after(chat_message: DataFrame, chat_room: DataFrame, n: int = P
 
 
 def room_message_counts(chat_room: DataFrame, chat_message: DataFrame) -> DataFrame:
-    """Messages per room and how many each side has not seen yet."""
+    """Messages per room and how many each side has not seen yet.
+
+    Messages are joined to their room's last-seen times with an inner join
+    (the message side is the large, possibly skewed one, which adaptive
+    execution can split) and counted with map-side combining; rooms without
+    messages are added back with zeros.
+    """
     msgs = chat_message.select("room_id", seoul_wall_time(F.col("created_at")).alias("t"))
-    rooms = chat_room.select("chat_room_id", "influencer_last_seen", "advertiser_last_seen")
-    joined = rooms.join(msgs, rooms["chat_room_id"] == msgs["room_id"], "left")
+    seen = chat_room.select(F.col("chat_room_id").alias("room_id"), "influencer_last_seen",
+                            "advertiser_last_seen")
 
-    def unseen(seen: str) -> Column:
-        hit = F.col("room_id").isNotNull() & (F.col(seen).isNull() | (F.col("t") > F.col(seen)))
+    def unseen(last: str) -> Column:
+        hit = F.col(last).isNull() | (F.col("t") > F.col(last))
         return F.sum(F.when(hit, 1).otherwise(0)).cast("bigint")
 
-    return joined.groupBy("chat_room_id").agg(
-        F.count("room_id").cast("bigint").alias("message_count"),
+    counts = msgs.join(seen, "room_id").groupBy("room_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("message_count"),
         unseen("influencer_last_seen").alias("unseen_by_influencer"),
         unseen("advertiser_last_seen").alias("unseen_by_advertiser"))
+    rooms = chat_room.select("chat_room_id")
+    out = rooms.join(counts, rooms["chat_room_id"] == counts["room_id"], "left")
+    return out.select("chat_room_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                        for c in ("message_count", "unseen_by_influencer",
+                                                  "unseen_by_advertiser")])
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -51,32 +51,36 @@ def unresolved_keys(raw_content: DataFrame, raw_account: DataFrame, platform_acc
     """
     files = content_files(raw_content, platform, day, ["account_nickname", "external_content_id"])
     accs = scope(raw_account, platform, day).select(
-        "source_file", "platform", "dt", "account_nickname", "category_name").distinct()
+        "source_file", "platform", "dt", "account_nickname", "category_name")
+
+    # Files are counted per key first, so the lookups join one row per key.
+    nick_files = (files.select("platform", "dt", "source_file", "account_nickname")
+                  .unionByName(accs.select("platform", "dt", "source_file", "account_nickname")))
+    nicks = (nick_files.filter(F.col("account_nickname").isNotNull())
+             .groupBy("platform", "dt", F.col("account_nickname").alias("raw_key"))
+             .agg(F.count_distinct("source_file").alias("file_count"))
+             .withColumn("kind", F.lit("account")))
     resolved = resolved_accounts(platform_account).select(
         F.col("platform_type_id").alias("_ptype"), F.col("account_nickname").alias("_key"))
-    nick_keys = (files.select("platform", "dt", "source_file", F.col("account_nickname").alias("raw_key"))
-                 .unionByName(accs.select("platform", "dt", "source_file",
-                                          F.col("account_nickname").alias("raw_key")))
-                 .filter(F.col("raw_key").isNotNull()))
-    bad_nick = nick_keys.join(
-        resolved, (platform_type(F.col("platform")) == F.col("_ptype"))
-        & (F.col("raw_key") == F.col("_key")), "left_anti").withColumn("kind", F.lit("account"))
+    bad_nick = nicks.join(resolved, (platform_type(F.col("platform")) == F.col("_ptype"))
+                          & (F.col("raw_key") == F.col("_key")), "left_anti")
+    ext = (files.filter(F.col("external_content_id").isNotNull())
+           .groupBy("platform", "dt", F.col("external_content_id").alias("raw_key"))
+           .agg(F.count_distinct("source_file").alias("file_count"))
+           .withColumn("kind", F.lit("content")))
     known = content.select(F.col("platform_type_id").alias("_ptype"),
                            F.col("external_content_id").alias("_key")).distinct()
-    bad_content = (files.filter(F.col("external_content_id").isNotNull())
-                   .select("platform", "dt", "source_file",
-                           F.col("external_content_id").alias("raw_key"))
-                   .join(known, (platform_type(F.col("platform")) == F.col("_ptype"))
-                         & (F.col("raw_key") == F.col("_key")), "left_anti")
-                   .withColumn("kind", F.lit("content")))
+    bad_content = ext.join(known, (platform_type(F.col("platform")) == F.col("_ptype"))
+                           & (F.col("raw_key") == F.col("_key")), "left_anti")
     names = F.broadcast(category_type.select(F.col("category_type_name").alias("_key")).distinct())
-    bad_cat = (accs.filter(F.col("category_name").isNotNull())
-               .select("platform", "dt", "source_file", F.col("category_name").alias("raw_key"))
-               .join(names, F.col("raw_key") == F.col("_key"), "left_anti")
-               .withColumn("kind", F.lit("category")))
-    allbad = bad_nick.unionByName(bad_content).unionByName(bad_cat)
-    return (allbad.groupBy("platform", "dt", "kind", "raw_key")
-            .agg(F.count_distinct("source_file").alias("file_count")))
+    cats = (accs.filter(F.col("category_name").isNotNull())
+            .groupBy("platform", "dt", F.col("category_name").alias("raw_key"))
+            .agg(F.count_distinct("source_file").alias("file_count"))
+            .withColumn("kind", F.lit("category")))
+    bad_cat = cats.join(names, F.col("raw_key") == F.col("_key"), "left_anti")
+    cols = ["platform", "dt", "kind", "raw_key", "file_count"]
+    return (bad_nick.select(*cols).unionByName(bad_content.select(*cols))
+            .unionByName(bad_cat.select(*cols)))
 
 
 RAW_INVENTORY_SQL = """
