@@ -64,6 +64,7 @@ def test_content_merge_rules(spark):
                                      "platform_account_id long, influencer_id long, "
                                      "platform_type_id string, account_nickname string")
     d = dt.date(2025, 2, 1)
+    # Crawled records made up for the test.
     incoming = spark.createDataFrame([
         ("YOUTUBE", "v1", "youtube", "nick", "VIDEO_LONG", None, "new d", 70, "u2",
          "2025-01-01T00:00:00Z", None, None, 9, 2, d),

@@ -31,6 +31,7 @@ def account(pid, nick, influencer=1, platform="YOUTUBE"):
 
 @pytest.fixture(scope="module")
 def tables(spark):
+    # Crawl files and accounts made up for the test.
     raw = spark.createDataFrame([
         content_file("a1", D, "alice", "v1", None, 5, None, tags=["ok", "x", None, "ok"]),
         content_file("a1", D, "alice", "v1", None, 5, None, tags=["ok", "x", None, "ok"]),  # copy
@@ -106,6 +107,7 @@ def test_chat_unread_and_short_pages(spark):
         (2, 10, 21, dt.datetime(2025, 1, 1, 9, 0), None, False, None, True, NOW, NOW),
         (3, 10, 22, None, None, False, None, False, None, NOW),
     ], CHAT_ROOM)
+    # Chat messages made up for the test.
     msgs = spark.createDataFrame([
         ("m1", 1, 10, "INFLUENCER", "hi", "TEXT", dt.datetime(2025, 1, 1, 8, 0), None, None, None),
         ("m2", 1, 20, "ADVERTISER", "yo", "TEXT", dt.datetime(2025, 1, 1, 8, 30), None, None, None),
