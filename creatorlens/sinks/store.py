@@ -63,13 +63,15 @@ class InsightStore:
         for c in cols:
             ok = ok & F.col(c).isNotNull()
         rows = rows.withColumn("_ok", ok)
-        self._write(rows.filter("_ok").drop("_ok", *quarantine_only), "tables", name,
-                    partitions=partitions)
+        # The table is written last: a day present in the table is complete,
+        # which is what a resumed backfill relies on.
         if cols:
             self._write(rows.filter(~F.col("_ok")).drop("_ok"), "quarantine", name,
                         partitions=partitions)
         self._write((processed if processed is not None else rows.drop("_ok")), "processed", name,
                     "json", partitions)
+        self._write(rows.filter("_ok").drop("_ok", *quarantine_only), "tables", name,
+                    partitions=partitions)
 
     def upsert(self, name: str, rows: DataFrame, keys: list[str],
                partitions: list[str] = PARTITIONS) -> None:

@@ -104,3 +104,17 @@ def test_content_merge_rerun_changes_nothing(spark):
     assert once.select("content_id").distinct().count() == once.count()
     assert once.count() >= t.content.count()
     assert once.filter(F.col("snapshot_date") == F.lit(day)).count() > 0
+
+
+def test_history_backfill_resumes_without_duplicates(spark):
+    folder = data_dir("sf0.001")
+    t = Tables(spark, folder)
+    store = InsightStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    full = jobs.account_insight_backfill(spark, folder)
+    days = sorted({r.snapshot_date for r in full.select("snapshot_date").distinct().collect()})
+    # A first run stopped after writing the first half of the days.
+    first_half = full.filter(F.col("snapshot_date") <= F.lit(days[len(days) // 2]))
+    batch.write_job(store, "account_insight", first_half, "platform_account_id").unpersist()
+    stored = batch.history_backfill(t, store, "account_insight")
+    key = ["platform", "platform_account_id", "snapshot_date"]
+    assert stored.count() == stored.select(*key).distinct().count() == full.count()
