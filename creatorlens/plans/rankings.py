@@ -132,8 +132,9 @@ def trending_content(raw_content: DataFrame, raw_account: DataFrame, content: Da
     """
     d, both = _days_with_previous(day)
     cands = _day_files(raw_content, platform, d).filter(F.col("account_nickname").isNotNull())
+    yesterday = None if d is None else [d - _dt.timedelta(days=1)]
     prev = latest_per_key(
-        content_files(raw_content, platform, both,
+        content_files(raw_content, platform, yesterday,
                       ["external_content_id", "views_count", "crawled_at"])
         .filter(F.col("external_content_id").isNotNull()),
         ["platform", "dt", "external_content_id"], ["crawled_at", "source_file"],

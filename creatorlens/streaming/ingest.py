@@ -25,6 +25,7 @@ from creatorlens.operators.resolve import platform_type, resolved_accounts
 from creatorlens.plans.merge import CONTENT_COLUMNS, published_ts
 from creatorlens.functions.text import tag_list_json
 from creatorlens.operators.ids import with_sequential_ids
+from creatorlens.operators.topk import top_k
 from creatorlens.sources.schemas import RAW_ACCOUNT, RAW_CONTENT
 
 
@@ -114,6 +115,14 @@ def keyword_counts(log: DeltaLog) -> DataFrame:
         F.sum("frequency").cast("bigint").alias("frequency"))
 
 
+def daily_top_keywords(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The top ``k`` keywords of every (platform, day) from the streamed counts."""
+    ranked = top_k(counts, ["platform", "dt"], [F.col("frequency").desc(), F.col("keyword").asc()],
+                   k, "keyword_rank")
+    return ranked.select("platform", F.col("dt").alias("snapshot_date"), "keyword_rank", "keyword",
+                         "frequency")
+
+
 # ------------------------------------------------------------------ latest account profile
 
 ACCOUNT_COLUMNS = ["source_file", "platform", "dt", "external_account_id", "account_nickname",

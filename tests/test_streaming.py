@@ -160,3 +160,13 @@ def test_content_ingest_matches_brute_force(spark, drop):
     want = brute_ingest(t.raw_content.collect(), t.content.collect(), t.platform_account.collect())
     assert got == want
     assert df.select("content_id").distinct().count() == df.count()
+
+
+def test_streamed_counts_give_the_daily_top_keywords(spark, drop):
+    from creatorlens.plans import rankings
+    src, root = drop
+    out = tempfile.mkdtemp(prefix="kw3-", dir="/tmp")
+    counts = ingest.stream_keyword_counts(spark, f"{root}/content", out, max_files_per_trigger=4)
+    got = spark_rows(ingest.daily_top_keywords(counts))
+    want = spark_rows(rankings.keyword_trend(Tables(spark, src).raw_content))
+    assert got == want
