@@ -335,6 +335,17 @@ SELECT content_id, e AS expected_url, COALESCE(content_url = e, FALSE) AS matche
             END AS e FROM content)
 """
 
+_TAGS_OF_JSON = """CASE WHEN json_valid(tags_json) AND json_type(tags_json) = 'ARRAY'
+                 AND len(json_extract_string(tags_json, '$$[*]')) = json_array_length(tags_json)
+                 AND list_bool_and(list_transform(json_extract(tags_json, '$$[*]'),
+                                                  lambda x: json_type(x) = 'VARCHAR'))
+            THEN json_extract_string(tags_json, '$$[*]') ELSE []::VARCHAR[] END"""
+
+CONTENT_TAGS_PARSE_SQL = f"""
+SELECT content_id, tags, to_json(tags)::VARCHAR AS tags_json_out
+FROM (SELECT content_id, {_TAGS_OF_JSON} AS tags FROM content)
+"""
+
 HASHTAGS_SQL = r"""
 SELECT content_id, regexp_extract_all(COALESCE(description, ''), '#([^\s#]+)', 1) AS tags FROM content
 """

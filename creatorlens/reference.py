@@ -132,6 +132,7 @@ def default_sql() -> dict[str, str]:
                              watch=_URLS.video_watch_prefix, post=_URLS.post_prefix,
                              post_suffix=_URLS.post_suffix),
         "hashtags": stored.HASHTAGS_SQL,
+        "content_tags_parse": bind(stored.CONTENT_TAGS_PARSE_SQL),
         "influencer_search": search_sql,
         "influencer_search_nested": bind(search.INFLUENCER_SEARCH_NESTED_SQL, search_raw=search_sql),
         "room_list": chat.ROOM_LIST_SQL,
