@@ -77,3 +77,16 @@ def with_content_ids(df: DataFrame, content: DataFrame) -> DataFrame:
 def with_category_ids(df: DataFrame, category_type: DataFrame) -> DataFrame:
     """Attach category_type_id by category name; null when unknown."""
     return df.join(category_ids(category_type), "category_name", "left")
+
+
+def one_account_filter(platform_account: DataFrame, platform_account_id: int) -> Column:
+    """A literal predicate on account_nickname selecting one stored account's rows.
+
+    The account's nickname is looked up once (a single-row read), so the
+    predicate is a literal the parquet scans can push down, and rows of
+    other accounts are never read into the job.
+    """
+    rows = (platform_account.filter(F.col("platform_account_id") == F.lit(platform_account_id))
+            .select("account_nickname").limit(2).collect())
+    nicks = sorted({r["account_nickname"] for r in rows if r["account_nickname"] is not None})
+    return F.col("account_nickname").isin(nicks) if nicks else F.lit(False)

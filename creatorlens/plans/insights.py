@@ -21,7 +21,7 @@ from creatorlens.operators.files import (
     prev_month_end,
     scope,
 )
-from creatorlens.operators.resolve import platform_type, resolved_accounts
+from creatorlens.operators.resolve import one_account_filter, platform_type, resolved_accounts
 
 ACCOUNT_INSIGHT_COLUMNS = [
     "platform", "snapshot_date", "account_nickname", "platform_account_id", "total_views",
@@ -71,17 +71,13 @@ def account_insight(raw_content: DataFrame, raw_account: DataFrame,
     ``keep_unresolved`` also returns nicknames that do not resolve, with a
     null platform_account_id, for the quarantine output.
     """
+    if platform_account_id is not None:
+        one = one_account_filter(platform_account, platform_account_id)
+        raw_content, raw_account = raw_content.filter(one), raw_account.filter(one)
     files = content_files(raw_content, platform, day,
                           ["account_nickname", "views_count", "likes_count", "comments_count"])
     accounts = latest_account_files(raw_account, platform, day, ("followers_count",),
                                     with_null_nicknames=False)
-    if platform_account_id is not None:
-        nick = (platform_account.filter(F.col("platform_account_id") == platform_account_id)
-                .select(F.col("account_nickname").alias("_one")))
-        files = files.join(F.broadcast(nick), F.col("account_nickname") == F.col("_one"),
-                           "left_semi")
-        accounts = accounts.join(F.broadcast(nick), F.col("account_nickname") == F.col("_one"),
-                                 "left_semi")
     totals = _account_totals(files)
     followers = (accounts.filter(F.col("account_nickname").isNotNull())
                  .select("platform", "dt", "account_nickname",
@@ -130,6 +126,8 @@ def type_insight(raw_content: DataFrame, platform_account: DataFrame,
     raw_month_views keep the unclamped differences.  The earlier totals are
     computed from the raw files of those days, so every day is independent.
     """
+    if platform_account_id is not None:
+        raw_content = raw_content.filter(one_account_filter(platform_account, platform_account_id))
     if day is not None:
         d = _as_date(day)
         y = d - _dt.timedelta(days=1)
@@ -139,13 +137,6 @@ def type_insight(raw_content: DataFrame, platform_account: DataFrame,
     else:
         totals = type_totals(raw_content, platform, None)
         current = totals
-    if platform_account_id is not None:
-        nick = (platform_account.filter(F.col("platform_account_id") == platform_account_id)
-                .select(F.col("account_nickname").alias("_one")))
-        totals = totals.join(F.broadcast(nick), F.col("account_nickname") == F.col("_one"),
-                             "left_semi")
-        current = current.join(F.broadcast(nick), F.col("account_nickname") == F.col("_one"),
-                               "left_semi")
     keys = ["platform", "account_nickname", "content_type"]
 
     def earlier(prefix: str) -> DataFrame:

@@ -20,6 +20,7 @@ from creatorlens.operators.files import (
     latest_per_key,
 )
 from creatorlens.operators.resolve import (
+    one_account_filter,
     with_account_ids,
     with_category_ids,
     with_content_ids,
@@ -103,13 +104,10 @@ def account_top_content(raw_content: DataFrame, platform_account: DataFrame, con
                         platform: str | None = None, day=None,
                         platform_account_id: int | None = None) -> DataFrame:
     """Each nickname's top 3 day files by views (null nickname is one group)."""
+    if platform_account_id is not None:
+        raw_content = raw_content.filter(one_account_filter(platform_account, platform_account_id))
     files = content_files(raw_content, platform, day,
                           ["account_nickname", "external_content_id", "views_count"])
-    if platform_account_id is not None:
-        nick = (platform_account.filter(F.col("platform_account_id") == platform_account_id)
-                .select(F.col("account_nickname").alias("_one")))
-        files = files.join(F.broadcast(nick), F.col("account_nickname") == F.col("_one"),
-                           "left_semi")
     ranked = top_k(files, ["platform", "dt", "account_nickname"],
                    [F.col("views_count").desc_nulls_last(),
                     F.col("external_content_id").asc_nulls_first(), F.col("source_file").asc()],

@@ -51,3 +51,11 @@ def test_daily_ranking_pushes_day_and_limits_groups(spark):
 def test_search_is_a_global_top_k(spark):
     p = plan(jobs.influencer_search(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in p
+
+
+def test_one_account_reaches_the_scan(spark):
+    folder = data_dir("sf0.001")
+    p = plan(jobs.account_insight_one(spark, folder, day="2025-12-31", platform_account_id=1))
+    scans = [line for line in p.split("\n") if "FileScan parquet" in line and "raw_" in line]
+    assert scans and all("account_nickname" in s.split("PushedFilters")[1].split("]")[0]
+                         for s in scans)
