@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.operators.files import _as_date, latest_per_key
-from creatorlens.operators.topk import top_k
 
 LOOKBACK_DAYS = 365
 

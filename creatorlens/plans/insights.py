@@ -19,7 +19,6 @@ from creatorlens.operators.files import (
     latest_account_files,
     prev_day,
     prev_month_end,
-    scope,
 )
 from creatorlens.operators.resolve import one_account_filter, platform_type, resolved_accounts
 
