@@ -387,6 +387,12 @@ def normalize_video(spark: SparkSession, folder: str,
     return normalize.normalize_video(t.video_payload, t.channel_payload, rules)
 
 
+def video_records(spark: SparkSession, folder: str,
+                  rules: stored.UrlRules = stored.UrlRules()) -> DataFrame:
+    t = Tables(spark, folder)
+    return normalize.video_records(t.video_payload, t.channel_payload, rules)
+
+
 def normalize_channel(spark: SparkSession, folder: str,
                       rules: stored.UrlRules = stored.UrlRules()) -> DataFrame:
     return normalize.normalize_channel(Tables(spark, folder).channel_payload, rules)

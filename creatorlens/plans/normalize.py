@@ -96,8 +96,11 @@ def normalize_channel(channel_payload: DataFrame, rules: UrlRules = UrlRules(),
 
 
 def normalize_video(video_payload: DataFrame, channel_payload: DataFrame,
-                    rules: UrlRules = UrlRules()) -> DataFrame:
-    """Raw content records from fetched video items (items without a video id dropped)."""
+                    rules: UrlRules = UrlRules(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw content records from fetched video items (items without a video id dropped).
+
+    ``keep`` names payload columns to carry along (for choosing among records).
+    """
     v = _with_video_id(video_payload)
     handles = normalize_channel(channel_payload, rules).select(
         F.col("external_account_id").alias("_cid"), F.col("account_nickname"))
@@ -125,7 +128,24 @@ def normalize_video(video_payload: DataFrame, channel_payload: DataFrame,
         count("view_count").alias("views_count"), count("like_count").alias("likes_count"),
         count("comment_count").alias("comments_count"),
         key.alias("thumbnail_access_key"),
-        F.lit(THUMBNAIL_CONTENT_TYPE).alias("thumbnail_content_type"))
+        F.lit(THUMBNAIL_CONTENT_TYPE).alias("thumbnail_content_type"), *keep)
+
+
+def video_records(video_payload: DataFrame, channel_payload: DataFrame,
+                  rules: UrlRules = UrlRules()) -> DataFrame:
+    """One content record per video: from its detail item when one was fetched, else
+    from its list item; the latest fetch wins among several.
+
+    Detail items are fetched by video id (no playlist resource id); list
+    items come from a channel's upload list.
+    """
+    detail = F.col("snippet.resource_id").isNull()
+    rows = normalize_video(video_payload.withColumn("_detail", detail), channel_payload, rules,
+                           keep=("_detail", "fetched_at", "id", "list_position"))
+    best = top_k(rows, ["external_content_id"],
+                 [F.col("_detail").desc(), F.col("fetched_at").desc(), F.col("id").desc(),
+                  F.col("list_position").desc()], 1, "_r")
+    return best.drop("_r", "_detail", "fetched_at", "id", "list_position")
 
 
 def video_comment_documents(video_payload: DataFrame) -> DataFrame:
@@ -404,6 +424,7 @@ SELECT vid AS external_content_id, len(comments)::BIGINT AS comments_count, comm
 
 NORMALIZE_VIDEO_SQL = r"""
 WITH v AS (SELECT *, CASE WHEN snippet.resource_id IS NOT NULL THEN snippet.resource_id.video_id ELSE id END AS vid,
+                  snippet.resource_id IS NULL AS is_detail,
                   COALESCE(snippet.thumbnails.maxres, snippet.thumbnails.high, snippet.thumbnails.medium,
                            snippet.thumbnails."default") AS pick
            FROM video_payload),
@@ -423,8 +444,15 @@ SELECT v.vid AS external_content_id, ch.account_nickname, 'YOUTUBE' AS platform_
             THEN COALESCE(TRY_CAST(statistics.comment_count AS BIGINT), 0) ELSE 0 END AS comments_count,
        CASE WHEN pick IS NULL THEN 'raw-data/youtube/content/video/thumb_yt_' || v.vid || '.jpg' ELSE pick.url END
          AS thumbnail_access_key,
-       'image/jpeg' AS thumbnail_content_type
+       'image/jpeg' AS thumbnail_content_type $keep_raw
 FROM v LEFT JOIN ch ON ch.external_account_id = v.snippet.channel_id
 LEFT JOIN d ON d.duration_text IS NOT DISTINCT FROM v.content_details.duration
 WHERE v.vid IS NOT NULL
 """
+
+VIDEO_RECORDS_SQL = """
+SELECT * EXCLUDE (is_detail, fetched_at, id, list_position, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY external_content_id
+                               ORDER BY is_detail DESC, fetched_at DESC, id DESC, list_position DESC) AS rn
+  FROM ($records_raw)) WHERE rn = 1
+"""

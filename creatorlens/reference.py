@@ -150,7 +150,13 @@ def default_sql() -> dict[str, str]:
         "video_comment_documents": normalize.VIDEO_COMMENT_DOCUMENTS_SQL,
         "normalize_video": bind(normalize.NORMALIZE_VIDEO_SQL, channels_raw=channels,
                                 durations_raw=bind(normalize.ISO_DURATION_SECONDS_SQL),
-                                shorts=_URLS.video_shorts_prefix, watch=_URLS.video_watch_prefix),
+                                shorts=_URLS.video_shorts_prefix, watch=_URLS.video_watch_prefix,
+                                keep_raw=""),
+        "video_records": bind(normalize.VIDEO_RECORDS_SQL, records_raw=bind(
+            normalize.NORMALIZE_VIDEO_SQL, channels_raw=channels,
+            durations_raw=bind(normalize.ISO_DURATION_SECONDS_SQL),
+            shorts=_URLS.video_shorts_prefix, watch=_URLS.video_watch_prefix,
+            keep_raw=", is_detail, fetched_at, v.id AS id, list_position")),
         "raw_content_landing": bind(landing.RAW_CONTENT_LANDING_SQL),
         "raw_account_landing": bind(landing.RAW_ACCOUNT_LANDING_SQL),
         "content_patch": bind(merge.CONTENT_PATCH_SQL, day=Raw(_ALL_LATEST)),

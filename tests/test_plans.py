@@ -20,7 +20,7 @@ READ_JOBS = [
     "duplicate_contents", "content_urls", "content_tags_parse", "hashtags", "influencer_search",
     "influencer_search_nested", "room_list", "message_page_latest", "message_page_before",
     "message_page_after", "room_message_counts", "normalize_video", "normalize_channel",
-    "normalize_post", "normalize_profile", "normalize_comments", "video_comment_documents",
+    "normalize_post", "normalize_profile", "video_records", "normalize_comments", "video_comment_documents",
     "video_list_cap", "strip_hashtags", "post_titles", "iso_duration_seconds", "safe_counts",
     "thumbnail_choice", "channel_handle", "content_patch", "account_image_patch",
     "keyword_trend_approx", "related_category_trends",
