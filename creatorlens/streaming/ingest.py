@@ -74,7 +74,40 @@ class DeltaLog:
                         .withColumn("batch_id", F.lit(batch_id)), "seen", ["dt", "batch_id"])
 
     def deltas(self) -> DataFrame | None:
-        return self._read("deltas")
+        """Every contribution so far: the latest compacted base plus later deltas."""
+        deltas = self._read("deltas")
+        base = self._latest_base()
+        if base is None:
+            return deltas
+        upto, rows = base
+        later = None if deltas is None else deltas.filter(F.col("batch_id") > upto)
+        return rows if later is None else rows.unionByName(later)
+
+    def _latest_base(self):
+        bases = self._read("base")
+        if bases is None:
+            return None
+        upto = bases.agg(F.max("upto").alias("u")).first()["u"]
+        rows = bases.filter(F.col("upto") == upto).drop("upto").withColumn(
+            "batch_id", F.lit(upto).cast("long"))
+        return upto, rows
+
+    def compact(self, keys: list[str], merges: dict[str, Callable]) -> None:
+        """Fold every delta so far into one base keyed by ``keys``.
+
+        ``merges`` maps each value column to its merge aggregate (sum, min or
+        max), the same ones the result uses, so the result is unchanged.
+        The base is written as a new ``upto=<last batch>`` partition; later
+        reads take the newest base and only the deltas after it.  Run it while
+        the stream is stopped (between runs), so no batch at or before the
+        base can be replayed afterwards.
+        """
+        deltas = self.deltas()
+        if deltas is None:
+            return
+        upto = deltas.agg(F.max("batch_id").alias("b")).first()["b"]
+        folded = deltas.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
+        self._overwrite(folded.withColumn("upto", F.lit(upto).cast("long")), "base", ["upto"])
 
 
 def run_stream(stream: DataFrame, log: DeltaLog, contribution: Callable[[DataFrame], DataFrame],
@@ -109,6 +142,9 @@ WHERE keyword IS NOT NULL AND length(keyword) >= 2 GROUP BY ALL
 """
 
 
+KEYWORD_MERGE = (["platform", "dt", "keyword"], {"frequency": F.sum})
+
+
 def keyword_counts(log: DeltaLog) -> DataFrame:
     d = log.deltas()
     return d.groupBy("platform", "dt", "keyword").agg(
@@ -148,6 +184,9 @@ USING (platform, external_account_id) WHERE rn = 1
 """
 
 
+ACCOUNT_MERGE = (["platform", "external_account_id"], {"latest": F.max, "files": F.sum})
+
+
 def latest_accounts(log: DeltaLog) -> DataFrame:
     d = log.deltas().groupBy("platform", "external_account_id").agg(
         F.max("latest").alias("l"), F.sum("files").cast("bigint").alias("files_seen"))
@@ -185,6 +224,9 @@ def content_delta(platform_account: DataFrame) -> Callable[[DataFrame], DataFram
     return delta
 
 
+CONTENT_MERGE = (["platform_type_id", "external_content_id"], {"first_ok": F.min, "last": F.max})
+
+
 def ingest_result(content: DataFrame, log: DeltaLog) -> tuple[DataFrame, DataFrame]:
     """The content table after applying every ingested record, and the quarantine.
 

@@ -170,3 +170,21 @@ def test_streamed_counts_give_the_daily_top_keywords(spark, drop):
     got = spark_rows(ingest.daily_top_keywords(counts))
     want = spark_rows(rankings.keyword_trend(Tables(spark, src).raw_content))
     assert got == want
+
+
+def test_compaction_keeps_the_result(spark, drop):
+    src, root = drop
+    out = tempfile.mkdtemp(prefix="kw4-", dir="/tmp")
+    files = files_in(f"{root}/content")
+    staged = tempfile.mkdtemp(prefix="arrive-", dir="/tmp")
+    for f in files[:3]:
+        os.link(f"{root}/content/{f}", f"{staged}/{f}")
+    ingest.stream_keyword_counts(spark, staged, out, max_files_per_trigger=1)
+    log = ingest.DeltaLog(spark, f"{out}/state")
+    log.compact(*ingest.KEYWORD_MERGE)
+    for f in files[3:]:
+        os.link(f"{root}/content/{f}", f"{staged}/{f}")
+    df = ingest.stream_keyword_counts(spark, staged, out, max_files_per_trigger=1)
+    log.compact(*ingest.KEYWORD_MERGE)
+    assert_same(df, duck(src), ingest.STREAM_KEYWORD_COUNTS_SQL)
+    assert_same(ingest.keyword_counts(log), duck(src), ingest.STREAM_KEYWORD_COUNTS_SQL)
