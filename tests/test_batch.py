@@ -118,3 +118,29 @@ def test_history_backfill_resumes_without_duplicates(spark):
     stored = batch.history_backfill(t, store, "account_insight")
     key = ["platform", "platform_account_id", "snapshot_date"]
     assert stored.count() == stored.select(*key).distinct().count() == full.count()
+
+
+def test_nightly_failure_stops_later_jobs(spark, monkeypatch):
+    import pytest
+
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
+    real = batch._daily_outputs
+
+    def failing(*args, **kwargs):
+        builders = real(*args, **kwargs)
+
+        def broken():
+            raise RuntimeError("popular content source unavailable")
+
+        builders["popular_content"] = broken
+        return builders
+
+    monkeypatch.setattr(batch, "_daily_outputs", failing)
+    with pytest.raises(batch.JobFailed) as err:
+        jobs.nightly_analysis(spark, folder, store_root=root)
+    assert err.value.job == "popular_content"
+    assert [f[0] for f in err.value.finished] == ["account_insight", "type_insight"]
+    store = InsightStore(spark, root)
+    assert store.read("account_insight") is not None and store.read("type_insight") is not None
+    assert store.read("popular_content") is None and store.read("keyword_trend") is None
