@@ -349,3 +349,19 @@ FROM (SELECT content_id, {_TAGS_OF_JSON} AS tags FROM content)
 HASHTAGS_SQL = r"""
 SELECT content_id, regexp_extract_all(COALESCE(description, ''), '#([^\s#]+)', 1) AS tags FROM content
 """
+
+
+def contents_for_keys(content: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored contents whose (platform_type_id, external_content_id) appear in ``keys``.
+
+    A semi join, so a key listed many times returns its contents once and
+    the key list can be as large as the content table.
+    """
+    return content.join(keys.select("platform_type_id", "external_content_id"),
+                        ["platform_type_id", "external_content_id"], "left_semi")
+
+
+def account_content_ids(content: DataFrame, platform_account_id: int) -> DataFrame:
+    """Content ids of one stored account (value equality on the account id)."""
+    return content.filter(F.col("platform_account_id") == F.lit(platform_account_id)).select(
+        "content_id")

@@ -94,3 +94,19 @@ def test_tags_json_round_trip(spark, size):
             want = []
         assert got[cid]["tags"] == want
         assert json.loads(got[cid]["tags_json_out"]) == want
+
+
+def test_contents_for_crawled_keys(spark):
+    from pyspark.sql import functions as F
+
+    from creatorlens.plans.stored import account_content_ids, contents_for_keys
+    t = Tables(spark, data_dir("sf0.001"))
+    keys = t.raw_content.select(F.upper("platform").alias("platform_type_id"), "external_content_id")
+    got = sorted(r.content_id for r in contents_for_keys(t.content, keys).collect())
+    wanted_keys = {(r.platform_type_id, r.external_content_id) for r in keys.collect()}
+    want = sorted(r.content_id for r in t.content.collect()
+                  if (r.platform_type_id, r.external_content_id) in wanted_keys)
+    assert got == want and got
+    some = t.content.first().platform_account_id
+    assert sorted(r.content_id for r in account_content_ids(t.content, some).collect()) == sorted(
+        r.content_id for r in t.content.collect() if r.platform_account_id == some)
