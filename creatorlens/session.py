@@ -8,7 +8,7 @@ we make one.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -53,8 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Read from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting).  When neither is set, a fresh folder
-    is made and registered, which only happens on a local session.
+    ``spark.checkpoint.dir`` setting).  When neither is set, a local session gets
+    a fresh folder; on a cluster, whose executors could not see it, this raises.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -64,6 +64,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     else:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="creatorlens-")
         sc.setCheckpointDir(root)
     elif not sc.getCheckpointDir():
@@ -72,9 +74,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique path under the shared root for one run of a job; Spark makes the folder on writing."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
