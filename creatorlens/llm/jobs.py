@@ -101,7 +101,8 @@ def token_archive(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     tokens = token_files.tokenize(table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=1)
     path = work_dir(spark, "token-folder")
     token_files.write(tokens, path)
-    return token_files.checksums(token_files.read(spark, path))
+    return token_files.read(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,39 +23,39 @@ BACKOFF = 0.4
 START = 0
 
 
-def pair_uses(texts: list[str]) -> pd.DataFrame:
-    """``at, context, word, n``: how often each text uses each pair of words, as hashes."""
+def text_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of the texts its text and its number, and the hash of each number."""
     split = [t.split() for t in texts]
-    sizes = np.array([len(w) for w in split], np.int64)
     codes, words = numbered([w for text in split for w in text])
     hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
-    doc = np.repeat(np.arange(len(texts)), sizes)
-    before = np.r_[-1, codes[:-1]][:len(codes)]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = -1
-    # One number for text and pair, dense at each step so that it cannot overflow.
-    pair = pd.factorize((before + 1) * (len(words) + 1) + codes)[0].astype(np.int64)
-    _, first, n = np.unique(pair * len(texts) + doc, return_index=True, return_counts=True)
-    context = np.where(before[first] < 0, START, hashes[before[first]]).astype(np.uint64) if len(first) else hashes
-    return pd.DataFrame({"at": doc[first], "context": context.view(np.int64),
-                         "word": hashes[codes[first]].view(np.int64), "n": n.astype(np.int32)})
+    return np.repeat(np.arange(len(texts)), [len(w) for w in split]), codes, hashes.view(np.int64)
 
 
-def corpus_uses(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, context, word, n`` over all documents."""
+def word_uses(texts: list[str]) -> pd.DataFrame:
+    """``word, n``: how often the texts use each word; START counts the texts with words."""
+    doc, codes, hashes = text_words(texts)
+    return pd.DataFrame({"word": np.r_[hashes, START], "n": np.r_[np.bincount(codes, minlength=len(hashes)), len(np.unique(doc))]})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for a, b in chunks(texts := batch["text"].fillna("").tolist(), 1_000_000):
-                found = pair_uses(texts[a:b])
-                found["key"] = batch["key"].to_numpy()[a:b][found.pop("at")]
-                yield found[["key", "context", "word", "n"]]
 
-    kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInPandas(run, f"key {kind}, context bigint, word bigint, n int"))
+def pair_uses(texts: list[str], part: int = 0, parts: int = 1) -> pd.DataFrame:
+    """``at, context, word, n``: how often each text uses each pair of words whose hash falls in the part."""
+    doc, codes, hashes = text_words(texts)
+    if not len(codes):
+        return pd.DataFrame({"at": doc, "context": hashes, "word": hashes, "n": doc})
+    first = np.r_[True, doc[1:] != doc[:-1]]
+    context = np.where(first, START, hashes[np.r_[0, codes[:-1]]])
+    word = hashes[codes]
+    mine = (context * 31 + word) % parts == part
+    doc, context, word = doc[mine], context[mine], word[mine]
+    before = np.where(first, 0, np.r_[0, codes[:-1]] + 1)[mine]
+    # One number for text and pair; texts are few enough that it cannot overflow.
+    use, distinct = pd.factorize((before * (len(hashes) + 1) + codes[mine]) * len(texts) + doc)
+    at = np.empty(len(distinct), np.int64)
+    at[use] = np.arange(len(use))
+    return pd.DataFrame({"at": doc[at], "context": context[at], "word": word[at], "n": np.bincount(use, minlength=len(distinct))})
 
 
-def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, parts: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_words, n_backed_off, log_score, mean_log_score`` for every document.
 
     A word after its predecessor scores the pair's count in other documents over
@@ -63,22 +63,47 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     times the word's share of all words.  Null, empty and blank texts have no
     words, a sum of 0 and a null mean.  Rows that repeat a key are scored as one
     document.  Counts cover all documents and grow with them.
+
+    The pairs are taken in ``parts`` passes by hash, so that only one part of
+    them is on disk at a time.
     """
-    uses = corpus_uses(docs.where(F.col(key).isNotNull()), key, text)
-    pairs = uses.groupBy("context", "word").agg(F.sum("n").alias("total"))
-    words = staged(uses.groupBy("word").agg(F.sum("n").alias("total"))
-                   .unionByName(uses.where(F.col("context") == START).agg(F.sum("n").alias("total"))
-                                .select(F.lit(START).cast("long").alias("word"), "total")), "word-counts")
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for a, b in chunks(found := batch["text"].fillna("").tolist()):
+                yield word_uses(found[a:b])
+
+    def pairs_of(part: int) -> DataFrame:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for a, b in chunks(found := batch["text"].fillna("").tolist(), 1_000_000):
+                    uses = pair_uses(found[a:b], part, parts)
+                    yield uses.assign(key=batch["key"].to_numpy()[a:b][uses["at"]])[["key", "context", "word", "n"]]
+
+        return texts.mapInPandas(run, f"key {kind}, context bigint, word bigint, n int")
+
+    words = staged(texts.mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     all_words = words.where(F.col("word") != START).agg(F.sum("total")).first()[0] or 1
-    rest = F.col("total") - F.col("n")
-    terms = (uses.join(pairs, ["context", "word"])
-             .select("key", "n", F.when(rest > 0, F.col("context")).otherwise(F.col("word")).alias("word"),
-                     F.when(rest > 0, F.log(rest)).alias("seen")))
     word_share = F.log("total") + F.lit(float(np.log(BACKOFF) - np.log(all_words)))
-    summed = (terms.join(words, "word")
-              .groupBy("key").agg(
-                  F.sum("n").alias("n_words"), F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("n_backed_off"),
-                  F.sum(F.col("n") * F.coalesce(F.col("seen") - F.log("total"), word_share)).alias("log_score")))
-    return (docs.select(F.col(key).alias("key")).distinct().join(summed, "key", "left")
-            .select(F.col("key").alias(key), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_words", "n_backed_off", "log_score")],
-                    (F.col("log_score") / F.col("n_words")).alias("mean_log_score")))
+    summed = []
+    for part in range(parts):
+        # A document has a pair once, so even the most common pair is no hot key beside all others:
+        # counting and joining can share one shuffle, and the counts of a partition fit a hash table.
+        uses = pairs_of(part).repartition("context", "word")
+        pairs = uses.groupBy("context", "word").agg(F.sum("n").alias("all_uses"), F.count("key").alias("documents"))
+        elsewhere = F.col("documents") > 1
+        terms = (uses.join(pairs.hint("shuffle_hash"), ["context", "word"])
+                 .select("key", "n", F.when(elsewhere, F.col("context")).otherwise(F.col("word")).alias("word"),
+                         F.when(elsewhere, F.col("all_uses") - F.col("n")).alias("seen")))
+        summed.append(staged(terms.join(words.hint("shuffle_hash"), "word").groupBy("key").agg(
+            F.sum("n").alias("n_words"), F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("n_backed_off"),
+            F.sum(F.col("n") * F.coalesce(F.log("seen") - F.log("total"), word_share)).alias("log_score")), "pair-scores"))
+    rows = docs.select(F.col(key).alias("key"), F.lit(0).cast("long").alias("n_words"),
+                       F.lit(0).cast("long").alias("n_backed_off"), F.lit(0.0).alias("log_score"))
+    for part in summed:
+        rows = rows.unionByName(part)
+    return (rows.groupBy(F.col("key").alias(key))
+            .agg(*[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
+            .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))

@@ -8,9 +8,10 @@ decoded alone.  ``frequencies`` is the table that all blocks share.
 
 from __future__ import annotations
 
+import functools
 import itertools
+import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,17 +19,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from creatorlens.llm import rans
 from creatorlens.llm.staging import chunks, staged
 from creatorlens.llm.word_ids import WordIds
 
-# Words between the white space that tokenizers drop, and plain words before a sentence mark.
+# Words between the white space that tokenizers drop, and plain words before a mark (but an apostrophe).
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-WORD = re.compile(f"[A-Za-z]++(?=[{SPACES}.,;:!?]|$)|[^{SPACES}]+")
+WORD = re.compile(f"[A-Za-z]++(?=[{SPACES}!-&(-/:-@[-`{{-~]|$)|[^{SPACES}]+")
 END = ""
+LATIN_END = "\u0250"
 # A block ends with the document that brings it to this many ids.
 BLOCK_IDS = 1 << 18
 
@@ -37,17 +39,36 @@ def word_ids(tokenizer: Tokenizer, end_id: int | None) -> WordIds:
     """Remembers the ids of words; feed it with ``split_words``.  The word ``END`` stands for the end id."""
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        coded = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        if END in words:
-            coded[words.index(END)] = [] if end_id is None else [end_id]
+        coded: list = [None] * len(words)
+        others = []
+        for i, word in enumerate(words):
+            if word == END:
+                coded[i] = [] if end_id is None else [end_id]
+            elif word.isalpha() and max(word) < LATIN_END and "İ" not in word:
+                # Nothing to split: in lower case and spelled as bytes, it goes straight to the merges.
+                coded[i] = [token.id for token in model.tokenize(word.translate(spelled))]
+            else:
+                others.append(i)
+        for start in range(0, len(others), 2000):
+            some = others[start:start + 2000]
+            for i, found in zip(some, tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False)):
+                coded[i] = found.ids
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         return np.fromiter(itertools.chain.from_iterable(coded), np.int32, int(lengths.sum())), lengths
 
+    model, spell = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    spelled = {c: spell(chr(c).lower())[0][0] for c in range(ord(LATIN_END)) if chr(c).isalpha()}
     return WordIds(encode)
 
 
+@functools.lru_cache(maxsize=1)
+def worker_word_ids(definition: str, end_id: int | None) -> WordIds:
+    """The words that a Python worker has met, kept for its next tasks."""
+    return word_ids(load_tokenizer(definition), end_id)
+
+
 def split_words(text: str) -> list[str]:
-    """Parts of a text that are encoded apart: words, and a sentence mark apart from the word before it."""
+    """Parts of a text that are encoded apart: words, and marks apart from a plain word before them."""
     return [*WORD.findall(text.lower() if text.isascii() and "<|" not in text else text), END]
 
 
@@ -64,6 +85,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, ke
              text: str = "text") -> DataFrame:
     """``part, key, ids`` in ascending key order, stored; ``part`` numbers ranges of keys in order.
 
+    The ids are binary, as little-endian u32 (``numpy.frombuffer(ids, "<u4")``).
     Null and empty texts have only the end id, if any.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -74,15 +96,28 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, ke
                .select(F.spark_partition_id().alias("part"), "key", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(load_tokenizer(definition.value), end_id)
+        # A task has one core; the library's own threads would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        known = worker_word_ids(definition.value, end_id)
         for batch in batches:
             texts = [t or "" for t in batch.column(2).to_pylist()]
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, 1_000_000):
                 ids, sizes = known.texts([split_words(t) for t in texts[a:b]])
-                lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)].astype(np.int32), ids)
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns[:2], lists], ["part", "key", "ids"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns[:2], binary(ids, sizes)], ["part", "key", "ids"])
+
+    return staged(ordered.mapInArrow(run, f"part int, key {kind}, ids binary"), "tokens", codec="zstd")
+
+
+def binary(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary value of little-endian u32 for each run of ids."""
+    ends = np.r_[0, np.cumsum(4 * sizes)].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
+
 
-    return staged(ordered.mapInArrow(run, f"part int, key {kind}, ids array<int>"), "tokens")
+def flat_ids(column: pa.BinaryArray) -> np.ndarray:
+    """All ids of a binary column, one value after the other, without a copy."""
+    ends = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1, 4 * column.offset)
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]].view("<u4")
 
 
 def id_counts(tokens: DataFrame) -> DataFrame:
@@ -91,7 +126,7 @@ def id_counts(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(batch.column(0).flatten().to_numpy())
+            found = np.bincount(flat_ids(batch.column(0)))
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[:len(found)] += found
         ids = np.flatnonzero(total)
@@ -126,15 +161,13 @@ def write(tokens: DataFrame, folder: str) -> None:
             key_type = batch.schema.field("key").type
             layout = pa.schema([("part", pa.int32()), ("first_key", key_type), ("n_ids", pa.int64()),
                                 ("keys", pa.list_(key_type)), ("lengths", pa.list_(pa.int64())), ("block", pa.binary())])
-            lists, names = batch.column(2), batch.column(1).to_pylist()
-            flat, ends = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-            for i, p in enumerate(batch.column(0).to_pylist()):
+            for p, name, data in zip(*(column.to_pylist() for column in batch.columns)):
                 if keys and (p != part or held >= BLOCK_IDS):
                     yield block()
                     keys, ids, held = [], [], 0
                 part = p
-                keys.append(names[i])
-                ids.append(flat[ends[i]:ends[i + 1]].copy())
+                keys.append(name)
+                ids.append(np.frombuffer(data, "<u4"))
                 held += len(ids[-1])
         if keys:
             yield block()
@@ -149,7 +182,7 @@ def read_frequencies(spark: SparkSession, folder: str) -> rans.FrequencyTable:
 
 
 def read(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """``key, start, ids`` of every document: its ids, and the number of ids before it.
+    """``key, start, ids`` of every document: its ids as binary u32, and the number of ids before it.
 
     Blocks are decoded in parallel and checked against their checksums.
     """
@@ -171,27 +204,8 @@ def read(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
             for i in range(batch.num_rows):
                 start, keys, lengths, block = (batch.column(k)[i] for k in range(4))
                 ids = rans.decode_block(table.value, slots, block.as_py())
-                ends = np.r_[0, np.cumsum(lengths.values.to_numpy())]
+                sizes = lengths.values.to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [keys.values, pa.array(start.as_py() + ends[:-1]),
-                     pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))], ["key", "start", "ids"])
+                    [keys.values, pa.array(start.as_py() + np.cumsum(sizes) - sizes), binary(ids, sizes)], ["key", "start", "ids"])
 
-    return placed.mapInArrow(run, f"key {kind}, start bigint, ids array<int>").withColumnRenamed("key", key)
-
-
-def checksums(documents: DataFrame, ids: str = "ids") -> DataFrame:
-    """``documents`` with ``n_tokens`` and ``ids_crc32`` (of the ids as little-endian u32) in place of the ids."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index(ids)
-            lists = batch.column(at)
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            data, ends = memoryview(lists.flatten().to_numpy().astype("<u4")).cast("B"), 4 * np.r_[0, np.cumsum(sizes)]
-            sums = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-            kept = [i for i in range(batch.num_columns) if i != at]
-            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], pa.array(sizes), pa.array(sums, pa.int64())],
-                                             [*[batch.schema.names[i] for i in kept], "n_tokens", "ids_crc32"])
-
-    kept = T.StructType([f for f in documents.schema.fields if f.name != ids])
-    return documents.mapInArrow(run, kept.add("n_tokens", "long").add("ids_crc32", "long"))
+    return placed.mapInArrow(run, f"key {kind}, start bigint, ids binary").withColumnRenamed("key", key)

@@ -24,7 +24,7 @@ class WordIds:
     anew, so it stays bounded on any corpus.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 600_000) -> None:
         self.encode, self.most = encode, most
         self._forget()
 

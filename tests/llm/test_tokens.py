@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -79,12 +78,10 @@ def test_token_folder_round_trip(docs, tmp_path, monkeypatch):
     folder = str(tmp_path / "tokens")
     token_files.write(token_files.tokenize(docs, path, end_id=1), folder)
     back = token_files.read(docs.sparkSession, folder)
-    sums = {r.doc_id: r for r in token_files.checksums(back).collect()}
     start = 0
     for row, doc in zip(back.orderBy("start", "doc_id").collect(), docs.orderBy("doc_id").collect()):
         want = library.encode(doc.text or "", add_special_tokens=False).ids + [1]
-        assert (row.doc_id, row.start, row.ids) == (doc.doc_id, start, want)
-        assert sums[doc.doc_id].ids_crc32 == zlib.crc32(np.array(want, "<u4").tobytes())
+        assert (row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist()) == (doc.doc_id, start, want)
         start += len(want)
 
 
