@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 # ISO-8601 duration: optional sign, 'P', optional days, then an optional 'T'
 # part with hours, minutes and seconds (seconds may carry a fraction).
-ISO_DURATION_PATTERN = r"^([+-]?)P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.(\d+))?S)?)?$"
+ISO_DURATION_PATTERN = r"^([+-]?)P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.(\d+))?S)?)?\z"
 # A plain optionally signed decimal integer, nothing else (no spaces).
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Photo-platform publish time: local time with milliseconds and a literal Z.
 POST_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 # Crawl and publish texts: local time, optional fraction, optional literal Z.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z?\z"
 
 
 def _blank(text: Column) -> Column:
@@ -32,7 +32,7 @@ def iso_duration_seconds(text: Column) -> Column:
     dangling 'T', lower-case letters or any other text give null; so does a
     value that does not fit an int.
     """
-    ok = (text.rlike(ISO_DURATION_PATTERN) & ~text.rlike(r"T$") & ~text.rlike(r"^[+-]?P$"))
+    ok = (text.rlike(ISO_DURATION_PATTERN) & ~text.rlike(r"T\z") & ~text.rlike(r"^[+-]?P\z"))
 
     def part(i: int) -> Column:
         digits = F.regexp_extract(text, ISO_DURATION_PATTERN, i)
@@ -53,13 +53,13 @@ def safe_count(text: Column) -> Column:
 
 def local_timestamp(text: Column, pattern: str = ISO_LOCAL_PATTERN) -> Column:
     """ISO local time text (optional .SSS, optional Z) as a timestamp without zone."""
-    body = F.regexp_replace(text, r"Z$", "")
+    body = F.regexp_replace(text, r"Z\z", "")
     return F.when(text.rlike(pattern), body.try_cast("timestamp_ntz"))
 
 
 def post_timestamp(text: Column) -> Column:
     """Publish time only in the form yyyy-MM-ddTHH:mm:ss.SSSZ, as local time."""
-    return local_timestamp(text, r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$")
+    return local_timestamp(text, r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z")
 
 
 def round_half_up_int(x: Column) -> Column:

@@ -26,6 +26,10 @@ def hashtags(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(HASHTAG_PATTERN), 1)
 
 
+# Spelled out, because the meaning of \\b depends on the Java version.
+WORD_BOUNDARY = r"(?:(?<=[\p{L}\p{Nd}_])(?![\p{L}\p{Nd}_])|(?<![\p{L}\p{Nd}_])(?=[\p{L}\p{Nd}_]))"
+
+
 def _quoted(tag: Column) -> Column:
     """A regex matching ``tag`` literally (\\Q..\\E with any \\E inside escaped)."""
     inner = F.replace(tag, F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
@@ -35,8 +39,7 @@ def _quoted(tag: Column) -> Column:
 def strip_hashtags(text: Column, tags: Column) -> Column:
     """Remove '#tag' for each known tag where a word boundary follows, then tidy spaces.
 
-    The boundary is Java's ``\\b``: exactly one side is a Unicode letter,
-    digit or underscore.  Tags are matched literally and case-sensitively;
+    At a boundary exactly one side is a Unicode letter, digit or underscore.  Tags are matched literally and case-sensitively;
     null tags are skipped.  White space runs become one space, and the
     result is trimmed; a null text gives ''.
     """
@@ -44,7 +47,7 @@ def strip_hashtags(text: Column, tags: Column) -> Column:
     folded = F.aggregate(
         F.coalesce(tags, F.array().cast("array<string>")), start,
         lambda acc, t: F.when(t.isNull(), acc).otherwise(
-            F.regexp_replace(acc, F.concat(F.lit("#"), _quoted(t), F.lit("\\b")), F.lit(""))))
+            F.regexp_replace(acc, F.concat(F.lit("#"), _quoted(t), F.lit(WORD_BOUNDARY)), F.lit(""))))
     return F.trim(F.regexp_replace(folded, F.lit(r"\s+"), F.lit(" ")))
 
 

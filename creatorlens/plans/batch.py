@@ -111,7 +111,17 @@ def _result_rows(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def write_job(store: InsightStore, name: str, rows: DataFrame, ids) -> DataFrame:
+# What names a row of a ranking table beside its day, and the rank that decides between rows of one key.
+TABLE_KEYS = {
+    "popular_content": (("category_type_id", "content_id"), "content_rank"),
+    "trending_content": (("category_type_id", "content_id"), "content_rank"),
+    "popular_influencer": (("category_name", "influencer_id"), "influencer_rank"),
+    "trending_influencer": (("category_name", "influencer_id"), "influencer_rank"),
+    "account_top_content": (("platform_account_id", "content_id"), "content_rank"),
+}
+
+
+def write_job(store: InsightStore, name: str, rows: DataFrame, ids, day: tuple | None = None) -> DataFrame:
     """Compute a job's rows once, write table, quarantine and processed files.
 
     The rows are persisted (memory, spilling to disk) for the three writes
@@ -122,12 +132,12 @@ def write_job(store: InsightStore, name: str, rows: DataFrame, ids) -> DataFrame
     table = _stored_form(name, rows)
     if name in ("account_insight", "type_insight"):
         store.write_day(name, table, ids, processed=_result_rows(name, rows),
-                        quarantine_only=("account_nickname",) if name == "type_insight" else ())
+                        quarantine_only=("account_nickname",) if name == "type_insight" else (), day=day)
     elif name == "keyword_trend":
-        store.write_day(name, table, None, processed=rows)
+        store.write_day(name, table, None, processed=rows, day=day)
     else:
-        store.write_day(name, rows if name not in ("trending_content", "trending_influencer")
-                        else table, ids, processed=rows)
+        keys, rank = TABLE_KEYS[name]
+        store.write_day(name, table, ids, processed=rows, keys=keys, rank=rank, day=day)
     return _result_rows(name, rows)
 
 
@@ -164,7 +174,7 @@ def nightly_analysis(spark: SparkSession, tables, platform: str, day, store: Ins
     for name in NIGHTLY_JOBS:
         try:
             rows, ids, _ = builders[name]()
-            out = write_job(store, name, rows, ids)
+            out = write_job(store, name, rows, ids, (platform, d))
             finished.append((name, platform, d, out.count()))
             out.unpersist()
         except Exception as exc:
@@ -198,7 +208,8 @@ def new_account_refresh(spark: SparkSession, tables, platform: str, day, platfor
     counts = []
     for job, table, rows, keys in jobs:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        store.upsert(table, rows, keys)
+        stored = rows.filter("content_id is not null") if "content_id" in rows.columns else rows
+        store.upsert(table, stored, keys)
         counts.append((job, a, rows.count()))
         rows.unpersist()
     return spark.createDataFrame(counts, "job string, platform_account_id bigint, row_count bigint")
@@ -230,15 +241,10 @@ def rankings_backfill(spark: SparkSession, tables, store: InsightStore) -> DataF
 
 
 def _stored_counts(store: InsightStore, name: str) -> DataFrame:
-    parts = [df for df in (store.read(name), store.read(name, "quarantine")) if df is not None]
-    if name == "keyword_trend":
-        rows = parts[0].select("platform", "snapshot_date", F.size("keywords").alias("n"))
-    else:
-        rows = parts[0].select("platform", "snapshot_date", F.lit(1).alias("n"))
-        for q in parts[1:]:
-            rows = rows.unionByName(q.select("platform", "snapshot_date", F.lit(1).alias("n")))
-    return rows.groupBy("platform", "snapshot_date").agg(F.sum("n").cast("bigint").alias("row_count")
-                                                         ).select(F.lit(name).alias("job"), "*")
+    """Rows per day of a job's processed files, which hold each of its rows once."""
+    lines = store.spark.read.text(store.path("processed", name))
+    return (lines.groupBy("platform", "snapshot_date").agg(F.count("*").alias("row_count"))
+            .select(F.lit(name).alias("job"), "*"))
 
 
 def history_backfill(tables, store: InsightStore, name: str) -> DataFrame:

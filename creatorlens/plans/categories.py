@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators.files import _as_date, content_files, latest_account_files
 
-RELATED_K = 5
 PERIOD_DAYS = 7
 
 
 def related_category_trends(raw_content: DataFrame, raw_account: DataFrame, platform: str,
-                            category: str, day, period_days: int = PERIOD_DAYS,
-                            k: int = RELATED_K) -> DataFrame:
-    """The ``k`` categories most related to ``category`` with their trends."""
+                            category: str, day, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """All categories related to ``category``, the closest first, with their trends."""
     end = _as_date(day)
     start = end - _dt.timedelta(days=period_days - 1)
     before = start - _dt.timedelta(days=period_days)
@@ -59,10 +57,9 @@ def related_category_trends(raw_content: DataFrame, raw_account: DataFrame, plat
               .filter(F.col("category_name") != F.lit(category))
               .withColumn("relatedness", F.round(F.col("shared_tags") / F.col("_own"), 4)))
     order = [F.col("relatedness").desc(), F.col("shared_tags").desc(), F.col("category_name").asc()]
-    top = scored.orderBy(*order).limit(k)
     growth = F.when(F.col("previous_views") == 0, F.lit(None)).otherwise(
         F.round((F.col("current_views") - F.col("previous_views")) / F.col("previous_views"), 4))
-    return top.select(
+    return scored.select(
         F.lit(platform).alias("platform"), F.lit(end).alias("snapshot_date"),
         F.lit(category).alias("category_name"),
         F.row_number().over(Window.orderBy(*order)).alias("related_rank"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from creatorlens.functions.parse import local_timestamp
 from creatorlens.plans.merge import published_ts
 
-CRAWLED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+CRAWLED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 RAW_CONTENT_LANDING_COLUMNS = ["source_file", "platform", "dt", "account_nickname",
                                "external_content_id", "views_count", "published_ts", "valid"]

@@ -5,6 +5,7 @@ Layout under a root folder (on shared storage):
     tables/<name>/platform=<p>/snapshot_date=<d>/part-*.parquet
     processed/<name>/platform=<p>/snapshot_date=<d>/part-*.json
     quarantine/<name>/platform=<p>/snapshot_date=<d>/part-*.parquet
+    finished/<name>/platform=<p>/snapshot_date=<d>/part-*.parquet
 
 Writes use dynamic partition overwrite, so rerunning a day replaces that
 day's partitions and never duplicates rows.  An upsert of a few keys reads
@@ -15,7 +16,7 @@ and overwritten by the same job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.sql.utils import AnalysisException
@@ -40,7 +41,12 @@ class InsightStore:
             return None
 
     def _write(self, df: DataFrame, area: str, name: str, fmt: str = "parquet",
-               partitions: list[str] = PARTITIONS) -> None:
+               partitions: list[str] = PARTITIONS, day: tuple | None = None) -> None:
+        if day:
+            # One known day: its partition is replaced even if the run has no rows for it.
+            folder = "/".join(f"{c}={v}" for c, v in zip(partitions, day))
+            df.drop(*partitions).write.mode("overwrite").format(fmt).save(f"{self.path(area, name)}/{folder}")
+            return
         # Daily result tables hold at most one row per account (or per ranked
         # slot) and day, so one task per day partition writes one file per day.
         (df.repartition(*partitions).write.mode("overwrite")
@@ -50,27 +56,34 @@ class InsightStore:
     def write_day(self, name: str, rows: DataFrame, resolved: str | list[str] | None = None,
                   processed: DataFrame | None = None,
                   partitions: list[str] = PARTITIONS,
-                  quarantine_only: tuple[str, ...] = ()) -> None:
+                  quarantine_only: tuple[str, ...] = (), keys: tuple[str, ...] = (),
+                  rank: str | None = None, day: tuple | None = None) -> None:
         """Write a job's rows: the table, its processed files and its quarantine.
 
         Rows whose ``resolved`` id columns are null go to quarantine only.
         ``processed`` (default: all rows) is written as JSON lines.
         ``quarantine_only`` columns identify quarantined rows and are not
-        kept in the table.
+        kept in the table.  With ``keys`` the table keeps the row of best
+        ``rank`` for each key and day.  ``day`` names the one (platform, date)
+        that a run covers, whose earlier rows then go even if it has none.
         """
         cols = [resolved] if isinstance(resolved, str) else (resolved or [])
         ok = F.lit(True)
         for c in cols:
             ok = ok & F.col(c).isNotNull()
         rows = rows.withColumn("_ok", ok)
-        # The table is written last: a day present in the table is complete,
-        # which is what a resumed backfill relies on.
         if cols:
             self._write(rows.filter(~F.col("_ok")).drop("_ok"), "quarantine", name,
-                        partitions=partitions)
+                        partitions=partitions, day=day)
         self._write((processed if processed is not None else rows.drop("_ok")), "processed", name,
-                    "json", partitions)
-        self._write(rows.filter("_ok").drop("_ok", *quarantine_only), "tables", name,
+                    "json", partitions, day)
+        table = rows.filter("_ok").drop("_ok", *quarantine_only)
+        if keys:
+            best = Window.partitionBy(*partitions, *keys).orderBy(rank)
+            table = table.withColumn("_best", F.row_number().over(best)).filter("_best = 1").drop("_best")
+        self._write(table, "tables", name, partitions=partitions, day=day)
+        # Marked last, and only here: a day that a single-account refresh has touched is not finished.
+        self._write(rows.select(*partitions).distinct().withColumn("finished", F.lit(True)), "finished", name,
                     partitions=partitions)
 
     def upsert(self, name: str, rows: DataFrame, keys: list[str],
@@ -97,6 +110,6 @@ class InsightStore:
                 .option("pathGlobFilter", "*.json").json(self.path("processed", name)))
 
     def finished_days(self, name: str) -> DataFrame | None:
-        """(platform, snapshot_date) partitions already written for ``name``."""
-        done = self.read(name)
+        """(platform, snapshot_date) days of ``name`` that a full run has written."""
+        done = self.read(name, "finished")
         return None if done is None else done.select(*PARTITIONS).distinct()

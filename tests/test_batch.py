@@ -144,3 +144,14 @@ def test_nightly_failure_stops_later_jobs(spark, monkeypatch):
     store = InsightStore(spark, root)
     assert store.read("account_insight") is not None and store.read("type_insight") is not None
     assert store.read("popular_content") is None and store.read("keyword_trend") is None
+
+
+def test_backfill_completes_a_day_that_a_refresh_touched(spark):
+    folder = data_dir("sf0.001")
+    t = Tables(spark, folder)
+    store = InsightStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    full = jobs.account_insight_backfill(spark, folder)
+    one = full.orderBy(F.desc("snapshot_date"), "platform_account_id").first()
+    batch.new_account_refresh(spark, t, one.platform, one.snapshot_date, one.platform_account_id, store)
+    assert store.read("account_insight").count() == 1
+    assert batch.history_backfill(t, store, "account_insight").count() == full.count()

@@ -39,7 +39,7 @@ def test_related_categories_match_python(spark):
             continue
         scored.append((-round(len(ts & own) / len(own), 4), -len(ts & own), cat))
     scored.sort()
-    want = [(c, -s, *trend[c]) for _, s, c in scored[:5]]
+    want = [(c, -s, *trend[c]) for _, s, c in scored]
     assert [(r.related_category, r.shared_tags, r.current_views, r.previous_views, r.current_contents,
              r.previous_contents) for r in got] == want
     assert [r.related_rank for r in got] == list(range(1, len(got) + 1))

@@ -127,3 +127,19 @@ def test_normalize_profile_rules(spark):
     assert set(rows) == {"f1", "f2"}
     assert (rows["f1"]["account_nickname"], rows["f1"]["followers_count"], rows["f1"]["category_name"]) == ("111", 0, "뷰티")
     assert (rows["f2"]["account_nickname"], rows["f2"]["posts_count"], rows["f2"]["category_name"]) == ("name", 0, "푸드")
+
+
+def test_texts_with_a_trailing_line_break_are_not_numbers_or_times(spark):
+    from creatorlens.functions import parse
+
+    row = spark.createDataFrame([("12\n", "PT45S\n", "2025-01-01T10:00:00.000Z\n")], "n string, d string, t string")
+    found = row.select(parse.safe_count(row.n), parse.iso_duration_seconds(row.d), parse.post_timestamp(row.t)).first()
+    assert tuple(found) == (0, None, None)
+
+
+def test_hashtag_boundary_sees_unicode_letters(spark):
+    from creatorlens.functions import text
+
+    rows = [("#맛집 추천", "추천"), ("#맛집들 추천", "#맛집들 추천"), ("a #맛집́ b", "a ́ b")]
+    table = spark.createDataFrame([(t, ["맛집"]) for t, _ in rows], "t string, tags array<string>")
+    assert [r[0] for r in table.select(text.strip_hashtags(table.t, table.tags)).collect()] == [want for _, want in rows]
