@@ -203,4 +203,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options
     Of rows that repeat a key, all stay if one passes.  Rows with a null key go.
     """
     passed = staged(judge(docs, labels, key=key, **options).where("kept").select(key).distinct(), "quality-kept")
-    return docs.join(passed, key, "left_semi")
+    # The list grows with the documents, so it is never broadcast, however small it looks.
+    return docs.join(passed.hint("merge"), key, "left_semi")

@@ -174,7 +174,8 @@ def keep_one(docs: DataFrame, shingle_words: int, radius: int, key: str = "doc_i
     groups = group(docs.where(F.col(key).isNotNull()), shingle_words, radius, key, text)
     kept = staged(groups.where(F.col(key) == F.col("component_id")).groupBy(key)
                   .agg((F.count("*") > 1).alias("repeated")), "simhash-kept")
-    found = docs.join(kept.where("not repeated"), key, "left_semi")
+    # The list grows with the documents, so it is never broadcast, however small it looks.
+    found = docs.join(kept.where("not repeated").hint("merge"), key, "left_semi")
     if not (repeated := kept.where("repeated")).isEmpty():
         found = found.unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
     return found.unionByName(docs.where(F.col(key).isNull()))
