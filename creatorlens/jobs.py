@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators.files import content_files
 from creatorlens.operators.resolve import with_account_ids
-from creatorlens.plans import (approx, batch, categories, chat, dashboards, drop, insights, landing,
-                               merge, normalize, rankings, search, stored)
+from creatorlens.plans import (approx, batch, categories, chat, crawl, dashboards, drop, insights, landing,
+                               late, merge, normalize, rankings, search, stored)
 from creatorlens.session import work_dir
 from creatorlens.sinks.store import InsightStore
 from creatorlens.streaming import ingest
@@ -57,14 +57,22 @@ def _account(t: Tables, platform: str, day, account):
         t.raw_content, t.platform_account, platform, day)
 
 
-def account_history(t: Tables) -> DataFrame:
-    """Daily account insight of every platform and crawl day."""
-    return insights.account_insight(t.raw_content, t.raw_account, t.platform_account)
+def _history(t: Tables, name: str, store_root: str | None) -> DataFrame | None:
+    """A stored daily history, or None when there is no store."""
+    return InsightStore(t.spark, store_root).read(name) if store_root else None
 
 
-def type_history(t: Tables) -> DataFrame:
-    """Daily type insight of every platform and crawl day."""
-    return insights.type_insight(t.raw_content, t.platform_account)
+def account_history(t: Tables, store_root: str | None = None) -> DataFrame:
+    """Daily account insight of every platform and day: the stored one, else computed from the raw drop."""
+    stored_rows = _history(t, "account_insight", store_root)
+    return (insights.account_insight(t.raw_content, t.raw_account, t.platform_account)
+            if stored_rows is None else stored_rows)
+
+
+def type_history(t: Tables, store_root: str | None = None) -> DataFrame:
+    """Daily type insight of every platform and day: the stored one, else computed from the raw drop."""
+    stored_rows = _history(t, "type_insight", store_root)
+    return insights.type_insight(t.raw_content, t.platform_account) if stored_rows is None else stored_rows
 
 
 # ------------------------------------------------------------------ daily insights
@@ -194,52 +202,68 @@ def _reference(t: Tables, reference):
     return reference if reference is not None else latest_crawl_day(t.raw_content)
 
 
-def account_daily_series(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+def account_daily_series(spark: SparkSession, folder: str, reference=None,
+                         store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.account_daily_series(account_history(t), _reference(t, reference))
+    return dashboards.account_daily_series(account_history(t, store_root), _reference(t, reference))
 
 
-def account_monthly(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+def account_monthly(spark: SparkSession, folder: str, reference=None,
+                    store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.account_monthly(account_history(t), _reference(t, reference))
+    return dashboards.account_monthly(account_history(t, store_root), _reference(t, reference))
 
 
-def views_monthly(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+def views_monthly(spark: SparkSession, folder: str, reference=None,
+                  store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.views_monthly(account_history(t), _reference(t, reference))
+    return dashboards.views_monthly(account_history(t, store_root), _reference(t, reference))
 
 
-def latest_account_insight(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboards.latest_account_insight(account_history(Tables(spark, folder)))
+def latest_account_insight(spark: SparkSession, folder: str,
+                           store_root: str | None = None) -> DataFrame:
+    return dashboards.latest_account_insight(account_history(Tables(spark, folder), store_root))
 
 
-def latest_influencer_insight(spark: SparkSession, folder: str) -> DataFrame:
+def latest_influencer_insight(spark: SparkSession, folder: str,
+                              store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.latest_influencer_insight(account_history(t), t.platform_account)
+    return dashboards.latest_influencer_insight(account_history(t, store_root), t.platform_account)
 
 
-def type_daily_series(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+def type_daily_series(spark: SparkSession, folder: str, reference=None,
+                      store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.type_daily_series(type_history(t), _reference(t, reference))
+    return dashboards.type_daily_series(type_history(t, store_root), _reference(t, reference))
 
 
-def type_monthly(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+def type_monthly(spark: SparkSession, folder: str, reference=None,
+                 store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.type_monthly(type_history(t), _reference(t, reference))
+    return dashboards.type_monthly(type_history(t, store_root), _reference(t, reference))
 
 
-def influencer_followers_on_date(spark: SparkSession, folder: str, day=None) -> DataFrame:
+def influencer_followers_on_date(spark: SparkSession, folder: str, day=None,
+                                 store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.influencer_followers_on_date(account_history(t), t.platform_account,
+    return dashboards.influencer_followers_on_date(account_history(t, store_root), t.platform_account,
                                                    _reference(t, day))
 
 
-def influencer_daily_series(spark: SparkSession, folder: str, reference=None) -> DataFrame:
+def influencer_daily_series(spark: SparkSession, folder: str, reference=None,
+                            store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.influencer_daily_series(account_history(t), t.platform_account,
+    return dashboards.influencer_daily_series(account_history(t, store_root), t.platform_account,
                                               _reference(t, reference))
 
 
+def influencer_overview(spark: SparkSession, folder: str, reference=None,
+                        store_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.influencer_overview(account_history(t, store_root), t.platform_account,
+                                          _reference(t, reference))
+
+
 def popular_latest(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return dashboards.latest_rankings(
@@ -526,7 +550,7 @@ def keyword_trend_approx(spark: SparkSession, folder: str, platform: str = DEFAU
 
 def normalize_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return normalize.normalize_profile(t.raw_account, t.platform_account, t.category_type)
+    return normalize.normalize_profile(t.profile_payload, t.platform_account, t.category_type)
 
 
 def related_category_trends(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
@@ -545,3 +569,33 @@ def related_category_trends(spark: SparkSession, folder: str, platform: str = DE
                .orderBy(F.col("n").desc(), F.col("category_name").asc()).first())
         category = row["category_name"] if row else ""
     return categories.related_category_trends(t.raw_content, t.raw_account, platform, category, d)
+
+
+def rising_keywords(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM, day=None) -> DataFrame:
+    t = Tables(spark, folder)
+    return rankings.rising_keywords(t.raw_content, platform, _day(t, platform, day))
+
+
+def latest_comment_insight(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stored.latest_comment_insight(t.content_comment_insight, t.content)
+
+
+def account_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The account table after the connection requests."""
+    t = Tables(spark, folder)
+    requests = t.account_connection_request.withColumn("account_profile_image_id", F.lit(None).cast("bigint"))
+    last = t.platform_account.agg(F.max("platform_account_id")).first()[0] or 0
+    return merge.merge_account_requests(t.platform_account, t.influencer, requests, last + 1)[0]
+
+
+def crawl_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return crawl.crawl_ingest(spark, Tables(spark, folder), root or work_dir(spark, "crawl"))
+
+
+def late_file_repair(spark: SparkSession, folder: str, day=None, store_root: str | None = None) -> DataFrame:
+    """Default day: the last one on which a file of an earlier day arrived."""
+    t = Tables(spark, folder)
+    store = InsightStore(spark, store_root) if store_root else None
+    d = day or late.latest_late_arrival(t.raw_content) or latest_crawl_day(t.raw_content)
+    return late.late_file_repair(t, d, store)

@@ -48,7 +48,7 @@ class JobFailed(RuntimeError):
         self.job, self.finished = job, finished
 
 
-def _daily_outputs(raw_content: DataFrame, raw_account: DataFrame, platform_account: DataFrame,
+def daily_outputs(raw_content: DataFrame, raw_account: DataFrame, platform_account: DataFrame,
                    content: DataFrame, category_type: DataFrame, platform, day):
     """The eight daily jobs as (result rows, id columns, processed) builders."""
     def account():
@@ -104,7 +104,7 @@ def _stored_form(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _result_rows(name: str, rows: DataFrame) -> DataFrame:
+def result_rows(name: str, rows: DataFrame) -> DataFrame:
     if name in ("account_insight", "type_insight"):
         out = rows.filter(F.col("platform_account_id").isNotNull())
         return out.drop("account_nickname") if name == "type_insight" else out
@@ -131,14 +131,14 @@ def write_job(store: InsightStore, name: str, rows: DataFrame, ids, day: tuple |
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     table = _stored_form(name, rows)
     if name in ("account_insight", "type_insight"):
-        store.write_day(name, table, ids, processed=_result_rows(name, rows),
+        store.write_day(name, table, ids, processed=result_rows(name, rows),
                         quarantine_only=("account_nickname",) if name == "type_insight" else (), day=day)
     elif name == "keyword_trend":
         store.write_day(name, table, None, processed=rows, day=day)
     else:
         keys, rank = TABLE_KEYS[name]
         store.write_day(name, table, ids, processed=rows, keys=keys, rank=rank, day=day)
-    return _result_rows(name, rows)
+    return result_rows(name, rows)
 
 
 def stage_day(spark: SparkSession, raw_content: DataFrame, raw_account: DataFrame, platform: str,
@@ -168,7 +168,7 @@ def nightly_analysis(spark: SparkSession, tables, platform: str, day, store: Ins
     """
     d = _as_date(day)
     rc, ra = stage_day(spark, tables.raw_content, tables.raw_account, platform, d, stage_root)
-    builders = _daily_outputs(rc, ra, tables.platform_account, tables.content,
+    builders = daily_outputs(rc, ra, tables.platform_account, tables.content,
                               tables.category_type, platform, d)
     finished: list[tuple] = []
     for name in NIGHTLY_JOBS:
@@ -227,7 +227,7 @@ def rankings_backfill(spark: SparkSession, tables, store: InsightStore) -> DataF
     restart never duplicates them.  Returns row counts per (job, platform,
     day), read back from what is stored.
     """
-    builders = _daily_outputs(tables.raw_content, tables.raw_account, tables.platform_account,
+    builders = daily_outputs(tables.raw_content, tables.raw_account, tables.platform_account,
                               tables.content, tables.category_type, None, None)
     counts = []
     for name in RANKING_JOBS:

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creatorlens.functions.scores import like_score
 from creatorlens.operators.files import _as_date, latest_per_key
 
 LOOKBACK_DAYS = 365
@@ -48,6 +49,23 @@ def views_monthly(history: DataFrame, reference) -> DataFrame:
     return account_monthly(history, reference).select("platform_account_id", "month", "total_views")
 
 
+def influencer_overview(history: DataFrame, platform_account: DataFrame, reference) -> DataFrame:
+    """Monthly figures of each influencer, summed over its accounts' last rows of the month.
+
+    Deleted accounts count too.  The score is that of the summed figures;
+    an account without a row in a month adds nothing to it.
+    """
+    owners = platform_account.select("platform_account_id", "influencer_id", "platform_type_id")
+    totals = ["total_views", "total_followers", "total_likes", "total_comments", "total_contents"]
+    sums = (account_monthly(history, reference).join(owners, "platform_account_id")
+            .groupBy("influencer_id", "month")
+            .agg(F.count(F.lit(1)).alias("account_count"),
+                 F.count_distinct("platform_type_id").alias("platform_count"),
+                 *[F.sum(c).alias(c) for c in totals]))
+    return sums.withColumn("like_score", like_score(F.col("total_likes"), F.col("total_comments"),
+                                                    F.col("total_views")))
+
+
 def latest_account_insight(history: DataFrame) -> DataFrame:
     """Each account's most recent insight row."""
     return latest_per_key(history, ["platform_account_id"], ["snapshot_date"],
@@ -179,6 +197,18 @@ WHERE rn = 1
 VIEWS_MONTHLY_SQL = """
 SELECT platform_account_id, month, total_views FROM (""" + ACCOUNT_MONTHLY_SQL + ")"
 
+INFLUENCER_OVERVIEW_SQL = """
+SELECT *, CASE WHEN total_views = 0 THEN 0.0
+               ELSE floor(greatest(least((total_likes + total_comments) / total_views * 1000.0, 100.0), 0.0)
+                          * 100.0 + 0.5) / 100.0 END AS like_score
+FROM (SELECT influencer_id, month, COUNT(*) AS account_count, COUNT(DISTINCT platform_type_id) AS platform_count,
+             SUM(total_views)::BIGINT AS total_views, SUM(total_followers)::BIGINT AS total_followers,
+             SUM(total_likes)::BIGINT AS total_likes, SUM(total_comments)::BIGINT AS total_comments,
+             SUM(total_contents)::BIGINT AS total_contents
+      FROM (""" + ACCOUNT_MONTHLY_SQL + """) JOIN platform_account USING (platform_account_id)
+      GROUP BY influencer_id, month)
+"""
+
 LATEST_ACCOUNT_INSIGHT_SQL = """
 SELECT platform_account_id, snapshot_date, total_views, total_followers, total_contents,
        total_likes, total_comments, like_score FROM (

@@ -28,7 +28,7 @@ INCOMING_VALUES = ["platform", "account_nickname", "content_type", "title", "des
                    "likes_count", "comments_count", "dt"]
 
 # Publish time of a raw record: local time, optional milliseconds, then Z.
-PUBLISHED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$"
+PUBLISHED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z\z"
 
 
 def published_ts(text: Column) -> Column:
@@ -53,7 +53,8 @@ def merge_content(content: DataFrame, incoming: DataFrame, platform_account: Dat
     Stored rows of a key are updated per platform: the video platform takes
     title, description, tags and totals (null as 0); the photo platform takes
     only totals (null or negative as 0).  Unknown keys whose nickname
-    resolves are inserted with ids from ``next_id`` on.  Returns
+    resolves are inserted with ids from ``next_id`` on; records that already
+    carry a ``platform_account_id`` keep it.  Returns
     (merged table, quarantined records whose nickname does not resolve).
     """
     inc = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns])
@@ -89,16 +90,18 @@ def merge_content(content: DataFrame, incoming: DataFrame, platform_account: Dat
                           F.col("external_content_id").alias("_e")).distinct()
     new = incoming.join(known, (F.col("platform_type_id") == F.col("_p"))
                         & (F.col("external_content_id") == F.col("_e")), "left_anti")
-    acc = resolved_accounts(platform_account).select(
-        F.col("platform_type_id").alias("_p"), F.col("account_nickname").alias("_n"),
-        "platform_account_id")
-    new = new.join(acc, (F.col("platform_type_id") == F.col("_p"))
-                   & (F.col("account_nickname") == F.col("_n")), "left").drop("_p", "_n")
+    if "platform_account_id" not in incoming.columns:
+        acc = resolved_accounts(platform_account).select(
+            F.col("platform_type_id").alias("_p"), F.col("account_nickname").alias("_n"),
+            "platform_account_id")
+        new = new.join(acc, (F.col("platform_type_id") == F.col("_p"))
+                       & (F.col("account_nickname") == F.col("_n")), "left").drop("_p", "_n")
+    parsed = dict(incoming.dtypes)["published_at"] == "timestamp_ntz"
     quarantine = new.filter(F.col("platform_account_id").isNull())
     inserts = new.filter(F.col("platform_account_id").isNotNull()).select(
         "platform_account_id", "platform_type_id", F.col("content_type").alias("content_type_id"),
         "external_content_id", "title", "description", "duration_seconds", "content_url",
-        published_ts(F.col("published_at")).alias("published_at"),
+        (F.col("published_at") if parsed else published_ts(F.col("published_at"))).alias("published_at"),
         tag_list_json(F.col("tags")).alias("tags_json"),
         F.coalesce("views_count", F.lit(0)).cast("bigint").alias("total_views"),
         F.coalesce("likes_count", F.lit(0)).cast("bigint").alias("total_likes"),
@@ -165,9 +168,10 @@ WHERE p.platform_type_id = 'YOUTUBE' OR (p.platform_type_id = 'INSTAGRAM' AND p.
 """
 
 
-ACCOUNT_REQUEST_COLUMNS = ["influencer_id", "platform_type_id", "external_account_id",
+ACCOUNT_REQUEST_COLUMNS = ["account_connection_request_id", "influencer_id", "platform_type_id", "external_account_id",
                            "account_nickname", "account_url", "category_type_id",
                            "account_profile_image_id", "requested_at"]
+PLATFORM_TYPES = ["YOUTUBE", "INSTAGRAM"]
 
 
 def merge_account_requests(platform_account: DataFrame, influencer: DataFrame, requests: DataFrame,
@@ -175,8 +179,9 @@ def merge_account_requests(platform_account: DataFrame, influencer: DataFrame, r
     """Register account-connection requests against the stored accounts.
 
     Requests are keyed by (influencer_id, external_account_id); the earliest
-    request of a key counts and later ones are duplicates.  A request of an
-    influencer that is missing or deleted is rejected.  When the influencer
+    request of a key counts (ties: the smallest request id) and later ones are
+    duplicates.  A request for an unknown platform, or of an influencer that
+    is missing or deleted, is rejected.  When the influencer
     already has an active row for the external account, the request is
     skipped.  Else, when it has a deleted row, the newest such row is
     restored: it takes the request's platform, nickname, url and category,
@@ -188,7 +193,8 @@ def merge_account_requests(platform_account: DataFrame, influencer: DataFrame, r
     key = ["influencer_id", "external_account_id"]
     ordered = F.struct(F.col("requested_at"), *[F.col(c) for c in ACCOUNT_REQUEST_COLUMNS
                                                 if c != "requested_at"])
-    first = (requests.groupBy(*key).agg(F.min(ordered).alias("_r"))
+    known = requests.filter(F.col("platform_type_id").isin(PLATFORM_TYPES))
+    first = (known.groupBy(*key).agg(F.min(ordered).alias("_r"))
              .select(*[F.col(f"_r.{c}").alias(c) for c in ACCOUNT_REQUEST_COLUMNS]))
     live = influencer.filter(F.col("is_deleted") == F.lit(False)).select("influencer_id").distinct()
     state = platform_account.groupBy(*key).agg(
@@ -232,7 +238,8 @@ def merge_account_requests(platform_account: DataFrame, influencer: DataFrame, r
         now.alias("updated_at"))
     inserts = with_sequential_ids(inserts, next_id, "platform_account_id")
     merged = table.unionByName(inserts.select(*table.columns))
-    outcomes = requests.join(req.select(*key, "requested_at", "outcome"),
-                             [*key, "requested_at"], "left").select(
-        *ACCOUNT_REQUEST_COLUMNS, F.coalesce(F.col("outcome"), F.lit("duplicate")).alias("outcome"))
+    other = F.when(F.col("platform_type_id").isin(PLATFORM_TYPES), F.lit("duplicate")).otherwise(F.lit("rejected"))
+    outcomes = requests.join(req.select("account_connection_request_id", "outcome"),
+                             "account_connection_request_id", "left").select(
+        *ACCOUNT_REQUEST_COLUMNS, F.coalesce(F.col("outcome"), other).alias("outcome"))
     return merged, outcomes

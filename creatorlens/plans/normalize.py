@@ -18,6 +18,7 @@ from creatorlens.functions.parse import (
     safe_count,
 )
 from creatorlens.functions.text import hashtags, post_title, strip_hashtags
+from creatorlens.operators.files import latest_per_key
 from creatorlens.operators.topk import top_k
 from creatorlens.plans.stored import UrlRules
 
@@ -203,8 +204,8 @@ def post_titles(post_payload: DataFrame) -> DataFrame:
     return post_payload.select("id", "fetched_at", post_title(clean_caption(post_payload)).alias("title"))
 
 
-def normalize_post(post_payload: DataFrame) -> DataFrame:
-    """Content records from fetched photo-platform posts."""
+def normalize_post(post_payload: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Content records from fetched photo-platform posts; ``keep`` names payload columns to carry along."""
     desc = clean_caption(post_payload)
     vv, vp = F.col("video_view_count"), F.col("video_play_count")
     views = F.when(vv.isNull() | (vv == 0), F.coalesce(vp, F.lit(0))).otherwise(vv)
@@ -219,7 +220,7 @@ def normalize_post(post_payload: DataFrame) -> DataFrame:
         F.coalesce("hashtags", F.array().cast("array<string>")).alias("tags"),
         views.cast("bigint").alias("views_count"),
         F.coalesce("likes_count", F.lit(0)).cast("bigint").alias("likes_count"),
-        F.coalesce("comments_count", F.lit(0)).cast("bigint").alias("comments_count"))
+        F.coalesce("comments_count", F.lit(0)).cast("bigint").alias("comments_count"), *keep)
 
 
 def normalize_comments(comment_payload: DataFrame, content: DataFrame) -> DataFrame:
@@ -331,31 +332,30 @@ FROM r WHERE list_rank <= $n
 """
 
 
-def normalize_profile(raw_account: DataFrame, platform_account: DataFrame,
+def normalize_profile(profile_payload: DataFrame, platform_account: DataFrame,
                       category_type: DataFrame) -> DataFrame:
-    """Photo-platform profile records in the raw account form, one per file.
+    """Raw account records of fetched photo-platform profiles, from the latest fetch of each.
 
-    An empty user name falls back to the external account id; missing
-    follower and post counts read as 0; the category is the stored
-    account's category when the account is registered, else the crawled one.
+    A blank user name falls back to the external account id; missing counts
+    read as 0; the category is that of the stored account (the live one before
+    a deleted one, then the newest), else the default category.
     """
-    files = raw_account.filter(F.col("platform") == F.lit("instagram")).select(
-        "source_file", "dt", "external_account_id", "account_nickname", "category_name",
-        "account_url", "followers_count", "posts_count", "crawled_at").distinct()
-    names = F.broadcast(category_type.select("category_type_id",
-                                             F.col("category_type_name").alias("_stored_cat")))
-    stored = (platform_account.filter(F.col("platform_type_id") == F.lit("INSTAGRAM"))
-              .join(names, "category_type_id")
-              .groupBy(F.col("external_account_id").alias("_ext"))
-              .agg(F.min("_stored_cat").alias("_stored_cat")))
-    rows = files.join(stored, F.col("external_account_id") == F.col("_ext"), "left")
-    nick = F.when(is_empty(F.col("account_nickname")), F.col("external_account_id")).otherwise(
-        F.col("account_nickname"))
-    return rows.select(
-        "source_file", "dt", "external_account_id", nick.alias("account_nickname"),
-        F.coalesce("_stored_cat", "category_name").alias("category_name"), "account_url",
-        F.coalesce("followers_count", F.lit(0)).cast("bigint").alias("followers_count"),
-        F.coalesce("posts_count", F.lit(0)).cast("bigint").alias("posts_count"), "crawled_at")
+    latest = latest_per_key(profile_payload, ["id"], ["fetched_at"],
+                            ["username", "url", "followers_count", "posts_count", "profile_pic_url"])
+    stored = latest_per_key(
+        platform_account.filter((F.col("platform_type_id") == "INSTAGRAM") & F.col("category_type_id").isNotNull())
+        .withColumn("_live", ~F.col("is_deleted")),
+        ["external_account_id"], ["_live", "platform_account_id"], ["category_type_id"])
+    named = stored.join(category_type, "category_type_id").select(
+        F.col("external_account_id").alias("id"), "category_type_name")
+    name = F.col("username")
+    return latest.join(named, "id", "left").select(
+        F.col("id").alias("external_account_id"),
+        F.when(name.isNull() | (F.trim(name) == ""), F.col("id")).otherwise(name).alias("account_nickname"),
+        F.coalesce("category_type_name", F.lit(DEFAULT_CATEGORY)).alias("category_name"),
+        F.col("url").alias("account_url"), F.coalesce("followers_count", F.lit(0)).alias("followers_count"),
+        F.coalesce("posts_count", F.lit(0)).alias("posts_count"),
+        F.col("profile_pic_url").alias("profile_access_key"), F.col("fetched_at").alias("crawled_at"))
 
 
 # ---------------------------------------------------------------- reference SQL (continued)

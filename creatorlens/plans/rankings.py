@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.operators.files import (
@@ -18,6 +18,7 @@ from creatorlens.operators.files import (
     content_files,
     latest_account_files,
     latest_per_key,
+    scope,
 )
 from creatorlens.operators.resolve import (
     one_account_filter,
@@ -200,6 +201,29 @@ def keyword_trend(raw_content: DataFrame, platform: str | None = None, day=None)
                          "keyword", "frequency")
 
 
+def rising_keywords(raw_content: DataFrame, platform: str, day) -> DataFrame:
+    """The 10 tags of a platform whose use grew most since the day before, ties by tag.
+
+    Without any file of the day before the growth is unknown: no rows.
+    """
+    d = _as_date(day)
+    yesterday = d - _dt.timedelta(days=1)
+    counts = keyword_counts(raw_content, platform, [yesterday, d])
+
+    def on(date) -> Column:
+        return F.sum(F.when(F.col("dt") == F.lit(date), F.col("frequency")).otherwise(0))
+
+    rises = (counts.groupBy("platform", "keyword")
+             .agg(on(d).alias("frequency"), on(yesterday).alias("previous_frequency"))
+             .withColumn("rise", F.col("frequency") - F.col("previous_frequency")).filter("rise > 0"))
+    ranked = top_k(rises, ["platform"], [F.col("rise").desc(), F.col("keyword").asc()], KEYWORD_K,
+                   "keyword_rank")
+    crawled = scope(raw_content, platform, yesterday).select("platform").distinct()
+    return ranked.join(crawled, "platform", "left_semi").select(
+        "platform", F.lit(d).alias("snapshot_date"), "keyword_rank", "keyword", "frequency",
+        "previous_frequency", "rise")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over every platform and day; $filter_raw restricts output.
 
@@ -332,3 +356,16 @@ ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY platform, dt
 SELECT platform, dt AS snapshot_date, keyword_rank, keyword, frequency FROM ranked
 WHERE keyword_rank <= 10 AND $filter_raw
 """
+
+RISING_KEYWORDS_SQL = f"""
+WITH occ AS (SELECT dt, unnest(tags) AS keyword FROM ({_DAY_FILES}) WHERE platform = $platform AND tags IS NOT NULL),
+counts AS (SELECT keyword, COUNT(*) FILTER (dt = $day) AS frequency,
+                  COUNT(*) FILTER (dt = $day - INTERVAL 1 DAY) AS previous_frequency
+           FROM occ WHERE keyword IS NOT NULL AND length(keyword) >= 2 GROUP BY keyword)
+SELECT $platform AS platform, $day AS snapshot_date,
+       CAST(row_number() OVER (ORDER BY frequency - previous_frequency DESC, keyword) AS INTEGER) AS keyword_rank,
+       keyword, frequency, previous_frequency, frequency - previous_frequency AS rise
+FROM counts WHERE frequency > previous_frequency
+  AND EXISTS (SELECT 1 FROM raw_content WHERE platform = $platform AND dt = $day - INTERVAL 1 DAY)
+ORDER BY keyword_rank LIMIT 10
+"""

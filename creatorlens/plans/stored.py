@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.functions.text import hashtags, parse_tag_list, tag_list_json
+from creatorlens.operators.files import latest_per_key
 from creatorlens.operators.numbering import number_within
 from creatorlens.operators.topk import top_k
 from creatorlens.plans.dashboards import latest_account_insight
@@ -231,6 +232,21 @@ def content_hashtags(content: DataFrame) -> DataFrame:
     return content.select("content_id", hashtags(F.col("description")).alias("tags"))
 
 
+def latest_comment_insight(content_comment_insight: DataFrame, content: DataFrame) -> DataFrame:
+    """The newest comment analysis of each stored content (by day, then creation time, then id).
+
+    Missing comment lists and unreadable keyword texts read as empty lists.
+    """
+    none = F.array().cast("array<string>")
+    latest = latest_per_key(
+        content_comment_insight.withColumn("keywords", parse_tag_list(F.col("keywords_json"))),
+        ["content_id"], ["snapshot_date", "created_at", "content_comment_insight_id"],
+        ["positive_comments", "negative_comments", "like_score", "summary_text", "keywords"])
+    return latest.join(content.select("content_id"), "content_id", "left_semi").select(
+        "content_id", "snapshot_date", F.coalesce("positive_comments", none).alias("positive_comments"),
+        F.coalesce("negative_comments", none).alias("negative_comments"), "like_score", "summary_text", "keywords")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CONTENT_LIST_SQL = """

@@ -90,12 +90,14 @@ def default_sql() -> dict[str, str]:
         "trending_content": bind(rankings.TRENDING_CONTENT_SQL, filter_raw=_YT_DAY),
         "trending_influencer": bind(rankings.TRENDING_INFLUENCER_SQL, filter_raw=_YT_DAY),
         "keyword_trend": bind(rankings.KEYWORD_TREND_SQL, filter_raw=_YT_DAY),
+        "rising_keywords": bind(rankings.RISING_KEYWORDS_SQL, platform="youtube", day=Raw(_YT_LATEST)),
         "raw_inventory": drop.RAW_INVENTORY_SQL,
         "latest_content_observation": drop.LATEST_CONTENT_OBSERVATION_SQL,
         "unresolved_quarantine": bind(drop.UNRESOLVED_SQL,
                                       scope_raw=f"platform = 'youtube' AND dt = {_YT_LATEST}"),
         "account_daily_series": d(dashboards.ACCOUNT_DAILY_SERIES_SQL),
         "account_monthly": d(dashboards.ACCOUNT_MONTHLY_SQL),
+        "influencer_overview": d(dashboards.INFLUENCER_OVERVIEW_SQL),
         "views_monthly": d(dashboards.VIEWS_MONTHLY_SQL),
         "latest_account_insight": d(dashboards.LATEST_ACCOUNT_INSIGHT_SQL),
         "latest_influencer_insight": d(dashboards.LATEST_INFLUENCER_INSIGHT_SQL),

@@ -125,6 +125,28 @@ CHAT_MESSAGE = _struct(
     ("message_type", S), ("created_at", TS), ("file_name", S), ("file_size", L), ("file_url", S),
 )
 
+PROFILE_PAYLOAD = _struct(
+    ("id", S), ("fetched_at", TS), ("username", S), ("full_name", S), ("biography", S), ("url", S),
+    ("followers_count", L), ("follows_count", L), ("posts_count", L), ("profile_pic_url", S),
+    ("verified", B), ("business_category_name", S),
+)
+
+ACCOUNT_CONNECTION_REQUEST = _struct(
+    ("account_connection_request_id", L), ("influencer_id", L), ("platform_type_id", S),
+    ("external_account_id", S), ("account_nickname", S), ("account_url", S),
+    ("category_type_id", L), ("requested_at", NTZ),
+)
+
+CONTENT_COMMENT_INSIGHT = _struct(
+    ("content_comment_insight_id", L), ("content_id", L), ("positive_comments", ArrayType(S)),
+    ("negative_comments", ArrayType(S)), ("like_score", DoubleType()), ("summary_text", S),
+    ("keywords_json", S), ("model_version", S), ("snapshot_date", D), ("created_at", NTZ),
+)
+
+COMMENT_LABEL = _struct(
+    ("comment_label_id", L), ("external_comment_id", S), ("sentiment", S), ("labeled_at", NTZ),
+)
+
 SCHEMAS = {
     "raw_content": RAW_CONTENT,
     "raw_account": RAW_ACCOUNT,
@@ -138,4 +160,8 @@ SCHEMAS = {
     "content": CONTENT,
     "chat_room": CHAT_ROOM,
     "chat_message": CHAT_MESSAGE,
+    "profile_payload": PROFILE_PAYLOAD,
+    "account_connection_request": ACCOUNT_CONNECTION_REQUEST,
+    "content_comment_insight": CONTENT_COMMENT_INSIGHT,
+    "comment_label": COMMENT_LABEL,
 }

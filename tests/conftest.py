@@ -8,7 +8,8 @@ from creatorlens.session import local_session
 TABLES = [
     "raw_content", "raw_account", "video_payload", "channel_payload", "post_payload",
     "comment_payload", "platform_account", "influencer", "category_type", "content",
-    "chat_room", "chat_message",
+    "chat_room", "chat_message", "profile_payload", "account_connection_request",
+    "content_comment_insight", "comment_label",
 ]
 
 

@@ -21,18 +21,21 @@ def test_request_outcomes(spark):
     ], INFLUENCER)
     # Made-up connection requests for the test.
     requests = spark.createDataFrame([
-        (10, "YOUTUBE", "UC1", "n1", "u", 1, None, T0),          # active duplicate -> skipped
-        (10, "YOUTUBE", "UC2", "n2", None, 4, None, T0),         # deleted -> newest (3) restored
-        (10, "INSTAGRAM", "IG9", "n9", None, 5, 900, T0),        # new -> inserted
-        (10, "INSTAGRAM", "IG9", "n9b", "x", 5, None, T0 + dt.timedelta(seconds=1)),  # duplicate
-        (11, "INSTAGRAM", "IG1", "n", "u", 3, None, T0),         # deleted influencer -> rejected
-    ], "influencer_id long, platform_type_id string, external_account_id string, "
+        (1, 10, "YOUTUBE", "UC1", "n1", "u", 1, None, T0),          # active duplicate -> skipped
+        (2, 10, "YOUTUBE", "UC2", "n2", None, 4, None, T0),         # deleted -> newest (3) restored
+        (3, 10, "INSTAGRAM", "IG9", "n9", None, 5, 900, T0),        # new -> inserted
+        (4, 10, "INSTAGRAM", "IG9", "n9b", "x", 5, None, T0 + dt.timedelta(seconds=1)),  # duplicate
+        (5, 11, "INSTAGRAM", "IG1", "n", "u", 3, None, T0),         # deleted influencer -> rejected
+        (6, 10, "YOUTUBE", "UC1", "n1b", "u", 1, None, T0),         # same second, larger id -> duplicate
+        (7, 10, "OTHER", "X1", "x", "u", 1, None, T0),              # unknown platform -> rejected
+    ], "account_connection_request_id long, influencer_id long, platform_type_id string, external_account_id string, "
        "account_nickname string, account_url string, category_type_id long, "
        "account_profile_image_id long, requested_at timestamp_ntz")
     merged, outcomes = merge_account_requests(accounts, people, requests, 100)
     out = {(r["external_account_id"], r["account_nickname"]): r["outcome"] for r in outcomes.collect()}
     assert out == {("UC1", "n1"): "skipped", ("UC2", "n2"): "restored", ("IG9", "n9"): "inserted",
-                   ("IG9", "n9b"): "duplicate", ("IG1", "n"): "rejected"}
+                   ("IG9", "n9b"): "duplicate", ("IG1", "n"): "rejected",
+                   ("UC1", "n1b"): "duplicate", ("X1", "x"): "rejected"}
     rows = {r["platform_account_id"]: r for r in merged.collect()}
     assert len(rows) == 5
     r3 = rows[3]

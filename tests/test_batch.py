@@ -125,7 +125,7 @@ def test_nightly_failure_stops_later_jobs(spark, monkeypatch):
 
     folder = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
-    real = batch._daily_outputs
+    real = batch.daily_outputs
 
     def failing(*args, **kwargs):
         builders = real(*args, **kwargs)
@@ -136,7 +136,7 @@ def test_nightly_failure_stops_later_jobs(spark, monkeypatch):
         builders["popular_content"] = broken
         return builders
 
-    monkeypatch.setattr(batch, "_daily_outputs", failing)
+    monkeypatch.setattr(batch, "daily_outputs", failing)
     with pytest.raises(batch.JobFailed) as err:
         jobs.nightly_analysis(spark, folder, store_root=root)
     assert err.value.job == "popular_content"

@@ -110,23 +110,21 @@ def test_scores(spark):
 
 
 def test_normalize_profile_rules(spark):
-    from creatorlens.plans.normalize import normalize_profile
-    from creatorlens.sources.schemas import CATEGORY_TYPE, PLATFORM_ACCOUNT, RAW_ACCOUNT
+    from creatorlens.plans.normalize import DEFAULT_CATEGORY, normalize_profile
+    from creatorlens.sources.schemas import CATEGORY_TYPE, PLATFORM_ACCOUNT, PROFILE_PAYLOAD
     import datetime as dt
-    raw = spark.createDataFrame([
-        ("f1", "instagram", dt.date(2025, 1, 1), "111", "", "뷰티", "u", None, 5, "2025-01-01T00:00:00", None),
-        ("f1", "instagram", dt.date(2025, 1, 1), "111", "", "뷰티", "u", None, 5, "2025-01-01T00:00:00", None),
-        ("f2", "instagram", dt.date(2025, 1, 1), "222", "name", None, "u", 7, None, "2025-01-01T00:00:00", None),
-        ("f3", "youtube", dt.date(2025, 1, 1), "333", "x", None, "u", 1, 1, "2025-01-01T00:00:00", None),
-    ], RAW_ACCOUNT)
-    accounts = spark.createDataFrame([(1, 1, "INSTAGRAM", "222", "name", "u", None, 3, None, False,
-                                       None, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))],
+    t0, t1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    # Made-up profiles.
+    profiles = spark.createDataFrame([
+        ("111", t0, " ", None, None, "u", None, 1, 5, "pic", False, None),
+        ("222", t0, "old", None, None, "u", 7, 1, None, None, False, None),
+        ("222", t1, "name", None, None, "u", 8, 1, None, None, False, None),
+    ], PROFILE_PAYLOAD)
+    accounts = spark.createDataFrame([(1, 1, "INSTAGRAM", "222", "name", "u", None, 3, None, False, None, t0, t0)],
                                      PLATFORM_ACCOUNT)
-    cats = spark.createDataFrame([(3, "푸드")], CATEGORY_TYPE)
-    rows = {r["source_file"]: r for r in normalize_profile(raw, accounts, cats).collect()}
-    assert set(rows) == {"f1", "f2"}
-    assert (rows["f1"]["account_nickname"], rows["f1"]["followers_count"], rows["f1"]["category_name"]) == ("111", 0, "뷰티")
-    assert (rows["f2"]["account_nickname"], rows["f2"]["posts_count"], rows["f2"]["category_name"]) == ("name", 0, "푸드")
+    found = normalize_profile(profiles, accounts, spark.createDataFrame([(3, "푸드")], CATEGORY_TYPE))
+    rows = {r["external_account_id"]: tuple(r)[1:6] for r in found.collect()}
+    assert rows == {"111": ("111", DEFAULT_CATEGORY, "u", 0, 5), "222": ("name", "푸드", "u", 8, 0)}
 
 
 def test_texts_with_a_trailing_line_break_are_not_numbers_or_times(spark):

@@ -23,7 +23,8 @@ READ_JOBS = [
     "normalize_post", "normalize_profile", "video_records", "normalize_comments", "video_comment_documents",
     "video_list_cap", "strip_hashtags", "post_titles", "iso_duration_seconds", "safe_counts",
     "thumbnail_choice", "channel_handle", "content_patch", "account_image_patch",
-    "keyword_trend_approx", "related_category_trends",
+    "keyword_trend_approx", "related_category_trends", "rising_keywords", "influencer_overview",
+    "latest_comment_insight",
 ]
 
 
