@@ -2,27 +2,19 @@
 
 A folder holds one parquet table per name (``<folder>/<name>.parquet``, a
 file or a directory of part files).  Reads use the declared schema; a table
-that is not there reads as an empty frame of that schema, the way a crawl
-day without files reads as an empty day.
+that is not there is an error, so a wrong path never looks like empty data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from creatorlens.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read table ``name`` stored at ``path`` with its declared schema."""
-    schema = SCHEMAS[name]
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:

@@ -130,3 +130,13 @@ def test_chat_unread_and_short_pages(spark):
     counts = {r.chat_room_id: r for r in chat.room_message_counts(rooms, msgs).collect()}
     assert (counts[1].message_count, counts[1].unseen_by_influencer, counts[1].unseen_by_advertiser) == (2, 2, 0)
     assert (counts[3].message_count, counts[3].unseen_by_influencer) == (0, 0)
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from creatorlens.sources.tables import Tables
+
+    with pytest.raises(AnalysisException):
+        Tables(spark, str(tmp_path)).platform_account.count()
