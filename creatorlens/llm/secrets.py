@@ -18,17 +18,26 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.staging import staged
 
-# A name for a credential and what assigns a value to it.
-ASSIGNMENT = r"(?i:password|passwd|secret|token|api_?key)[\w-]{0,16}\s{0,2}[:=]\s{0,2}[\"']?"
-# A value assigned to such a name, a string that starts like a known kind of key, or a long one with
-# a digit.  Possessive runs keep the search linear in the length of the text.
-CANDIDATE = (ASSIGNMENT + r"[^\s\"']{8,}"
+CREDENTIAL_WORDS = ("password|passwd|passphrase|pass(?![a-z])|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|"
+                    "auth|bearer|credential|signature")
+# A name for a credential and what assigns a value to it, in settings, code, JSON and headers.  An
+# assigned address is left to LOGIN, which finds the password inside.
+ASSIGNMENT = (rf"(?i:{CREDENTIAL_WORDS})[\w-]{{0,40}}(?:\\?[\"'])?\]?\s{{0,2}}[:=]{{1,3}}>?\s{{0,2}}(?:\\?[\"'])?"
+              r"(?i:(?:bearer|basic|token)\s{1,2})?(?=[^\s\"'=])(?!\w{1,20}(?:\+\w{1,20})?://)")
+# The user name before a password in user:password@host.
+LOGIN = r"(?://|(?<![\w.+%-]))[\w.+%-]{0,64}+:"
+PREFIX = f"(?:{ASSIGNMENT}|{LOGIN})"
+# A value of any length assigned to such a name, the password of a login, a string that starts like a
+# known kind of key, or a long one with a digit.  Possessive and bounded runs keep the search linear in
+# the length of the text.
+CANDIDATE = (ASSIGNMENT + r"[^\s\"']+(?<!\\)"
+             r"|" + LOGIN + r"[^\s\"'/]{1,256}(?=@[\w\[])"
              r"|(?<![A-Za-z0-9+/_-])(?:(?:AKIA|ASIA|gh[po]_|glpat-|sk_live_|AIza)[A-Za-z0-9_-]{16,}"
              r"|(?=[A-Za-z+/_-]{0,99}+[0-9])[A-Za-z0-9+/_-]{16,}={0,2})")
 BEFORE, AFTER = 48, 24
+# Shorter secrets can be ordinary words, so only the places where they were found are redacted.
+DISTINCTIVE = 8
 
-CREDENTIAL_WORDS = ("password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|auth|bearer|"
-                    "credential|client_?secret|signature")
 HARMLESS_WORDS = ("commit|sha-?1|sha-?256|md5|checksum|digest|hash|uuid|guid|isbn|version|revision|build|"
                   "order|invoice|serial|phone|timestamp|image|example|sample|placeholder|dummy|test")
 # Words that real secrets hold only by chance.
@@ -39,7 +48,7 @@ DICTIONARY = ("example|sample|change|your|here|password|secret|token|test|demo|d
 
 FEATURES = ["length", "classes", "changes", "distinct_share", "digit_share", "hex_only", "upper_only",
             "dictionary_share", "in_path", "credential_before", "harmless_before", "assigned", "harmless_after",
-            "known_prefix", "grouped"]
+            "known_prefix", "grouped", "in_login"]
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,7 +62,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
              .select("key", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("secrets"),
                      F.split("text", CANDIDATE, -1).alias("gaps")))
     length = F.length("match")
-    assignment = length - F.length(F.regexp_replace("match", "^" + ASSIGNMENT, ""))
+    assignment = length - F.length(F.regexp_replace("match", "^" + PREFIX, ""))
     return (found.select("key", "gaps", "secrets", F.posexplode("secrets").alias("place", "match"))
             .withColumn("assignment", assignment)
             .select(F.col("key").alias(key), "place", F.expr("substring(match, assignment + 1)").alias("secret"),
@@ -81,6 +90,7 @@ def features(findings: DataFrame) -> DataFrame:
         "harmless_after": F.lower(after).rlike(f"^\\W*({HARMLESS_WORDS})\\b"),
         "known_prefix": secret.rlike("^(AKIA|ASIA|ghp_|gho_|glpat-|xox[abp]-|sk_live_|rk_live_|AIza|npm_)"),
         "grouped": secret.rlike("^[0-9a-fA-F]{2,8}(-[0-9a-fA-F]{2,12}){2,}$"),
+        "in_login": before.rlike(r"//[^\s/@]*:$") & after.startswith("@"),
     }
     numbers = {
         "length": length, "classes": F.size(F.array_distinct(F.split(kinds, ""))),
@@ -93,10 +103,11 @@ def features(findings: DataFrame) -> DataFrame:
 
 
 def _random(kind: str, length: int) -> Column:
-    """A made-up string of hex digits, decimal digits, capitals with digits 2 to 7, or mixed characters."""
+    """A made-up string of hex digits, decimal digits, small letters, capitals with digits 2 to 7, or mixed characters."""
     digest = F.sha2(F.concat_ws(" ", F.col("id").cast("string"), F.lit(kind), F.lit(length)), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(F.concat(digest, F.reverse(digest)))), "[+/=]", "")
     return F.left({"hex": digest, "digits": F.translate(digest, "abcdef", "012345"),
+                   "letters": F.translate(digest, "0123456789", "ghilmnorst"),
                    "capitals": F.translate(F.upper(mixed), "0189", "QRST"), "mixed": mixed}[kind], F.lit(length))
 
 
@@ -110,6 +121,8 @@ def starter_findings(spark: SparkSession, rounds: int = 300) -> DataFrame:
     word = F.element_at(F.split(F.lit("example sample change default insert dummy your test"), " "),
                         (F.pmod("id", F.lit(8)) + 1).cast("int"))
     identifier = F.regexp_replace(_random("hex", 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    length = (F.pmod("id", F.lit(10)) + 2).cast("int")
+    name = F.left(_random("letters", 12), length)
     kinds = [
         (1, "and then ", F.concat(F.lit("AKIA"), _random("capitals", 16)), " in the "),
         (1, "AWS_ACCESS_KEY_ID=", F.concat(F.lit("AKIA"), _random("capitals", 16)), "\nexport "),
@@ -119,6 +132,23 @@ def starter_findings(spark: SparkSession, rounds: int = 300) -> DataFrame:
         (1, "secret_key = '", _random("mixed", 40), "'\n"),
         (1, "git clone with ", F.concat(F.lit("ghp_"), _random("mixed", 36)), " as user"),
         (1, "Authorization: Bearer ", _random("mixed", 32), " -X GET"),
+        (1, '{"password": "', F.concat(_random("mixed", 9), _random("digits", 1)), '"}'),
+        (1, "{'db_password': '", _random("hex", 12), "', "),
+        (1, "host=db pwd=", F.concat(_random("hex", 5), _random("digits", 2)), "\n"),
+        (1, "api-key: ", _random("hex", 12), "\n"),
+        (1, "password=", F.concat(_random("letters", 4), _random("digits", 2)), " "),
+        (1, "postgres://app:", _random("hex", 12), "@db/main"),
+        (1, "https://deploy:", F.concat(_random("mixed", 7), _random("digits", 1)), "@host.example"),
+        (0, "the password: ", name, " is what"),
+        (0, '"token": "', name, '", '),
+        (0, "author: ", F.initcap(name), " wrote"),
+        (0, "secretary: ", F.initcap(name), ", "),
+        (0, "max_tokens = ", F.left(_random("digits", 4), length), "\n"),
+        (0, "password = ", F.concat(F.lit("get_"), name, F.lit("()")), "\n"),
+        (0, "self.token = ", F.concat(F.lit("self."), name), "\n"),
+        (0, "auth: ", F.element_at(F.split(F.lit("{ [ ( ... - {} [] |"), " "), (F.pmod("id", F.lit(8)) + 1).cast("int")), "\n"),
+        (0, "mailto:", name, "@example.org"),
+        (0, "write to:", F.concat(name, F.lit("."), F.reverse(name)), "@example.org"),
         (0, "fixed in commit ", _random("hex", 40), " by the"),
         (0, "md5 checksum: ", _random("hex", 32), "  file.tar.gz"),
         (0, "request id ", identifier, " was"),
@@ -165,13 +195,20 @@ def redact(docs: DataFrame, findings: DataFrame | None = None, threshold: float
            key: str = "doc_id", text: str = "text", length: str = "n_chars") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``; no document is dropped.
 
-    A column named ``length`` is brought up to date in the documents that change.
+    Secrets of DISTINCTIVE characters or more are replaced wherever they stand
+    in their text, shorter ones where they were found.  A column named
+    ``length`` is brought up to date in the documents that change.
     """
     found = staged(scan(docs.where(F.col(key).isNotNull()), findings, threshold, key, text).where("is_secret")
-                   .groupBy(F.col(key).alias("_secret_key")).agg(F.collect_set("secret").alias("_secrets")), "secrets")
+                   .groupBy(F.col(key).alias("_secret_key"))
+                   .agg(F.collect_set(F.struct("start", "secret")).alias("_secrets")), "secrets")
+    # Last first, so that the places before stay where they are.
+    short = F.reverse(F.array_sort(F.filter("_secrets", lambda s: F.length(s["secret"]) < DISTINCTIVE)))
+    clean = F.aggregate(short, F.col(text), lambda t, s: F.overlay(t, F.lit(mark), s["start"] + 1, F.length(s["secret"])))
     # Longest first, so that no secret is cut by a shorter one inside it.
-    ordered = F.reverse(F.array_sort(F.transform("_secrets", lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))))
-    clean = F.aggregate(ordered, F.col(text), lambda t, s: F.replace(t, s["s"], F.lit(mark)))
+    long = F.array_distinct(F.transform(F.filter("_secrets", lambda s: F.length(s["secret"]) >= DISTINCTIVE),
+                                        lambda s: F.struct(F.length(s["secret"]).alias("n"), s["secret"].alias("s"))))
+    clean = F.aggregate(F.reverse(F.array_sort(long)), clean, lambda t, s: F.replace(t, s["s"], F.lit(mark)))
     joined = docs.join(found, F.col(key) == F.col("_secret_key"), "left")
     changed = F.col("_secrets").isNotNull()
     new = {text: F.when(changed, clean).otherwise(F.col(text)).alias(text)}
