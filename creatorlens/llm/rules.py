@@ -2,14 +2,14 @@
 
 Documents are measured (symbols, repeated lines, repeated words, case, word
 length) and rejected when a measure lies beyond its cutoff.  The cutoffs are
-not set by hand: on labelled documents, each language tries a rule's cutoffs
-from lenient to strict and stops before the first one whose share of wrongly
-rejected good documents may exceed the allowed risk, by an exact binomial test.
-Of the safe cutoffs it takes the one that removes most bad documents, counting
-each good one lost as GOOD_WEIGHT bad ones.
-The error of all tests of a language together is held at ``delta`` by dividing
-it among the rules (Bonferroni); within a rule, testing in a fixed order and
-stopping at the first failure needs no further correction.
+not set by hand.  In each language, one half of the labelled documents orders
+the cutoffs of all rules into a path that rejects more and more, taking the steps
+first that lose the fewest good documents; each step must remove GOOD_WEIGHT bad
+documents for each good one.  The other half, which had no say in the path, tests
+it from the lenient end and stops before the first point where the share of good
+documents that all rules reject together may exceed the allowed risk, by an exact
+binomial test.  Testing in a fixed order and stopping at the first failure holds
+the error of all tests of a language at ``delta``.
 """
 
 from __future__ import annotations
@@ -133,45 +133,70 @@ def tail_probability(hits: int, n: int, risk: float) -> float:
     return float(min(1.0, np.exp(log_choose + k * math.log(risk) + (n - k) * math.log1p(-risk)).sum()))
 
 
+def cutoff_path(levels: np.ndarray, good: np.ndarray, bad: np.ndarray, risk: float) -> list[np.ndarray]:
+    """Settings of all rules, each rejecting what the one before rejects and more.
+
+    A row of ``levels`` has, for each rule, how many of its cutoffs a document
+    exceeds; ``good`` and ``bad`` count such documents.  A setting has the level
+    from which each rule rejects.
+    """
+    setting = np.array([len(cuts) + 1 for cuts in RULES.values()])
+    path, left = [], np.ones(len(levels), bool)
+    while True:
+        best = None
+        for rule in range(len(setting)):
+            for level in range(1, setting[rule]):
+                hit = left & (levels[:, rule] >= level)
+                lost, removed = int(good[hit].sum()), int(bad[hit].sum())
+                # Of equal steps the most lenient one, which has the highest level.
+                if removed > GOOD_WEIGHT * lost and (best is None or (-lost, removed, level) > best[0]):
+                    best = (-lost, removed, level), rule, hit
+        if best is None or good[~left | best[2]].sum() > risk * good.sum():
+            return path
+        (_, _, level), rule, hit = best
+        setting = setting.copy()
+        setting[rule] = level
+        left = left & ~hit
+        path.append(setting)
+
+
 def select_cutoffs(counted: pd.DataFrame, risk: float, delta: float) -> pd.DataFrame:
-    """The best safe cutoff of each rule in one stratum.
+    """The strictest safe cutoffs on the path of one stratum.
 
-    ``counted`` has, for each rule and step, the number of good documents, and
-    the good and the bad ones beyond the cutoff.  A rule gets no cutoff if its
-    first one fails the test or none removes more than it costs.
+    ``counted`` has the number of good and bad documents of each half and each
+    combination of levels.  No rule gets a cutoff if the first step fails.
     """
-    found = []
-    for rule, steps in counted.groupby("rule"):
-        best, most = None, 0
-        for row in steps.sort_values("step").itertuples():
-            if tail_probability(int(row.good_hits), int(row.good), risk) > delta / len(RULES):
+    halves = [(np.stack(part["levels"]), part["good"].to_numpy(), part["bad"].to_numpy())
+              for _, part in counted.groupby("half")]
+    chosen = None
+    if len(halves) == 2:
+        levels, good, _ = halves[1]
+        for setting in cutoff_path(*halves[0], risk):
+            if tail_probability(int(good[(levels >= setting).any(axis=1)].sum()), int(good.sum()), risk) > delta:
                 break
-            if (gain := row.bad_hits - GOOD_WEIGHT * row.good_hits) > most:
-                best, most = row.cutoff, gain
-        if best is not None:
-            found.append((counted["stratum"].iloc[0], rule, best))
+            chosen = setting
+    found = [] if chosen is None else [
+        (counted["stratum"].iloc[0], rule, cuts[level - 1]) for (rule, cuts), level in zip(RULES.items(), chosen) if level <= len(cuts)]
     return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
 
 
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, delta: float = 0.05,
                  key: str = "doc_id", stratum: str = "lang", label: str = "quality") -> DataFrame:
-    """Cutoffs ``stratum, rule, cutoff`` that reject at most ``risk`` of a stratum's good documents.
+    """Cutoffs ``stratum, rule, cutoff`` that together reject at most ``risk`` of a stratum's good documents.
 
-    Holds for all rules of a stratum at once with probability ``1 - delta``.
+    Holds for each stratum with probability ``1 - delta``.
     Labels that are null or repeat a document are used once, and the lower one
     counts.  A stratum with too few labelled documents gets no cutoffs, so
     nothing of it is rejected on these rules.
     """
     judged = labels.groupBy(key).agg(F.min(label).alias("good")).where("good is not null")
-    tried = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(step).alias("step"), F.lit(float(cut)).alias("cutoff"),
-                 (measures()[rule] > cut).cast("long").alias("hit"))
-        for rule, cuts in RULES.items() for step, cut in enumerate(cuts)]))
+    values = measures()
+    levels = F.array(*[sum(((values[rule] > cut).cast("int") for cut in cuts), F.lit(0)) for rule, cuts in RULES.items()])
     counted = (measured.where(~base_failed()).join(judged, key)
-               .select("good", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), tried.alias("t"))
-               .groupBy("stratum", "t.rule", "t.step", "t.cutoff")
-               .agg(F.sum("good").alias("good"), F.sum(F.col("good") * F.col("t.hit")).alias("good_hits"),
-                    F.sum((1 - F.col("good")) * F.col("t.hit")).alias("bad_hits")))
+               .select("good", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), levels.alias("levels"),
+                       F.pmod(F.xxhash64(key), F.lit(2)).alias("half"))
+               .groupBy("stratum", "half", "levels")
+               .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
     return counted.groupBy("stratum").applyInPandas(
         lambda steps: select_cutoffs(steps, risk, delta), "stratum string, rule string, cutoff double")
 

@@ -50,6 +50,18 @@ def test_cutoffs_reject_only_at_the_allowed_risk(spark):
     assert judged.where("not kept").count() == 0
 
 
+def test_rules_together_keep_to_the_risk(spark):
+    """Made-up texts: four kinds of junk, and 0.3% of the good ones look like each kind."""
+    plain = lambda i: " ".join(f"w{i * 31 + k}ord" for k in range(30))
+    kinds = [lambda t: t.replace(" ", "& "), str.upper, lambda t: t.replace(" ", "! "), lambda t: t.replace("ord", "ord" * 8)]
+    rows = [(i, kinds[i % 1000 // 3](plain(i)) if i % 1000 < 12 else plain(i), "en", 1) for i in range(6000)]
+    rows += [(10_000 + i, kinds[i % 4](plain(i)), "en", 0) for i in range(2400)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judged = rules.judge(rows.drop("quality"), rows.select("doc_id", "quality")).where("not kept")
+    assert judged.where("doc_id < 10000").count() <= 60
+    assert judged.where("doc_id >= 10000").count() >= 600
+
+
 def test_odd_rows(docs, spark):
     labels = spark.createDataFrame([(1, 1), (1, 0), (3, None), (99, 1)], "doc_id long, quality int")
     for known in (labels, labels.limit(0)):
