@@ -1,7 +1,7 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-A document is a bag of terms that describe how it is written: the shapes of its
-words and how often words and word pairs return.  A truncated singular value
+A document is a bag of terms that describe what it says and how it is written:
+its words, their shapes, and how often words and word pairs return.  A truncated singular value
 decomposition, fitted on a bounded sample of labelled documents, turns the bag
 into a short vector.  The sample's vectors are broadcast; every document is
 compared with all of them in exact blocked products, and its nearest ones vote
@@ -10,6 +10,7 @@ with their labels, weighted by similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.staging import chunks, numbered, staged
 
-# Terms: hashed word shapes, then markers of repetition.
+# Terms: hashed word shapes, then markers of repetition, then hashed words.
 SHAPES = 1024
+WORDS = 2048
 MARKERS = ["new word", "known word", "same word again", "known pair", "no word"]
-TERMS = SHAPES + len(MARKERS)
+NO_WORD = SHAPES + len(MARKERS) - 1
+TERMS = SHAPES + len(MARKERS) + WORDS
+MARKS = ".,;:!?\"'()[]"
 # Documents compared with the sample at a time.
 BLOCK = 512
 
@@ -54,12 +58,18 @@ def word_shapes(words: list[str]) -> np.ndarray:
     return np.add.reduceat(mixed, starts) % SHAPES
 
 
+def word_numbers(words: list[str]) -> np.ndarray:
+    """Hash of each word, whatever its case and the marks around it."""
+    plain = (w.lower().strip(MARKS).encode("utf-8", "replace") for w in words)
+    return np.fromiter(map(zlib.crc32, plain), np.int64, len(words)) % WORDS
+
+
 def term_counts(texts: list[str]) -> np.ndarray:
     """A row of term counts for each text."""
     split = [t.split() for t in texts]
     sizes = np.array([len(w) for w in split], np.int64)
     counts = np.zeros((len(texts), TERMS), np.float32)
-    counts[sizes == 0, TERMS - 1] = 1
+    counts[sizes == 0, NO_WORD] = 1
     codes, words = numbered([w for text in split for w in text])
     if not words:
         return counts
@@ -73,11 +83,19 @@ def term_counts(texts: list[str]) -> np.ndarray:
     pair_known[inner] = True
     pair_known[inner[np.unique(pairs, return_index=True)[1]]] = False
     marker = np.where(same, 2, np.where(pair_known, 3, np.where(known, 1, 0)))
-    for term in (shapes, SHAPES + marker):
+    for term in (shapes, SHAPES + marker, NO_WORD + 1 + word_numbers(words)[codes]):
         counts += np.bincount(doc * TERMS + term, minlength=counts.size).reshape(counts.shape)
     return counts
 
 
+def weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Roots of the terms' shares, weighted; holds one array of the size of ``counts``."""
+    shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+    np.sqrt(shares, out=shares)
+    shares *= weights
+    return shares
+
+
 @dataclass(frozen=True)
 class LatentModel:
     """Projection of term counts, and the vectors and labels of the sample."""
@@ -88,8 +106,7 @@ class LatentModel:
     labels: np.ndarray
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        shares = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * self.weights
-        vectors = shares @ self.axes
+        vectors = weighted(counts, self.weights) @ self.axes
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def score(self, counts: np.ndarray, neighbours: int) -> np.ndarray:
@@ -107,8 +124,10 @@ class LatentModel:
 def fit(counts: np.ndarray, labels: np.ndarray, dimensions: int) -> LatentModel:
     """Fit the projection on the sample and keep the sample's vectors."""
     weights = np.log1p(len(counts) / (1 + (counts > 0).sum(0))).astype(np.float32)
-    shares = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * weights
-    values, axes = np.linalg.eigh(shares.T @ shares)
+    shares = weighted(counts, weights)
+    products = shares.T @ shares
+    del shares
+    values, axes = np.linalg.eigh(products)
     axes = axes[:, np.argsort(-values)[:dimensions]].astype(np.float32)
     model = LatentModel(weights, axes, np.zeros((0, dimensions)), labels)
     return LatentModel(weights, axes, model.embed(counts), labels.astype(float))
@@ -135,14 +154,14 @@ def score(docs: DataFrame, labels: DataFrame, label: str = "quality", most_label
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for a, b in chunks(whole := batch["text"].fillna("").tolist()):
-                yield pd.DataFrame({"label": batch["label"].iloc[a:b], "counts": list(term_counts(whole[a:b]))})
+                yield pd.DataFrame({"label": batch["label"].iloc[a:b], "counts": [zlib.compress(row) for row in term_counts(whole[a:b])]})
 
     sample = staged(sample_of(labels, label, most_labelled, key).withColumnRenamed(key, "key"), "quality-sample")
-    known = texts.join(sample, "key").mapInPandas(count, "label int, counts array<float>").toPandas()
+    known = texts.join(sample, "key").mapInPandas(count, "label int, counts binary").toPandas()
     if known.empty:
         return docs.select(key, F.lit(0.5).alias("score"))
     model = docs.sparkSession.sparkContext.broadcast(
-        fit(np.stack(known["counts"]), known["label"].to_numpy(), dimensions))
+        fit(np.stack([np.frombuffer(zlib.decompress(c), np.float32) for c in known["counts"]]), known["label"].to_numpy(), dimensions))
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -63,3 +63,15 @@ def test_learned_insults_and_odd_rows(spark, docs):
             scored = scorer(docs, known.withColumnRenamed("toxic", name)).collect()
             assert len(scored) == docs.count() and all(0 <= r.score <= 1 for r in scored)
             assert scorer(docs.limit(0), known.withColumnRenamed("toxic", name)).count() == 0
+
+
+def test_quality_tells_prose_of_equal_form_apart_by_its_words():
+    """Made-up texts: good and bad ones differ in a third of their words and not in length, case or marks."""
+    rng = np.random.default_rng(3)
+    common, good, bad = (["".join(rng.choice(list("abcdefghijklmnop"), 6)) for _ in range(n)] for n in (300, 60, 60))
+    labels = np.arange(600) % 2
+    texts = [" ".join(rng.permutation(np.r_[rng.choice(common, 80, False), rng.choice(good if y else bad, 40, False)])) + "."
+             for y in labels]
+    counts = latent.term_counts(texts)
+    scores = latent.fit(counts[:400], labels[:400], 48).score(counts[400:], 15)
+    assert ((scores >= 0.5) == labels[400:]).mean() > 0.95
