@@ -201,6 +201,18 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, del
         lambda steps: select_cutoffs(steps, risk, delta), "stratum string, rule string, cutoff double")
 
 
+def cutoff_maps(cutoffs: DataFrame) -> DataFrame:
+    """One row ``stratum, cutoffs`` for each stratum, stored."""
+    entries = F.collect_list(F.struct("rule", "cutoff"))
+    return staged(cutoffs.groupBy("stratum").agg(F.map_from_entries(entries).alias("cutoffs")), "quality-cutoffs")
+
+
+def broken_rules():
+    """The rules whose cutoff a document exceeds, from its counts and ``cutoffs``."""
+    return F.array_compact(F.array(*[
+        F.when(value > F.element_at("cutoffs", rule), F.lit(rule)) for rule, value in measures().items()]))
+
+
 def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, delta: float = 0.05, key: str = "doc_id",
           text: str = "text", stratum: str = "lang", label: str = "quality") -> DataFrame:
     """``key``, the counts, ``base_failed``, ``broken_rules`` and ``kept`` for every document.
@@ -210,23 +222,34 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, delta: float =
     the base rules.
     """
     measured = staged(measure(docs, key, text, stratum), "quality-measures")
-    cutoffs = staged(safe_cutoffs(measured, labels, risk, delta, key, stratum, label)
-                     .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")),
-                     "quality-cutoffs")
-    broken = F.array_compact(F.array(*[
-        F.when(value > F.element_at("cutoffs", rule), F.lit(rule)) for rule, value in measures().items()]))
+    cutoffs = cutoff_maps(safe_cutoffs(measured, labels, risk, delta, key, stratum, label))
     return (measured.withColumn("stratum", F.coalesce(F.col(stratum), F.lit("")))
             .join(cutoffs, "stratum", "left")
             .select(key, *COUNTS, base_failed().alias("base_failed"),
-                    broken.alias("broken_rules"))
+                    broken_rules().alias("broken_rules"))
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` whose document passes all rules.
+def keep_good(docs: DataFrame, labels: DataFrame, risk: float = 0.01, delta: float = 0.05, key: str = "doc_id",
+              text: str = "text", stratum: str = "lang", label: str = "quality") -> DataFrame:
+    """The rows of ``docs`` that pass all rules.
 
-    Of rows that repeat a key, all stay if one passes.  Rows with a null key go.
+    Every row is judged by its own text, so keys may be null or repeat; they
+    only find the labels.
     """
-    passed = staged(judge(docs, labels, key=key, **options).where("kept").select(key).distinct(), "quality-kept")
-    # The list grows with the documents, so it is never broadcast, however small it looks.
-    return docs.join(passed.hint("merge"), key, "left_semi")
+    labelled = docs.join(labels.select(key).distinct(), key, "left_semi")
+    measured = staged(measure(labelled, key, text, stratum), "quality-measures")
+    cutoffs = cutoff_maps(safe_cutoffs(measured, labels, risk, delta, key, stratum, label))
+
+    def count(texts: pd.Series) -> pd.DataFrame:
+        whole = texts.fillna("").tolist()
+        return pd.concat([measure_texts(whole[a:b]) for a, b in chunks(whole)], ignore_index=True)
+
+    # Called nondeterministic so that Spark does not measure again for the filter.
+    counts = F.pandas_udf(count, ", ".join(f"{c} bigint" for c in COUNTS)).asNondeterministic()
+    return (docs.select(F.struct("*").alias("_doc"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+                        counts(text).alias("_counts"))
+            .select("_doc", "stratum", "_counts.*")
+            .join(F.broadcast(cutoffs), "stratum", "left")
+            .where(~base_failed() & (F.size(F.coalesce(broken_rules(), F.array().cast("array<string>"))) == 0))
+            .select("_doc.*"))

@@ -192,15 +192,17 @@ def scan(docs: DataFrame, findings: DataFrame | None = None, threshold: float =
 
 
 def redact(docs: DataFrame, findings: DataFrame | None = None, threshold: float = 0.5, mark: str = "[SECRET]",
-           key: str = "doc_id", text: str = "text", length: str = "n_chars") -> DataFrame:
+           text: str = "text", length: str = "n_chars") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``; no document is dropped.
 
     Secrets of DISTINCTIVE characters or more are replaced wherever they stand
     in their text, shorter ones where they were found.  A column named
-    ``length`` is brought up to date in the documents that change.
+    ``length`` is brought up to date in the documents that change.  Findings
+    belong to a text, not to a key, so no row is left out.
     """
-    found = staged(scan(docs.where(F.col(key).isNotNull()), findings, threshold, key, text).where("is_secret")
-                   .groupBy(F.col(key).alias("_secret_key"))
+    digest = F.sha2(F.col(text), 256)
+    found = staged(scan(docs.select(digest.alias("_secret_key"), text), findings, threshold, "_secret_key", text)
+                   .where("is_secret").groupBy("_secret_key")
                    .agg(F.collect_set(F.struct("start", "secret")).alias("_secrets")), "secrets")
     # Last first, so that the places before stay where they are.
     short = F.reverse(F.array_sort(F.filter("_secrets", lambda s: F.length(s["secret"]) < DISTINCTIVE)))
@@ -209,7 +211,7 @@ def redact(docs: DataFrame, findings: DataFrame | None = None, threshold: float
     long = F.array_distinct(F.transform(F.filter("_secrets", lambda s: F.length(s["secret"]) >= DISTINCTIVE),
                                         lambda s: F.struct(F.length(s["secret"]).alias("n"), s["secret"].alias("s"))))
     clean = F.aggregate(F.reverse(F.array_sort(long)), clean, lambda t, s: F.replace(t, s["s"], F.lit(mark)))
-    joined = docs.join(found, F.col(key) == F.col("_secret_key"), "left")
+    joined = docs.join(found, digest == F.col("_secret_key"), "left")
     changed = F.col("_secrets").isNotNull()
     new = {text: F.when(changed, clean).otherwise(F.col(text)).alias(text)}
     if length in docs.columns:

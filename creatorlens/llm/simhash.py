@@ -147,6 +147,16 @@ def near_links(marks: DataFrame, radius: int) -> DataFrame:
     return pairs.mapInPandas(compare, "a bigint, b bigint")
 
 
+def components(marked: DataFrame, name: Column, radius: int) -> DataFrame:
+    """``fingerprint, component_id`` of a stored table: the smallest ``name`` reachable over links."""
+    firsts = staged(marked.groupBy("fingerprint").agg(F.min(name).alias("first")), "simhash-distinct")
+    roots = connected_components(near_links(firsts.select("fingerprint"), radius))
+    rooted = (firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("root", F.coalesce("root", "fingerprint")))
+    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return rooted.join(least, "root").select("fingerprint", "component_id")
+
+
 def group(docs: DataFrame, shingle_words: int, radius: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's ``key``, ``fingerprint`` (a signed number) and ``component_id``.
 
@@ -156,26 +166,28 @@ def group(docs: DataFrame, shingle_words: int, radius: int, key: str = "doc_id",
     come back as often as they came in.  An empty table gives an empty result.
     """
     marked = staged(fingerprints(docs, shingle_words, key, text), "simhash-fingerprints")
-    firsts = staged(marked.groupBy("fingerprint").agg(F.min(key).alias("first")), "simhash-distinct")
-    roots = connected_components(near_links(firsts.select("fingerprint"), radius))
-    rooted = (firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return marked.join(components(marked, F.col(key), radius), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int, radius: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of its smallest key.
 
-    Rows that repeat a key are copies of one document, so one of them stays.
-    A null key names no document; such rows stay as they are.
+    Rows are told apart by key and text, so different texts may share a key or
+    have none; a null key counts as the largest.
     """
-    groups = group(docs.where(F.col(key).isNotNull()), shingle_words, radius, key, text)
-    kept = staged(groups.where(F.col(key) == F.col("component_id")).groupBy(key)
-                  .agg((F.count("*") > 1).alias("repeated")), "simhash-kept")
+    def mark(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    marked = staged(docs.select(F.col(key).alias("_key"), digest.alias("_text"),
+                                F.pandas_udf(mark, "bigint")(text).alias("fingerprint")), "simhash-fingerprints")
+    name = F.struct(F.col("_key").isNull().alias("unnamed"), "_key", "_text")
+    kept = staged(marked.join(components(marked, name, radius), "fingerprint").where(name.eqNullSafe(F.col("component_id")))
+                  .groupBy("_key", "_text").agg((F.count("*") > 1).alias("_repeated")), "simhash-kept")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (digest == F.col("_text"))
     # The list grows with the documents, so it is never broadcast, however small it looks.
-    found = docs.join(kept.where("not repeated").hint("merge"), key, "left_semi")
-    if not (repeated := kept.where("repeated")).isEmpty():
-        found = found.unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
-    return found.unionByName(docs.where(F.col(key).isNull()))
+    found = docs.join(kept.where("not _repeated").hint("merge"), same, "left_semi")
+    if not (repeated := kept.where("_repeated")).isEmpty():
+        copies = docs.join(repeated, same, "left_semi").withColumn("_text", digest)
+        found = found.unionByName(copies.dropDuplicates([key, "_text"]).drop("_text"))
+    return found

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from creatorlens.llm import jobs, rules
 
@@ -69,4 +70,6 @@ def test_odd_rows(docs, spark):
         assert judged == {1: True, 2: True, 3: True, 10: False} | dict.fromkeys(range(4, 10), False)
     kept = rules.keep_good(docs.unionByName(docs.where("doc_id = 1")), labels)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 1, 2, 3]
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r.text for r in rules.keep_good(unnamed, labels).collect()) == sorted(r.text for r in docs.where("doc_id < 4").collect())
     assert rules.judge(docs.limit(0), labels).count() == 0

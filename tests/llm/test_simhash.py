@@ -68,7 +68,14 @@ def test_keep_one_keeps_a_row_of_each_group(docs):
         "cast(null as bigint) doc_id", "text", "lang", "source", "n_chars", "key"))
     kept = simhash.keep_one(twice, 3, 2)
     assert kept.columns == docs.columns
-    assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [None, 1, 3, 4, 7, 8, 9, 10]
+    assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [1, 3, 4, 7, 8, 9, 10]
+
+
+def test_keep_one_tells_rows_apart_without_usable_keys(spark):
+    rows = [(None, "a b c d e f"), (None, "A b c d e f"), (None, "one more text here"), (5, "first of two texts"), (5, "the other one of them"),
+            (5, "the other one of them")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2)
+    assert sorted(r.text.lower() for r in kept.collect()) == sorted({t.lower() for _, t in rows})
 
 
 def test_empty_table(docs):
