@@ -23,6 +23,7 @@ from creatorlens.llm import (
     simhash,
     token_files,
     toxicity,
+    urls,
 )
 from creatorlens.llm.staging import staged
 from creatorlens.session import work_dir
@@ -31,6 +32,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Shingle length and largest bit distance of near copies.
 SHINGLE_WORDS, NEAR_BITS = 3, 2
+# What is known about whole domains and their folders.
+URL_RULES = {"net/": urls.BLOCK, "example.net/en/": urls.ALLOW, "example.com/de/": urls.BLOCK, "org/fr/": urls.ALLOW}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +118,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every string in the documents that could be a secret, with its probability of being one."""
     return secrets.scan(table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return urls.judge(table(spark, folder, "pages"), URL_RULES)
