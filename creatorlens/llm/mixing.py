@@ -132,8 +132,9 @@ def document_sizes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        position(F.col(key)).alias("place"), word_count(F.col(text)).alias("size"))
 
 
-def taken_documents(mixed: DataFrame) -> DataFrame:
-    """The documents of a mix, each as often as the mix takes it, without the mix's columns."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))
-    return (mixed.where("mix_copies > 0").withColumn("_mix_copy", copies)
-            .drop("_mix_copy", "mix_source_size", "mix_target", "mix_copies"))
+def take(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_copies: int = 3,
+         key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it."""
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("key"), F.col(text).alias("text"), F.col(source).alias("source"))
+    mixed = mix(rows, weights, most_copies, "key", "text", "source").where("mix_copies > 0")
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select("doc.*")

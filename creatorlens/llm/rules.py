@@ -89,20 +89,22 @@ def measure_texts(texts: list[str]) -> pd.DataFrame:
     }).astype("int64")
 
 
-def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
-    """``key``, ``stratum`` and the counts of every document; a null text counts as empty."""
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang", whole: bool = False) -> DataFrame:
+    """``key``, ``stratum``, a hash of the text and the counts of every document, stored.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            for a, b in chunks(texts):
-                yield pd.concat([batch[["key", "stratum"]].iloc[a:b].reset_index(drop=True),
-                                 measure_texts(texts[a:b])], axis=1)
+    A null text counts as empty and a null stratum as the empty one.  With
+    ``whole`` the document itself comes along in the column ``doc``.
+    """
+    def count(texts: pd.Series) -> pd.DataFrame:
+        given = texts.fillna("").tolist()
+        return pd.concat([measure_texts(given[a:b]) for a, b in chunks(given)], ignore_index=True)
 
-    kind = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.col(stratum).cast("string").alias("stratum"), F.col(text).alias("text"))
-            .mapInPandas(run, f"key {kind}, stratum string, " + ", ".join(f"{c} bigint" for c in COUNTS))
-            .withColumnsRenamed({"key": key, "stratum": stratum}))
+    # Called nondeterministic so that Spark does not measure again for each count.
+    counts = F.pandas_udf(count, ", ".join(f"{c} bigint" for c in COUNTS)).asNondeterministic()
+    carried = [F.struct("*").alias("doc")] if whole else []
+    rows = docs.select(*carried, F.col(key).alias("key"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+                       F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"), counts(text).alias("counts"))
+    return staged(rows.select(*rows.columns[:-1], "counts.*"), "quality-measures")
 
 
 def measures() -> dict:
@@ -176,29 +178,33 @@ def select_cutoffs(counted: pd.DataFrame, risk: float, delta: float) -> pd.DataF
                 break
             chosen = setting
     found = [] if chosen is None else [
-        (counted["stratum"].iloc[0], rule, cuts[level - 1]) for (rule, cuts), level in zip(RULES.items(), chosen) if level <= len(cuts)]
+        # Beyond ``level`` of its cutoffs means beyond the ``level`` strictest ones, which come last.
+        (counted["stratum"].iloc[0], rule, cuts[-level]) for (rule, cuts), level in zip(RULES.items(), chosen) if level <= len(cuts)]
     return pd.DataFrame(found, columns=["stratum", "rule", "cutoff"])
 
 
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, delta: float = 0.05,
-                 key: str = "doc_id", stratum: str = "lang", label: str = "quality") -> DataFrame:
+                 key: str = "doc_id", label: str = "quality") -> DataFrame:
     """Cutoffs ``stratum, rule, cutoff`` that together reject at most ``risk`` of a stratum's good documents.
 
-    Holds for each stratum with probability ``1 - delta``.
-    Labels that are null or repeat a document are used once, and the lower one
-    counts.  A stratum with too few labelled documents gets no cutoffs, so
-    nothing of it is rejected on these rules.
+    Holds for all strata at once with probability ``1 - delta``, of which each gets
+    an equal part.  Labels that are null are left out, and of a document's
+    labels the lowest counts.  Documents of equal text count once, in one half, and as
+    good if any of them is.  A stratum with too few
+    good documents gets no cutoffs, so nothing of it is rejected on these rules: the
+    half that tests needs about 300 at the default settings for one stratum, without
+    a single wrong rejection, and 440 each for four.
     """
-    judged = labels.groupBy(key).agg(F.min(label).alias("good")).where("good is not null")
+    judged = labels.groupBy(F.col(key).alias("key")).agg(F.min(label).alias("good")).where("good is not null")
     values = measures()
     levels = F.array(*[sum(((values[rule] > cut).cast("int") for cut in cuts), F.lit(0)) for rule, cuts in RULES.items()])
-    counted = (measured.where(~base_failed()).join(judged, key)
-               .select("good", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), levels.alias("levels"),
-                       F.pmod(F.xxhash64(key), F.lit(2)).alias("half"))
-               .groupBy("stratum", "half", "levels")
-               .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
+    counted = staged(measured.where(~base_failed()).join(judged, "key")
+                     .groupBy("stratum", "text_hash").agg(F.max("good").alias("good"), F.min(levels).alias("levels"))
+                     .groupBy("stratum", F.pmod("text_hash", F.lit(2)).alias("half"), "levels")
+                     .agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")), "quality-counts")
+    share = delta / max(1, counted.select("stratum").distinct().count())
     return counted.groupBy("stratum").applyInPandas(
-        lambda steps: select_cutoffs(steps, risk, delta), "stratum string, rule string, cutoff double")
+        lambda steps: select_cutoffs(steps, risk, share), "stratum string, rule string, cutoff double")
 
 
 def cutoff_maps(cutoffs: DataFrame) -> DataFrame:
@@ -221,12 +227,10 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = 0.01, delta: float =
     that repeat a key are judged one by one.  An empty label table leaves only
     the base rules.
     """
-    measured = staged(measure(docs, key, text, stratum), "quality-measures")
-    cutoffs = cutoff_maps(safe_cutoffs(measured, labels, risk, delta, key, stratum, label))
-    return (measured.withColumn("stratum", F.coalesce(F.col(stratum), F.lit("")))
-            .join(cutoffs, "stratum", "left")
-            .select(key, *COUNTS, base_failed().alias("base_failed"),
-                    broken_rules().alias("broken_rules"))
+    measured = measure(docs, key, text, stratum)
+    cutoffs = cutoff_maps(safe_cutoffs(measured, labels, risk, delta, key, label))
+    return (measured.join(cutoffs, "stratum", "left")
+            .select(F.col("key").alias(key), *COUNTS, base_failed().alias("base_failed"), broken_rules().alias("broken_rules"))
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0)))
 
 
@@ -235,21 +239,11 @@ def keep_good(docs: DataFrame, labels: DataFrame, risk: float = 0.01, delta: flo
     """The rows of ``docs`` that pass all rules.
 
     Every row is judged by its own text, so keys may be null or repeat; they
-    only find the labels.
+    only find the labels.  The documents are stored with their counts, so no text
+    is measured twice or shuffled.
     """
-    labelled = docs.join(labels.select(key).distinct(), key, "left_semi")
-    measured = staged(measure(labelled, key, text, stratum), "quality-measures")
-    cutoffs = cutoff_maps(safe_cutoffs(measured, labels, risk, delta, key, stratum, label))
-
-    def count(texts: pd.Series) -> pd.DataFrame:
-        whole = texts.fillna("").tolist()
-        return pd.concat([measure_texts(whole[a:b]) for a, b in chunks(whole)], ignore_index=True)
-
-    # Called nondeterministic so that Spark does not measure again for the filter.
-    counts = F.pandas_udf(count, ", ".join(f"{c} bigint" for c in COUNTS)).asNondeterministic()
-    return (docs.select(F.struct("*").alias("_doc"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-                        counts(text).alias("_counts"))
-            .select("_doc", "stratum", "_counts.*")
-            .join(F.broadcast(cutoffs), "stratum", "left")
+    measured = measure(docs, key, text, stratum, whole=True)
+    cutoffs = cutoff_maps(safe_cutoffs(measured.drop("doc"), labels, risk, delta, key, label))
+    return (measured.join(cutoffs, "stratum", "left")
             .where(~base_failed() & (F.size(F.coalesce(broken_rules(), F.array().cast("array<string>"))) == 0))
-            .select("_doc.*"))
+            .select("doc.*"))

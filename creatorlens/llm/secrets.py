@@ -200,20 +200,24 @@ def redact(docs: DataFrame, findings: DataFrame | None = None, threshold: float
     ``length`` is brought up to date in the documents that change.  Findings
     belong to a text, not to a key, so no row is left out.
     """
-    digest = F.sha2(F.col(text), 256)
-    found = staged(scan(docs.select(digest.alias("_secret_key"), text), findings, threshold, "_secret_key", text)
-                   .where("is_secret").groupBy("_secret_key")
-                   .agg(F.collect_set(F.struct("start", "secret")).alias("_secrets")), "secrets")
+    # Few texts hold anything that could be a secret; the others pass by the join with the findings.
+    marked = staged(docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False)).alias("suspect")),
+                    "suspects", by=["suspect"])
+    whole = F.col("doc")[text]
+    suspects = marked.where("suspect").withColumn("digest", F.sha2(whole, 256))
+    found = staged(scan(suspects.select("digest", whole.alias("text")), findings, threshold, "digest")
+                   .where("is_secret").groupBy("digest")
+                   .agg(F.collect_set(F.struct("start", "secret")).alias("secrets")), "secrets")
     # Last first, so that the places before stay where they are.
-    short = F.reverse(F.array_sort(F.filter("_secrets", lambda s: F.length(s["secret"]) < DISTINCTIVE)))
-    clean = F.aggregate(short, F.col(text), lambda t, s: F.overlay(t, F.lit(mark), s["start"] + 1, F.length(s["secret"])))
+    short = F.reverse(F.array_sort(F.filter("secrets", lambda s: F.length(s["secret"]) < DISTINCTIVE)))
+    clean = F.aggregate(short, whole, lambda t, s: F.overlay(t, F.lit(mark), s["start"] + 1, F.length(s["secret"])))
     # Longest first, so that no secret is cut by a shorter one inside it.
-    long = F.array_distinct(F.transform(F.filter("_secrets", lambda s: F.length(s["secret"]) >= DISTINCTIVE),
+    long = F.array_distinct(F.transform(F.filter("secrets", lambda s: F.length(s["secret"]) >= DISTINCTIVE),
                                         lambda s: F.struct(F.length(s["secret"]).alias("n"), s["secret"].alias("s"))))
     clean = F.aggregate(F.reverse(F.array_sort(long)), clean, lambda t, s: F.replace(t, s["s"], F.lit(mark)))
-    joined = docs.join(found, digest == F.col("_secret_key"), "left")
-    changed = F.col("_secrets").isNotNull()
-    new = {text: F.when(changed, clean).otherwise(F.col(text)).alias(text)}
+    changed = F.col("secrets").isNotNull()
+    new = {text: F.when(changed, clean).otherwise(whole)}
     if length in docs.columns:
-        new[length] = F.when(changed, F.length(clean)).otherwise(F.col(length)).cast(docs.schema[length].dataType).alias(length)
-    return joined.select(*[new.get(c, F.col(c)) for c in docs.columns])
+        new[length] = F.when(changed, F.length(clean)).otherwise(F.col("doc")[length]).cast(docs.schema[length].dataType)
+    redacted = suspects.join(found, "digest", "left").select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    return marked.where("not suspect").select("doc.*").unionByName(redacted)

@@ -125,6 +125,8 @@ def near_links(marks: DataFrame, radius: int) -> DataFrame:
     parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE).alias("parts"))
     tiles = staged(cells.join(parts, "cell")
                    .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("parts")))
+                   # By tile, for a large cell would be gathered in one task.
+                   .repartition("cell", "tile")
                    .groupBy("cell", "tile").agg(F.collect_list("fingerprint").alias("marks")), "simhash-tiles")
     steps = F.array(*[F.lit(s).cast("long") for s in cell_steps(segments, radius)])
     names = tiles.select("cell", "tile")
@@ -178,16 +180,15 @@ def keep_one(docs: DataFrame, shingle_words: int, radius: int, key: str = "doc_i
     def mark(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    marked = staged(docs.select(F.col(key).alias("_key"), digest.alias("_text"),
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("key"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("digest"))
+    marked = staged(docs.select(F.col(key).alias("key"), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("digest"),
                                 F.pandas_udf(mark, "bigint")(text).alias("fingerprint")), "simhash-fingerprints")
-    name = F.struct(F.col("_key").isNull().alias("unnamed"), "_key", "_text")
+    name = F.struct(F.col("key").isNull().alias("unnamed"), "key", "digest")
     kept = staged(marked.join(components(marked, name, radius), "fingerprint").where(name.eqNullSafe(F.col("component_id")))
-                  .groupBy("_key", "_text").agg((F.count("*") > 1).alias("_repeated")), "simhash-kept")
-    same = F.col(key).eqNullSafe(F.col("_key")) & (digest == F.col("_text"))
+                  .groupBy("key", "digest").agg((F.count("*") > 1).alias("repeated")), "simhash-kept")
+    same = rows["key"].eqNullSafe(kept["key"]) & (rows["digest"] == kept["digest"])
     # The list grows with the documents, so it is never broadcast, however small it looks.
-    found = docs.join(kept.where("not _repeated").hint("merge"), same, "left_semi")
-    if not (repeated := kept.where("_repeated")).isEmpty():
-        copies = docs.join(repeated, same, "left_semi").withColumn("_text", digest)
-        found = found.unionByName(copies.dropDuplicates([key, "_text"]).drop("_text"))
-    return found
+    found = rows.join(kept.where("not repeated").hint("merge"), same, "left_semi")
+    if not (repeated := kept.where("repeated")).isEmpty():
+        found = found.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates(["key", "digest"]))
+    return found.select("doc.*")

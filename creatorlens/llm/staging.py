@@ -16,8 +16,8 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CHUNK_CHARS = 4_000_000
 
 
-def staged(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
+def staged(df: DataFrame, name: str, codec: str = "snappy", by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder, in a folder for each value of ``by``, and read it back.
 
     Later steps then start from files that outlive any executor, and the
     shuffle files that led to the table are freed at once.
@@ -26,7 +26,7 @@ def staged(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.option("compression", codec).parquet(path)
+        df.write.option("compression", codec).partitionBy(*by).parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -59,6 +59,6 @@ def test_odd_rows(docs):
     mixed = mixing.mix(again).collect()
     assert len(mixed) == 11 and all(0 <= r.mix_copies <= 3 for r in mixed)
     assert len({r.mix_copies for r in mixed if r.doc_id == 3}) == 1
-    taken = mixing.taken_documents(mixing.mix(again))
+    taken = mixing.take(again)
     assert taken.columns == docs.columns and taken.count() == sum(r.mix_copies for r in mixed)
     assert mixing.mix(docs.limit(0)).count() == 0

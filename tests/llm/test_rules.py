@@ -1,5 +1,7 @@
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +33,21 @@ def test_binomial_tail():
     assert rules.tail_probability(50, 50, 0.1) == pytest.approx(1)
 
 
+def test_applied_cutoffs_reject_what_was_tested(monkeypatch):
+    """Every rule and level: the cutoff that comes out rejects exactly the documents that the level counts."""
+    values = np.linspace(-4, 21, 5001)
+    for number, (rule, cuts) in enumerate(rules.RULES.items()):
+        reached = sum((values > cut).astype(int) for cut in cuts)
+        for level in range(1, len(cuts) + 1):
+            setting = np.array([len(c) + 1 for c in rules.RULES.values()])
+            setting[number] = level
+            monkeypatch.setattr(rules, "cutoff_path", lambda *_: [setting])
+            counted = pd.DataFrame({"stratum": "en", "half": [0, 1], "levels": [[0] * len(rules.RULES)] * 2, "good": 1000, "bad": 0})
+            found = rules.select_cutoffs(counted, 0.01, 0.05)
+            assert found["rule"].tolist() == [rule]
+            assert ((values > found["cutoff"][0]) == (reached >= level)).all()
+
+
 def labelled(spark, good, junk):
     """Made-up texts: good ones are plain, and in the given number of them and in all junk every word ends in a symbol."""
     plain = lambda i: " ".join(f"w{i * 31 + k}ord" for k in range(30))
@@ -60,7 +77,16 @@ def test_rules_together_keep_to_the_risk(spark):
     rows = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
     judged = rules.judge(rows.drop("quality"), rows.select("doc_id", "quality")).where("not kept")
     assert judged.where("doc_id < 10000").count() <= 60
-    assert judged.where("doc_id >= 10000").count() >= 600
+    # Three kinds of junk can go at this risk, not all four.
+    assert judged.where("doc_id >= 10000").count() >= 1200
+
+
+def test_copies_of_a_text_count_once(spark):
+    """Made-up texts: 200 copies of each of a few good texts prove nothing."""
+    plain = lambda i: " ".join(f"w{i * 31 + k}ord" for k in range(30))
+    rows = [(i, plain(i % 8), "en", 1) for i in range(1600)] + [(2000 + i, plain(i).replace(" ", "& "), "en", 0) for i in range(200)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    assert rules.judge(rows.drop("quality"), rows.select("doc_id", "quality")).where("not kept").count() == 0
 
 
 def test_odd_rows(docs, spark):
