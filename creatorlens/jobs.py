@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from creatorlens.operators.files import content_files
 from creatorlens.operators.resolve import with_account_ids
-from creatorlens.plans import (approx, batch, categories, chat, crawl, dashboards, drop, insights, landing,
-                               late, merge, normalize, rankings, search, stored)
+from creatorlens.plans import (approx, batch, categories, chat, crawl, dashboards, drop, images, insights, landing,
+                               late, merge, normalize, rankings, search, sentiment, stored)
 from creatorlens.session import work_dir
 from creatorlens.sinks.store import InsightStore
 from creatorlens.streaming import ingest
@@ -93,8 +93,10 @@ def account_insight_one(spark: SparkSession, folder: str, platform: str = DEFAUL
                                     platform_account_id=a)
 
 
-def account_insight_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return account_history(Tables(spark, folder))
+def account_insight_backfill(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The whole account insight history, written to a store; days that a stopped run has finished are not repeated."""
+    written = batch.history_backfill(Tables(spark, folder), _store(spark, store_root, "account-history"), "account_insight")
+    return written.select(*insights.ACCOUNT_INSIGHT_COLUMNS)
 
 
 def like_score_capped(spark: SparkSession, folder: str, platform: str = DEFAULT_PLATFORM,
@@ -120,8 +122,10 @@ def type_insight_one(spark: SparkSession, folder: str, platform: str = DEFAULT_P
                                  platform_account_id=a)
 
 
-def type_insight_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return type_history(Tables(spark, folder))
+def type_insight_backfill(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The whole type insight history, written to a store; days that a stopped run has finished are not repeated."""
+    written = batch.history_backfill(Tables(spark, folder), _store(spark, store_root, "type-history"), "type_insight")
+    return written.select(*insights.TYPE_INSIGHT_COLUMNS)
 
 
 # ------------------------------------------------------------------ rankings
@@ -264,30 +268,36 @@ def influencer_overview(spark: SparkSession, folder: str, reference=None,
                                           _reference(t, reference))
 
 
-def popular_latest(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return dashboards.latest_rankings(
-        rankings.popular_content(t.raw_content, t.raw_account, t.content, t.category_type),
-        rankings.popular_influencer(t.raw_account, t.platform_account, t.category_type),
-        account_history(t), t.platform_account)
+def _rankings(t: Tables, name: str, store_root: str | None) -> DataFrame:
+    """Every day of a ranking job: the stored one, else computed from the raw drop."""
+    stored_rows = _history(t, name, store_root)
+    if stored_rows is not None:
+        return stored_rows
+    outputs = batch.daily_outputs(t.raw_content, t.raw_account, t.platform_account, t.content, t.category_type, None, None)
+    return outputs[name]()[0]
 
 
-def trending_latest(spark: SparkSession, folder: str) -> DataFrame:
+def popular_latest(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.latest_rankings(
-        rankings.trending_content(t.raw_content, t.raw_account, t.content, t.category_type),
-        rankings.trending_influencer(t.raw_account, t.platform_account, t.category_type),
-        account_history(t), t.platform_account)
+    return dashboards.latest_rankings(_rankings(t, "popular_content", store_root), _rankings(t, "popular_influencer", store_root),
+                                      account_history(t, store_root), t.platform_account)
 
 
-def my_popular_latest(spark: SparkSession, folder: str) -> DataFrame:
+def trending_latest(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return dashboards.my_popular_latest(
-        rankings.account_top_content(t.raw_content, t.platform_account, t.content))
+    return dashboards.latest_rankings(_rankings(t, "trending_content", store_root), _rankings(t, "trending_influencer", store_root),
+                                      account_history(t, store_root), t.platform_account)
+
+
+def my_popular_latest(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    return dashboards.my_popular_latest(_rankings(Tables(spark, folder), "account_top_content", store_root))
 
 
-def latest_keywords(spark: SparkSession, folder: str) -> DataFrame:
+def latest_keywords(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
+    stored_lists = _history(t, "keyword_trend", store_root)
+    if stored_lists is not None:
+        return dashboards.newest_keywords(stored_lists)
     return dashboards.latest_keywords(rankings.keyword_trend(t.raw_content))
 
 
@@ -506,20 +516,23 @@ def raw_account_landing(spark: SparkSession, folder: str, root: str | None = Non
 
 def content_merge(spark: SparkSession, folder: str, day=None, out_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    root = out_root or work_dir(spark, "content-merge")
-    merged = batch.content_merge(spark, t.content, t.raw_content, t.platform_account,
-                                 _day(t, None, day), f"{root}/content", f"{root}/quarantine")
-    return merged.select(*merge.CONTENT_COLUMNS)
+    return batch.content_merge(t, _day(t, None, day), out_root or work_dir(spark, "content-merge")).select(*merge.CONTENT_COLUMNS)
 
 
-def content_patch(spark: SparkSession, folder: str, day=None) -> DataFrame:
+def content_patch(spark: SparkSession, folder: str, day=None, root: str | None = None) -> DataFrame:
+    """Contents whose description changed; they are updated in the content table under ``root``."""
     t = Tables(spark, folder)
-    return merge.content_patch(t.content, t.raw_content, _day(t, None, day))
+    return batch.patch_content(t, _day(t, None, day), root or work_dir(spark, "content-patch"))
 
 
-def account_image_patch(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return merge.account_image_patch(t.platform_account, t.raw_account)
+def account_image_patch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Accounts that get a new profile image; it is registered and set in the account table under ``root``."""
+    return images.set_account_images(Tables(spark, folder), root or work_dir(spark, "account-images"))
+
+
+def image_register(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Contents and accounts that get an image, with the file ids of all images stored under ``root``."""
+    return images.image_register(Tables(spark, folder), root or work_dir(spark, "images"))
 
 
 # ------------------------------------------------------------------ streaming ingest
@@ -581,6 +594,11 @@ def latest_comment_insight(spark: SparkSession, folder: str) -> DataFrame:
     return stored.latest_comment_insight(t.content_comment_insight, t.content)
 
 
+def comment_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return sentiment.comment_sentiment(t.comment_payload, t.video_payload, t.content, t.comment_label)
+
+
 def account_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The account table after the connection requests."""
     t = Tables(spark, folder)
@@ -594,8 +612,29 @@ def crawl_ingest(spark: SparkSession, folder: str, root: str | None = None) -> D
 
 
 def late_file_repair(spark: SparkSession, folder: str, day=None, store_root: str | None = None) -> DataFrame:
-    """Default day: the last one on which a file of an earlier day arrived."""
+    """What late files change, corrected in the store; left out, in a new one that first gets the old results.
+
+    Default day: the last one on which a file of an earlier day arrived.
+    """
     t = Tables(spark, folder)
-    store = InsightStore(spark, store_root) if store_root else None
     d = day or late.latest_late_arrival(t.raw_content) or latest_crawl_day(t.raw_content)
-    return late.late_file_repair(t, d, store)
+    return late.late_file_repair(t, d, _store(spark, store_root, "late-files"), store_root is None)
+
+
+def account_release(spark: SparkSession, folder: str, day=None, store_root: str | None = None) -> DataFrame:
+    """What newly stored accounts change, corrected in the store; left out, in a new one that first gets the old results.
+
+    Default day: the last one on which an account was stored.
+    """
+    t = Tables(spark, folder)
+    d = day or t.platform_account.agg(F.to_date(F.max("created_at"))).first()[0]
+    return late.account_release(t, d, _store(spark, store_root, "released-accounts"), store_root is None)
+
+
+def content_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return drop.content_growth(Tables(spark, folder).raw_content)
+
+
+def account_standing(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.account_standing(account_history(t, store_root), t.platform_account)

@@ -6,15 +6,13 @@ is split over many partitions, and sorted within each partition.  Each
 partition numbers its rows per key; only a key that continues from earlier
 partitions needs an offset, and because partitions are sorted ranges that
 can only be the first key of a partition: at most one offset per partition.
-The offsets come from a per-(partition, key) count aggregate and are
-bounded by the number of partitions, so they are passed to the tasks.
+The offsets come from a per-(partition, key) count aggregate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from creatorlens.session import checkpoint_root
 
@@ -36,26 +34,7 @@ def number_within(df: DataFrame, key: str, order: list[Column], name: str,
                               .rowsBetween(Window.unboundedPreceding, -1))
     carried = (counts.withColumn("_before", F.coalesce(before, F.lit(0)))
                .filter(F.col("_before") > 0).select("_part", key, "_before"))
-    offsets = {(r["_part"], r[key]): r["_before"] for r in carried.collect()}
-
-    schema = StructType(ranged.schema.fields + [StructField(name, IntegerType(), False)])
-
-    def number(batches):
-        last_key, last_pos = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key]
-            block = keys.ne(keys.shift()).cumsum().to_numpy()
-            pos = pdf.groupby(block).cumcount().to_numpy() + 1
-            first = keys.iloc[0]
-            if last_key is not None and first == last_key:
-                base = last_pos  # the key continues from the previous batch
-            else:
-                base = offsets.get((int(pdf["_part"].iloc[0]), first), 0)
-            pos = pos + (block == 1) * base
-            last_key, last_pos = keys.iloc[-1], int(pos[-1])
-            pdf[name] = pos.astype("int32")
-            yield pdf
-
-    return ranged.mapInPandas(number, schema).drop("_part")
+    within = Window.partitionBy("_part", key).orderBy(*order)
+    # At most one carried offset for each partition.
+    return (ranged.withColumn(name, F.row_number().over(within)).join(F.broadcast(carried), ["_part", key], "left")
+            .withColumn(name, (F.col(name) + F.coalesce("_before", F.lit(0))).cast("int")).select(*df.columns, name))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Collection
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from creatorlens.operators.files import _as_date, scope
-from creatorlens.plans import insights, landing, merge, rankings
+from creatorlens.plans import images, insights, landing, merge, rankings
 from creatorlens.sinks.store import InsightStore
+from creatorlens.sinks.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -121,7 +123,8 @@ TABLE_KEYS = {
 }
 
 
-def write_job(store: InsightStore, name: str, rows: DataFrame, ids, day: tuple | None = None) -> DataFrame:
+def write_job(store: InsightStore, name: str, rows: DataFrame, ids, day: tuple | None = None,
+              covers: Collection[tuple] = ()) -> DataFrame:
     """Compute a job's rows once, write table, quarantine and processed files.
 
     The rows are persisted (memory, spilling to disk) for the three writes
@@ -132,12 +135,12 @@ def write_job(store: InsightStore, name: str, rows: DataFrame, ids, day: tuple |
     table = _stored_form(name, rows)
     if name in ("account_insight", "type_insight"):
         store.write_day(name, table, ids, processed=result_rows(name, rows),
-                        quarantine_only=("account_nickname",) if name == "type_insight" else (), day=day)
+                        quarantine_only=("account_nickname",) if name == "type_insight" else (), day=day, covers=covers)
     elif name == "keyword_trend":
-        store.write_day(name, table, None, processed=rows, day=day)
+        store.write_day(name, table, None, processed=rows, day=day, covers=covers)
     else:
         keys, rank = TABLE_KEYS[name]
-        store.write_day(name, table, ids, processed=rows, keys=keys, rank=rank, day=day)
+        store.write_day(name, table, ids, processed=rows, keys=keys, rank=rank, day=day, covers=covers)
     return result_rows(name, rows)
 
 
@@ -187,29 +190,25 @@ def new_account_refresh(spark: SparkSession, tables, platform: str, day, platfor
                         store: InsightStore) -> DataFrame:
     """Refresh one account's insight, own top contents and type insight for the day.
 
-    Only this account's rows of the day are replaced in the stored tables.
+    Only this account's rows of the day are replaced, in the stored tables and in
+    the processed files.
     """
-    d = _as_date(day)
-    a = platform_account_id
+    d, a = _as_date(day), platform_account_id
     jobs = [
-        ("account_insight_one", "account_insight",
+        ("account_insight_one", "account_insight", "platform_account_id",
          insights.account_insight(tables.raw_content, tables.raw_account, tables.platform_account,
-                                  platform, d, platform_account_id=a),
-         ["platform_account_id", "snapshot_date"]),
-        ("account_top_content_one", "account_top_content",
+                                  platform, d, platform_account_id=a)),
+        ("account_top_content_one", "account_top_content", "content_id",
          rankings.account_top_content(tables.raw_content, tables.platform_account, tables.content,
-                                      platform, d, platform_account_id=a),
-         ["platform_account_id", "snapshot_date"]),
-        ("type_insight_one", "type_insight",
+                                      platform, d, platform_account_id=a)),
+        ("type_insight_one", "type_insight", "platform_account_id",
          insights.type_insight(tables.raw_content, tables.platform_account, platform, d,
-                               platform_account_id=a),
-         ["platform_account_id", "snapshot_date"]),
+                               platform_account_id=a)),
     ]
     counts = []
-    for job, table, rows, keys in jobs:
+    for job, table, resolved, rows in jobs:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        stored = rows.filter("content_id is not null") if "content_id" in rows.columns else rows
-        store.upsert(table, stored, keys)
+        store.replace_account(table, rows, a, (platform, d), resolved)
         counts.append((job, a, rows.count()))
         rows.unpersist()
     return spark.createDataFrame(counts, "job string, platform_account_id bigint, row_count bigint")
@@ -243,6 +242,9 @@ def rankings_backfill(spark: SparkSession, tables, store: InsightStore) -> DataF
 def _stored_counts(store: InsightStore, name: str) -> DataFrame:
     """Rows per day of a job's processed files, which hold each of its rows once."""
     lines = store.spark.read.text(store.path("processed", name))
+    if "platform" not in lines.columns:
+        # No day has a row, so there is no day folder.
+        return store.spark.createDataFrame([], COUNT_SCHEMA)
     return (lines.groupBy("platform", "snapshot_date").agg(F.count("*").alias("row_count"))
             .select(F.lit(name).alias("job"), "*"))
 
@@ -267,19 +269,34 @@ def land_drop(raw_content: DataFrame, raw_account: DataFrame, root: str) -> tupl
     return c, a
 
 
-def content_merge(spark: SparkSession, content: DataFrame, raw_content: DataFrame,
-                  platform_account: DataFrame, day, out_path: str,
-                  quarantine_path: str) -> DataFrame:
-    """Merge one crawl day into the content table and write the new version.
+def content_merge(tables, day, root: str) -> DataFrame:
+    """Merge one crawl day into the content table and switch readers to the result.
 
-    The whole next version is written to ``out_path`` (a new folder: the
-    swap to it is atomic for readers), unresolved new records to
-    ``quarantine_path``.  Rerunning the same day changes nothing further.
+    Works on the newest version under ``root`` if there is one.  New contents, and known
+    videos, take the file id of their thumbnail from the register under ``root``.
+    Unresolved new records go to ``root/quarantine``.  Rerunning the same day changes
+    nothing further.
     """
-    d = _as_date(day)
-    incoming = merge.latest_incoming(raw_content, d)
-    merged, quarantine = merge.merge_content(content, incoming, platform_account,
-                                             merge.next_content_id(content))
-    merged.write.mode("overwrite").parquet(out_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(out_path)
+    stored = VersionedTable(tables.spark, f"{root}/content")
+    content = stored.read() or tables.content
+    incoming = merge.latest_incoming(tables.raw_content, _as_date(day))
+    key = F.col("thumbnail_info.access_key")
+    files = images.file_registry(tables.spark, root).register(
+        incoming.select(key.alias("access_key")).where("access_key is not null").distinct(),
+        images.last_stored_image(content, tables.platform_account, tables.influencer))
+    incoming = (incoming.withColumn("access_key", key).join(files.withColumnRenamed("file_id", "thumbnail_id"), "access_key", "left")
+                .drop("access_key", "thumbnail_info"))
+    merged, quarantine = merge.merge_content(content, incoming, tables.platform_account, merge.next_content_id(content))
+    result = stored.replace(merged)
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return result
+
+
+def patch_content(tables, day, root: str) -> DataFrame:
+    """Set the descriptions that changed on a crawl day in the content table under ``root``, and return the changes."""
+    stored = VersionedTable(tables.spark, f"{root}/content")
+    content = stored.read() or tables.content
+    merge.content_patch(content, tables.raw_content, day).write.mode("overwrite").parquet(f"{root}/content_patch")
+    patch = tables.spark.read.parquet(f"{root}/content_patch")
+    stored.replace(merge.apply_content_patch(content, patch))
+    return patch

@@ -13,6 +13,8 @@ from creatorlens.operators.topk import top_k
 
 SEOUL = "Asia/Seoul"
 PAGE_SIZE = 150
+# Tasks that the messages of a room are dealt over.
+SPREAD = 32
 MESSAGE_COLUMNS = ["room_id", "page_pos", "message_id", "sender_id", "user_role", "content",
                    "message_type", "created_at", "has_more"]
 
@@ -49,13 +51,21 @@ def room_list(chat_room: DataFrame, chat_message: DataFrame, influencer: DataFra
              "_not_adv", F.col("_known")))
 
 
-def _room_messages(chat_message: DataFrame, chat_room: DataFrame) -> DataFrame:
-    rooms = chat_room.select(F.col("chat_room_id").alias("room_id")).distinct()
-    return chat_message.join(rooms, "room_id", "left_semi")
+def with_room(chat_message: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each message with its room's row of ``rooms`` (``room_id`` and more).
+
+    A room can hold a large share of all messages, so where Spark shuffles them for the
+    join, each room is dealt over SPREAD tasks, which its row is copied to.
+    """
+    copies = rooms.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    parted = chat_message.withColumn("_part", F.pmod(F.xxhash64("message_id"), F.lit(SPREAD)).cast("int"))
+    return parted.join(copies, ["room_id", "_part"]).drop("_part")
 
 
-def _page(rows: DataFrame, order: list[Column], n: int, always_more=None) -> DataFrame:
+def _page(rows: DataFrame, chat_room: DataFrame, order: list[Column], n: int, always_more=None) -> DataFrame:
+    # The page is cut before anything needs a room in one place: a task ships n rows of it at most.
     page = top_k(rows, ["room_id"], order, n, "page_pos")
+    page = page.join(chat_room.select(F.col("chat_room_id").alias("room_id")).distinct(), "room_id", "left_semi")
     size = F.max("page_pos").over(Window.partitionBy("room_id"))
     more = (size == F.lit(n)) if always_more is None else F.lit(always_more)
     return page.withColumn("has_more", more).select(*MESSAGE_COLUMNS)
@@ -63,8 +73,7 @@ def _page(rows: DataFrame, order: list[Column], n: int, always_more=None) -> Dat
 
 def message_page_latest(chat_message: DataFrame, chat_room: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """Newest ``n`` messages of every room, newest first."""
-    rows = _room_messages(chat_message, chat_room)
-    return _page(rows, [F.col("created_at").desc(), F.col("message_id").desc()], n)
+    return _page(chat_message, chat_room, [F.col("created_at").desc(), F.col("message_id").desc()], n)
 
 
 def message_page_before(chat_message: DataFrame, chat_room: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
@@ -72,28 +81,25 @@ def message_page_before(chat_message: DataFrame, chat_room: DataFrame, n: int =
     latest = message_page_latest(chat_message, chat_room, n)
     cursor = (latest.groupBy("room_id").agg(F.max(F.struct("page_pos", "message_id")).alias("_c"))
               .select("room_id", F.col("_c.message_id").alias("_cursor")))
-    rows = _room_messages(chat_message, chat_room).join(cursor, "room_id").filter(
-        F.col("message_id") < F.col("_cursor"))
-    return _page(rows, [F.col("created_at").desc(), F.col("message_id").desc()], n)
+    rows = with_room(chat_message, cursor).filter(F.col("message_id") < F.col("_cursor"))
+    return _page(rows, chat_room, [F.col("created_at").desc(), F.col("message_id").desc()], n)
 
 
 def message_page_after(chat_message: DataFrame, chat_room: DataFrame, n: int = PAGE_SIZE) -> DataFrame:
     """The page after each room's first message id, oldest first."""
-    msgs = _room_messages(chat_message, chat_room)
-    cursor = msgs.groupBy("room_id").agg(F.min("message_id").alias("_cursor"))
-    rows = msgs.join(cursor, "room_id").filter(F.col("message_id") > F.col("_cursor"))
-    return _page(rows, [F.col("created_at").asc(), F.col("message_id").asc()], n, always_more=False)
+    cursor = chat_message.groupBy("room_id").agg(F.min("message_id").alias("_cursor"))
+    rows = with_room(chat_message, cursor).filter(F.col("message_id") > F.col("_cursor"))
+    return _page(rows, chat_room, [F.col("created_at").asc(), F.col("message_id").asc()], n, always_more=False)
 
 
 def room_message_counts(chat_room: DataFrame, chat_message: DataFrame) -> DataFrame:
     """Messages per room and how many each side has not seen yet.
 
-    Messages are joined to their room's last-seen times with an inner join
-    (the message side is the large, possibly skewed one, which adaptive
-    execution can split) and counted with map-side combining; rooms without
+    Messages meet their room's last-seen times in many tasks (see ``with_room``) and
+    are counted there before the counts of a room come together; rooms without
     messages are added back with zeros.
     """
-    msgs = chat_message.select("room_id", seoul_wall_time(F.col("created_at")).alias("t"))
+    msgs = chat_message.select("room_id", "message_id", seoul_wall_time(F.col("created_at")).alias("t"))
     seen = chat_room.select(F.col("chat_room_id").alias("room_id"), "influencer_last_seen",
                             "advertiser_last_seen")
 
@@ -101,7 +107,7 @@ def room_message_counts(chat_room: DataFrame, chat_message: DataFrame) -> DataFr
         hit = F.col(last).isNull() | (F.col("t") > F.col(last))
         return F.sum(F.when(hit, 1).otherwise(0)).cast("bigint")
 
-    counts = msgs.join(seen, "room_id").groupBy("room_id").agg(
+    counts = with_room(msgs, seen).groupBy("room_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("message_count"),
         unseen("influencer_last_seen").alias("unseen_by_influencer"),
         unseen("advertiser_last_seen").alias("unseen_by_advertiser"))

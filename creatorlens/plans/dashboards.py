@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions.scores import like_score
 from creatorlens.operators.files import _as_date, latest_per_key
+from creatorlens.operators.numbering import number_within
+from creatorlens.session import checkpoint_root
 
 LOOKBACK_DAYS = 365
 
@@ -25,6 +27,12 @@ TYPE_SERIES_COLUMNS = ["platform_account_id", "content_type", "snapshot_date", "
                        "today_contents", "month_views", "month_likes", "month_contents"]
 
 
+def stored_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the shared checkpoint folder, for several uses."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def _window(df: DataFrame, reference) -> DataFrame:
     r = _as_date(reference)
     start = r - _dt.timedelta(days=LOOKBACK_DAYS)
@@ -168,11 +176,40 @@ def my_popular_latest(top_history: DataFrame) -> DataFrame:
 
 def latest_keywords(keyword_history: DataFrame) -> DataFrame:
     """The most recent keyword list of each platform, in rank order."""
-    lists = (keyword_history.groupBy("platform", "snapshot_date")
-             .agg(F.sort_array(F.collect_list(F.struct("keyword_rank", "keyword"))).alias("_k")))
-    newest = latest_per_key(lists, ["platform"], ["snapshot_date"], ["_k"])
-    return newest.select("platform", "snapshot_date",
-                         F.transform("_k", lambda s: s["keyword"]).alias("keywords"))
+    ranked = F.sort_array(F.collect_list(F.struct("keyword_rank", "keyword")))
+    return newest_keywords(keyword_history.groupBy("platform", "snapshot_date").agg(
+        F.transform(ranked, lambda s: s["keyword"]).alias("keywords")))
+
+
+def newest_keywords(lists: DataFrame) -> DataFrame:
+    """The last of each platform's stored daily keyword lists."""
+    return latest_per_key(lists, ["platform"], ["snapshot_date"], ["keywords"]).select("platform", "snapshot_date", "keywords")
+
+
+def account_standing(history: DataFrame, platform_account: DataFrame) -> DataFrame:
+    """Where each live account stands among those of its platform and category, by its latest insight row.
+
+    A standing is the share of the other accounts that have a lower value, among those
+    that have one: followers, views per content and engagement score.  Accounts without
+    a category are compared with each other.
+    """
+    live = platform_account.filter(~F.col("is_deleted")).select("platform_account_id", "platform_type_id", "category_type_id")
+    rows = latest_account_insight(history).join(live, "platform_account_id").select(
+        *live.columns, F.concat_ws(":", "platform_type_id", F.col("category_type_id").cast("string")).alias("peers"),
+        F.col("total_followers").cast("double").alias("followers"),
+        (F.col("total_views") / F.when(F.col("total_contents") > 0, F.col("total_contents"))).alias("views"),
+        F.col("like_score").alias("score")).transform(stored_rows)
+    out = rows.join(rows.groupBy("peers").agg((F.count("*") - 1).alias("peer_count")), "peers")
+    for value in ("followers", "views", "score"):
+        # A category may hold most accounts: their order is found over many partitions.
+        placed = number_within(rows.filter(F.col(value).isNotNull()).select("peers", value, "platform_account_id"),
+                               "peers", [F.col(value), F.col("platform_account_id")], "place")
+        lower = placed.groupBy("peers", value).agg((F.min("place") - 1).alias("lower"))
+        others = placed.groupBy("peers").agg((F.count("*") - 1).alias("others"))
+        share = F.col("lower") / F.when(F.col("others") > 0, F.col("others"))
+        out = (out.join(lower, ["peers", value], "left").join(others, "peers", "left")
+               .withColumn(f"{value}_standing", share).drop("lower", "others"))
+    return out.select(*live.columns, "peer_count", "followers_standing", "views_standing", "score_standing")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -292,3 +329,16 @@ WITH l AS (SELECT platform, snapshot_date, list(keyword ORDER BY keyword_rank) A
 SELECT platform, snapshot_date, keywords FROM l
 WHERE snapshot_date = (SELECT MAX(snapshot_date) FROM l x WHERE x.platform = l.platform)
 """
+
+ACCOUNT_STANDING_SQL = """
+WITH l AS (SELECT p.platform_account_id, p.platform_type_id, p.category_type_id, h.total_followers AS f,
+                  h.total_views / h.total_contents AS v, h.like_score AS s
+           FROM (""" + LATEST_ACCOUNT_INSIGHT_SQL + """) h JOIN platform_account p USING (platform_account_id) WHERE NOT p.is_deleted)
+SELECT a.platform_account_id, any_value(a.platform_type_id), any_value(a.category_type_id), count(b.platform_account_id) AS peer_count,
+       CASE WHEN any_value(a.f) IS NOT NULL THEN count(*) FILTER (b.f < a.f) / nullif(count(b.f), 0) END AS followers_standing,
+       CASE WHEN any_value(a.v) IS NOT NULL THEN count(*) FILTER (b.v < a.v) / nullif(count(b.v), 0) END AS views_standing,
+       CASE WHEN any_value(a.s) IS NOT NULL THEN count(*) FILTER (b.s < a.s) / nullif(count(b.s), 0) END AS score_standing
+FROM l a LEFT JOIN l b ON b.platform_type_id = a.platform_type_id AND b.category_type_id IS NOT DISTINCT FROM a.category_type_id
+     AND b.platform_account_id <> a.platform_account_id
+GROUP BY a.platform_account_id
+"""

@@ -3,11 +3,12 @@ records that cannot be matched to stored ids."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creatorlens.operators.files import content_files, latest_per_key, scope
 from creatorlens.operators.resolve import platform_type, resolved_accounts
+from creatorlens.plans.merge import published_ts
 
 
 def raw_inventory(raw_content: DataFrame, raw_account: DataFrame) -> DataFrame:
@@ -26,17 +27,32 @@ def raw_inventory(raw_content: DataFrame, raw_account: DataFrame) -> DataFrame:
 
 
 def latest_content_observation(raw_content: DataFrame) -> DataFrame:
-    """Latest raw observation (greatest dt, crawled_at, source_file) of every content."""
-    rows = raw_content.filter(F.col("external_content_id").isNotNull())
-    latest = latest_per_key(rows, ["platform", "external_content_id"],
-                            ["dt", "crawled_at", "source_file"],
-                            ["account_nickname", "content_type", "views_count", "likes_count",
-                             "comments_count"])
-    seen = (rows.groupBy("platform", "external_content_id")
-            .agg(F.count_distinct("source_file").alias("observation_count")))
-    return latest.join(seen, ["platform", "external_content_id"]).select(
-        "platform", "external_content_id", "dt", "account_nickname", "content_type",
-        "views_count", "likes_count", "comments_count", "crawled_at", "observation_count")
+    """Latest raw observation (greatest dt, crawled_at, source_file) of every content, and the number of its files."""
+    values = ["account_nickname", "content_type", "views_count", "likes_count", "comments_count"]
+    order = ["dt", "crawled_at", "source_file"]
+    # Once per file, so that files can be counted in the same pass that finds the last one.
+    files = raw_content.filter(F.col("external_content_id").isNotNull()).select(
+        "platform", "external_content_id", *order, *values).distinct()
+    seen = files.groupBy("platform", "external_content_id").agg(
+        F.max(F.struct(*order, *values)).alias("last"), F.count("*").alias("observation_count"))
+    return seen.select("platform", "external_content_id", "last.dt", *[f"last.{c}" for c in values],
+                       "last.crawled_at", "observation_count")
+
+
+def content_growth(raw_content: DataFrame) -> DataFrame:
+    """Counts of every content on each crawl day and what it gained since its crawl before.
+
+    A day counts its last file.  A gain is null where either count is, and negative
+    where a count fell.  ``age_days`` counts from the publish date to the day.
+    """
+    counts = ["views_count", "likes_count", "comments_count"]
+    daily = latest_per_key(raw_content.filter(F.col("external_content_id").isNotNull()), ["platform", "external_content_id", "dt"],
+                           ["crawled_at", "source_file"], [*counts, "published_at"])
+    # A content has at most one row a day here, so no window grows with the files.
+    before = Window.partitionBy("platform", "external_content_id").orderBy("dt")
+    return daily.select("platform", "external_content_id", "dt", *counts, F.lag("dt").over(before).alias("previous_dt"),
+                        *[(F.col(c) - F.lag(c).over(before)).alias(c.replace("_count", "_gained")) for c in counts],
+                        F.date_diff("dt", F.to_date(published_ts(F.col("published_at")))).alias("age_days"))
 
 
 def unresolved_keys(raw_content: DataFrame, raw_account: DataFrame, platform_account: DataFrame,
@@ -104,6 +120,17 @@ SELECT p.platform, p.external_content_id, p.dt, p.account_nickname, p.content_ty
 FROM pick p JOIN seen s USING (platform, external_content_id)
 """
 
+CONTENT_GROWTH_SQL = r"""
+WITH l AS (SELECT *, CASE WHEN regexp_matches(published_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$$')
+                          THEN TRY_CAST(replace(published_at, 'Z', '') AS TIMESTAMP) END AS published_ts,
+                  row_number() OVER (PARTITION BY platform, external_content_id, dt ORDER BY crawled_at DESC, source_file DESC) AS rn
+           FROM raw_content WHERE external_content_id IS NOT NULL)
+SELECT platform, external_content_id, dt, views_count, likes_count, comments_count, lag(dt) OVER w AS previous_dt,
+       views_count - lag(views_count) OVER w AS views_gained, likes_count - lag(likes_count) OVER w AS likes_gained,
+       comments_count - lag(comments_count) OVER w AS comments_gained, CAST(dt - CAST(published_ts AS DATE) AS INTEGER) AS age_days
+FROM l WHERE rn = 1 WINDOW w AS (PARTITION BY platform, external_content_id ORDER BY dt)
+"""
+
 UNRESOLVED_SQL = """
 WITH files AS (SELECT DISTINCT source_file, platform, dt, account_nickname, external_content_id
                FROM raw_content WHERE $scope_raw),

@@ -17,8 +17,6 @@ from creatorlens.operators.files import (
     _as_date,
     content_files,
     latest_account_files,
-    prev_day,
-    prev_month_end,
 )
 from creatorlens.operators.resolve import one_account_filter, platform_type, resolved_accounts
 
@@ -113,6 +111,26 @@ def type_totals(raw_content: DataFrame, platform: str | None = None, days=None)
     )
 
 
+def with_earlier_totals(totals: DataFrame) -> DataFrame:
+    """``totals`` with those of the day before (``y_``) and of the last day of the month before (``m_``).
+
+    Every day's totals are sent on to the days that compare with them and meet there in
+    one aggregate, so the drop is read once and nothing is joined with itself.
+    """
+    tomorrow = F.date_add("dt", 1)
+    next_month = F.when(F.day(tomorrow) == 1, F.sequence(tomorrow, F.last_day(tomorrow)))
+
+    def to(day, use: str):
+        return F.struct(day.alias("day"), F.lit(use).alias("use"))
+
+    uses = F.concat(F.array(to(F.col("dt"), "total"), to(tomorrow, "y")),
+                    F.coalesce(F.transform(next_month, lambda day: to(day, "m")), F.array().cast("array<struct<day:date,use:string>>")))
+    names = ("views", "likes", "contents")
+    sent = totals.withColumn("to", F.explode(uses)).groupBy("platform", "account_nickname", "content_type", F.col("to.day").alias("dt"))
+    return sent.agg(*[F.max(F.when(F.col("to.use") == use, F.col(f"total_{x}"))).alias(f"{use}_{x}")
+                      for use in ("total", "y", "m") for x in names]).filter("total_contents is not null")
+
+
 def type_insight(raw_content: DataFrame, platform_account: DataFrame,
                  platform: str | None = None, day: _dt.date | str | None = None,
                  platform_account_id: int | None = None,
@@ -127,26 +145,13 @@ def type_insight(raw_content: DataFrame, platform_account: DataFrame,
     """
     if platform_account_id is not None:
         raw_content = raw_content.filter(one_account_filter(platform_account, platform_account_id))
+    days = None
     if day is not None:
         d = _as_date(day)
-        y = d - _dt.timedelta(days=1)
-        m = d.replace(day=1) - _dt.timedelta(days=1)
-        totals = type_totals(raw_content, platform, [d, y, m])
-        current = totals.filter(F.col("dt") == F.lit(d))
-    else:
-        totals = type_totals(raw_content, platform, None)
-        current = totals
-    keys = ["platform", "account_nickname", "content_type"]
-
-    def earlier(prefix: str) -> DataFrame:
-        return totals.select(*keys, F.col("dt").alias(f"{prefix}_dt"),
-                             *[F.col(f"total_{x}").alias(f"{prefix}_{x}")
-                               for x in ("views", "likes", "contents")])
-
-    y_tot, m_tot = earlier("y"), earlier("m")
-    cur = (current.withColumn("y_dt", prev_day(F.col("dt")))
-           .withColumn("m_dt", prev_month_end(F.col("dt"))))
-    cur = cur.join(y_tot, [*keys, "y_dt"], "left").join(m_tot, [*keys, "m_dt"], "left")
+        days = [d, d - _dt.timedelta(days=1), d.replace(day=1) - _dt.timedelta(days=1)]
+    cur = with_earlier_totals(type_totals(raw_content, platform, days))
+    if day is not None:
+        cur = cur.filter(F.col("dt") == F.lit(d))
     cur = _resolve(cur, platform_account, keep_unresolved)
     if platform_account_id is not None:
         cur = cur.filter(F.col("platform_account_id") == platform_account_id)

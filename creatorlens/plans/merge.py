@@ -25,7 +25,7 @@ CONTENT_COLUMNS = [
 STORED_EXTRA = ["thumbnail_id", "created_at", "updated_at"]
 INCOMING_VALUES = ["platform", "account_nickname", "content_type", "title", "description",
                    "duration_seconds", "content_url", "published_at", "tags", "views_count",
-                   "likes_count", "comments_count", "dt"]
+                   "likes_count", "comments_count", "dt", "thumbnail_info"]
 
 # Publish time of a raw record: local time, optional milliseconds, then Z.
 PUBLISHED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z\z"
@@ -54,7 +54,9 @@ def merge_content(content: DataFrame, incoming: DataFrame, platform_account: Dat
     title, description, tags and totals (null as 0); the photo platform takes
     only totals (null or negative as 0).  Unknown keys whose nickname
     resolves are inserted with ids from ``next_id`` on; records that already
-    carry a ``platform_account_id`` keep it.  Returns
+    carry a ``platform_account_id`` keep it.  A ``thumbnail_id`` that records
+    carry is stored with new contents and, where not null, with those of the
+    video platform.  Returns
     (merged table, quarantined records whose nickname does not resolve).
     """
     inc = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns])
@@ -72,6 +74,11 @@ def merge_content(content: DataFrame, incoming: DataFrame, platform_account: Dat
                 .otherwise(F.col(name)).cast("bigint").alias(name))
 
     now = F.localtimestamp()
+    kept = {c: F.col(c) for c in STORED_EXTRA if c in content.columns}
+    if "updated_at" in kept:
+        kept["updated_at"] = F.when(hit, now).otherwise(F.col("updated_at"))
+    if "thumbnail_id" in kept and "thumbnail_id" in incoming.columns:
+        kept["thumbnail_id"] = F.when(video, F.coalesce("i_thumbnail_id", "thumbnail_id")).otherwise(F.col("thumbnail_id"))
     updated = matched.select(
         "content_id", "platform_account_id", "platform_type_id", "content_type_id",
         "external_content_id",
@@ -82,9 +89,7 @@ def merge_content(content: DataFrame, incoming: DataFrame, platform_account: Dat
         total("total_views", "views_count"), total("total_likes", "likes_count"),
         total("total_comments", "comments_count"),
         F.when(hit, F.col("i_dt")).otherwise(F.col("snapshot_date")).alias("snapshot_date"),
-        *[c for c in STORED_EXTRA if c in content.columns and c != "updated_at"],
-        *([F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at")]
-          if "updated_at" in content.columns else []))
+        *[value.alias(name) for name, value in kept.items()])
 
     known = stored.select(F.col("platform_type_id").alias("_p"),
                           F.col("external_content_id").alias("_e")).distinct()
@@ -106,9 +111,10 @@ def merge_content(content: DataFrame, incoming: DataFrame, platform_account: Dat
         F.coalesce("views_count", F.lit(0)).cast("bigint").alias("total_views"),
         F.coalesce("likes_count", F.lit(0)).cast("bigint").alias("total_likes"),
         F.coalesce("comments_count", F.lit(0)).cast("bigint").alias("total_comments"),
-        F.col("dt").alias("snapshot_date"))
+        F.col("dt").alias("snapshot_date"),
+        (F.col("thumbnail_id") if "thumbnail_id" in incoming.columns else F.lit(None)).cast("bigint").alias("thumbnail_id"))
     inserts = with_sequential_ids(inserts, next_id, "content_id")
-    extra = {"thumbnail_id": F.lit(None).cast("bigint"), "created_at": now, "updated_at": now}
+    extra = {"thumbnail_id": F.col("thumbnail_id"), "created_at": now, "updated_at": now}
     inserts = inserts.select(*CONTENT_COLUMNS, *[extra[c].alias(c) for c in STORED_EXTRA
                                                  if c in content.columns])
     return updated.unionByName(inserts), quarantine
@@ -131,18 +137,33 @@ def content_patch(content: DataFrame, raw_content: DataFrame, day) -> DataFrame:
         "content_id", F.col("description").alias("old_description"), "new_description")
 
 
-def account_image_patch(platform_account: DataFrame, raw_account: DataFrame) -> DataFrame:
-    """Accounts whose profile image should be set from their latest crawled image."""
-    files = raw_account.filter(F.col("profile_image_info.access_key").isNotNull()).select(
+def apply_content_patch(content: DataFrame, patch: DataFrame) -> DataFrame:
+    """``content`` with the new descriptions of the rows that ``patch`` (see ``content_patch``) lists."""
+    new = patch.select("content_id", "new_description", F.lit(True).alias("_listed"))
+    joined = content.join(new, "content_id", "left")
+    changed = {"description": F.when(F.col("_listed"), F.col("new_description")).otherwise(F.col("description"))}
+    if "updated_at" in content.columns:
+        changed["updated_at"] = F.when(F.col("_listed"), F.localtimestamp()).otherwise(F.col("updated_at"))
+    return joined.withColumns(changed).select(*content.columns)
+
+
+def account_images(platform_account: DataFrame, raw_account: DataFrame) -> DataFrame:
+    """``platform_account_id, access_key, content_type`` of accounts that get their latest crawled profile image.
+
+    Accounts of the video platform always take it, those of the photo platform only
+    while they have none.
+    """
+    image = F.col("profile_image_info")
+    files = raw_account.filter(image["access_key"].isNotNull()).select(
         platform_type(F.col("platform")).alias("platform_type_id"), "external_account_id",
-        "crawled_at", "source_file", F.col("profile_image_info.access_key").alias("access_key"))
+        "crawled_at", "source_file", image["access_key"].alias("access_key"), image["content_type"].alias("content_type"))
     latest = latest_per_key(files, ["platform_type_id", "external_account_id"],
-                            ["crawled_at", "source_file"], ["access_key"])
+                            ["crawled_at", "source_file"], ["access_key", "content_type"])
     rows = platform_account.join(latest, ["platform_type_id", "external_account_id"])
     wanted = ((F.col("platform_type_id") == F.lit("YOUTUBE"))
               | ((F.col("platform_type_id") == F.lit("INSTAGRAM"))
                  & F.col("account_profile_image_id").isNull()))
-    return rows.filter(wanted).select("platform_account_id", "access_key")
+    return rows.filter(wanted).select("platform_account_id", "access_key", "content_type")
 
 
 CONTENT_PATCH_SQL = """

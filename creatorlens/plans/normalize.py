@@ -149,8 +149,8 @@ def video_records(video_payload: DataFrame, channel_payload: DataFrame,
     return best.drop("_r", "_detail", "fetched_at", "id", "list_position")
 
 
-def video_comment_documents(video_payload: DataFrame) -> DataFrame:
-    """One comment document per fetched video, with the disabled-comments marker."""
+def video_comment_documents(video_payload: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One comment document per fetched video, with the disabled-comments marker; ``keep`` names payload columns to carry along."""
     v = _with_video_id(video_payload)
     threads = F.filter(F.coalesce("comment_threads", F.array()),
                        lambda t: t.isNotNull() & t["snippet"].isNotNull()
@@ -172,8 +172,8 @@ def video_comment_documents(video_payload: DataFrame) -> DataFrame:
     comments = (F.when(status == F.lit("ok"), kept)
                 .when(status == F.lit("disabled"), marker)
                 .otherwise(F.filter(marker, lambda c: F.lit(False))))
-    return v.select(F.col("_vid").alias("external_content_id"), comments.alias("comments")).select(
-        "external_content_id", F.size("comments").cast("bigint").alias("comments_count"), "comments")
+    return v.select(F.col("_vid").alias("external_content_id"), comments.alias("comments"), *keep).select(
+        "external_content_id", F.size("comments").cast("bigint").alias("comments_count"), "comments", *keep)
 
 
 def video_list_cap(video_payload: DataFrame, n: int = VIDEO_LIST_CAP) -> DataFrame:

@@ -93,6 +93,8 @@ def default_sql() -> dict[str, str]:
         "rising_keywords": bind(rankings.RISING_KEYWORDS_SQL, platform="youtube", day=Raw(_YT_LATEST)),
         "raw_inventory": drop.RAW_INVENTORY_SQL,
         "latest_content_observation": drop.LATEST_CONTENT_OBSERVATION_SQL,
+        "content_growth": bind(drop.CONTENT_GROWTH_SQL),
+        "account_standing": d(dashboards.ACCOUNT_STANDING_SQL),
         "unresolved_quarantine": bind(drop.UNRESOLVED_SQL,
                                       scope_raw=f"platform = 'youtube' AND dt = {_YT_LATEST}"),
         "account_daily_series": d(dashboards.ACCOUNT_DAILY_SERIES_SQL),

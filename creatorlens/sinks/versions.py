@@ -11,7 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from creatorlens.sinks.tables import read_if_written
 
 
 class VersionedTable:
@@ -20,13 +21,8 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _current(self):
-        try:
-            log = self.spark.read.schema("number long, folder string").parquet(f"{self.root}/current")
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-            return None
-        return log.orderBy(F.col("number").desc()).first()
+        log = read_if_written(self.spark, f"{self.root}/current")
+        return log.orderBy(F.col("number").desc()).first() if log else None
 
     def read(self) -> DataFrame | None:
         """The newest complete version; None before the first."""

@@ -19,25 +19,29 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from creatorlens.operators.resolve import platform_type, resolved_accounts
 from creatorlens.plans.merge import CONTENT_COLUMNS, published_ts
 from creatorlens.functions.text import tag_list_json
-from creatorlens.operators.ids import with_sequential_ids
 from creatorlens.operators.topk import top_k
+from creatorlens.plans.merge import next_content_id
+from creatorlens.sinks.registry import IdRegistry
+from creatorlens.sinks.tables import read_if_written
+from creatorlens.sinks.versions import VersionedTable
 from creatorlens.sources.schemas import RAW_ACCOUNT, RAW_CONTENT
 
 
+# Files that one micro-batch takes, so that a backlog is worked off in steps.
+MAX_FILES = 1000
+
+
 def drop_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw drop under ``path`` as a parquet file stream with its declared schema."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES).parquet(path)
 
 
 class DeltaLog:
@@ -48,10 +52,7 @@ class DeltaLog:
         self.root = root.rstrip("/")
 
     def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, f"{self.root}/{name}")
 
     def new_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of files not seen in an earlier batch (copies within the batch collapsed)."""
@@ -73,6 +74,13 @@ class DeltaLog:
         self._overwrite(files.select("source_file", "dt").distinct()
                         .withColumn("batch_id", F.lit(batch_id)), "seen", ["dt", "batch_id"])
 
+    def record_aside(self, rows: DataFrame, batch_id: int) -> None:
+        """Keep rows of a batch that its delta does not hold (idempotent)."""
+        self._overwrite(rows.withColumn("batch_id", F.lit(batch_id)), "aside", ["batch_id"])
+
+    def aside(self) -> DataFrame | None:
+        return self._read("aside")
+
     def deltas(self) -> DataFrame | None:
         """Every contribution so far: the latest compacted base plus later deltas."""
         deltas = self._read("deltas")
@@ -111,10 +119,15 @@ class DeltaLog:
 
 
 def run_stream(stream: DataFrame, log: DeltaLog, contribution: Callable[[DataFrame], DataFrame],
-               checkpoint: str, columns: list[str]) -> None:
-    """Process everything available now, one ``foreachBatch`` merge per micro-batch."""
+               checkpoint: str, columns: list[str], aside: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Process everything available now, one ``foreachBatch`` merge per micro-batch.
+
+    ``aside`` picks rows to keep one by one beside the delta.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = log.new_files(batch.select(*columns), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        if aside:
+            log.record_aside(aside(new), batch_id)
         log.record(contribution(new), new, batch_id)
         new.unpersist()
 
@@ -205,31 +218,42 @@ _RECORD = ["dt", "crawled_at", "source_file", "content_type", "title", "descript
            "comments_count", "account_nickname"]
 
 
-def content_delta(platform_account: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Per key: the earliest record whose nickname resolves and the latest record."""
+def with_accounts(files: DataFrame, platform_account: DataFrame) -> DataFrame:
+    """The records with an external id, with their key and the account that their nickname resolves to, or null."""
     acc = resolved_accounts(platform_account).select(
         F.col("platform_type_id").alias("_p"), F.col("account_nickname").alias("_n"),
         "platform_account_id")
+    rows = (files.filter(F.col("external_content_id").isNotNull())
+            .withColumn("platform_type_id", platform_type(F.col("platform"))))
+    return rows.join(acc, (F.col("platform_type_id") == F.col("_p"))
+                     & (F.col("account_nickname") == F.col("_n")), "left").drop("_p", "_n")
+
 
+def content_delta(platform_account: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Per key: the earliest record whose nickname resolves and the latest record."""
     def delta(files: DataFrame) -> DataFrame:
-        rows = (files.filter(F.col("external_content_id").isNotNull())
-                .withColumn("platform_type_id", platform_type(F.col("platform"))))
-        rows = rows.join(acc, (F.col("platform_type_id") == F.col("_p"))
-                         & (F.col("account_nickname") == F.col("_n")), "left")
         rec = F.struct(*_RECORD, "platform_account_id")
-        return rows.groupBy("platform_type_id", "external_content_id").agg(
+        return with_accounts(files, platform_account).groupBy("platform_type_id", "external_content_id").agg(
             F.min(F.when(F.col("platform_account_id").isNotNull(), rec)).alias("first_ok"),
             F.max(rec).alias("last"))
 
     return delta
 
 
+def unresolved_records(platform_account: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The records whose nickname does not resolve."""
+    return lambda files: with_accounts(files, platform_account).filter("platform_account_id is null").select(
+        "platform_type_id", "external_content_id", *_RECORD)
+
+
 CONTENT_MERGE = (["platform_type_id", "external_content_id"], {"first_ok": F.min, "last": F.max})
 
 
-def ingest_result(content: DataFrame, log: DeltaLog) -> tuple[DataFrame, DataFrame]:
+def ingest_result(content: DataFrame, log: DeltaLog, registry: IdRegistry) -> tuple[DataFrame, DataFrame]:
     """The content table after applying every ingested record, and the quarantine.
 
+    New contents take their id from ``registry``, so it stays the same in later runs.
+
     Stored keys take the update rules from their latest record.  A new key
     is inserted from its earliest resolving record and then updated by its
     latest record when that one is later.  Records of new keys before the
@@ -276,8 +300,11 @@ def ingest_result(content: DataFrame, log: DeltaLog) -> tuple[DataFrame, DataFra
                           F.col("external_content_id").alias("k_e")).distinct()
     new = state.join(known, (F.col("platform_type_id") == F.col("k_p"))
                      & (F.col("external_content_id") == F.col("k_e")), "left_anti")
-    quarantine = new.filter(F.col("first_ok").isNull())
     ins = new.filter(F.col("first_ok").isNotNull())
+    key = ["platform_type_id", "external_content_id"]
+    order = [F.struct(*[r[c] for c in ("dt", "crawled_at", "source_file")]) for r in ({c: F.col(c) for c in _RECORD}, F.col("first_ok"))]
+    quarantine = (log.aside().join(new.select(*key, "first_ok"), key)
+                  .filter(F.col("first_ok").isNull() | (order[0] < order[1])).drop("first_ok", "batch_id"))
     r = F.col("first_ok")
     base = ins.select(
         F.lit(None).cast("bigint").alias("content_id"),
@@ -296,10 +323,9 @@ def ingest_result(content: DataFrame, log: DeltaLog) -> tuple[DataFrame, DataFra
         {c: F.col(c) for c in CONTENT_COLUMNS},
         later & (F.col("platform_type_id") == F.lit("YOUTUBE")),
         later & (F.col("platform_type_id") == F.lit("INSTAGRAM")), F.col("last")))
-    next_id = (content.agg(F.max("content_id").alias("m")).first()["m"] or 0) + 1
-    inserted = with_sequential_ids(inserted.drop("content_id"), next_id, "content_id")
-    return kept.unionByName(inserted.select(*CONTENT_COLUMNS)), quarantine.select(
-        "platform_type_id", "external_content_id", F.col("last.account_nickname").alias("account_nickname"))
+    ids = registry.register(ins.select(*key), above=next_content_id(content) - 1)
+    inserted = inserted.drop("content_id").join(ids, key)
+    return kept.unionByName(inserted.select(*CONTENT_COLUMNS)), quarantine
 
 
 # ------------------------------------------------------------------ entry points
@@ -323,10 +349,11 @@ def stream_account_latest(spark: SparkSession, source: str, root: str, glob: str
 def incremental_content_ingest(spark: SparkSession, source: str, content: DataFrame,
                                platform_account: DataFrame, root: str, glob: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the content table under ``root`` up to date with the drop; unresolved records go to ``root/quarantine``."""
     log = DeltaLog(spark, f"{root}/state")
     run_stream(drop_stream(spark, source, RAW_CONTENT, glob, max_files_per_trigger), log,
-               content_delta(platform_account), f"{root}/checkpoint", CONTENT_STREAM_COLUMNS)
-    table, quarantine = ingest_result(content, log)
+               content_delta(platform_account), f"{root}/checkpoint", CONTENT_STREAM_COLUMNS, unresolved_records(platform_account))
+    registry = IdRegistry(spark, f"{root}/content_key", ["platform_type_id", "external_content_id"], "content_id")
+    table, quarantine = ingest_result(content, log, registry)
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    table.write.mode("overwrite").parquet(f"{root}/content")
-    return spark.read.parquet(f"{root}/content")
+    return VersionedTable(spark, f"{root}/content").replace(table)

@@ -32,14 +32,20 @@ def test_refresh_touches_only_one_account(spark):
     root = tempfile.mkdtemp(prefix="store-", dir="/tmp")
     jobs.nightly_analysis(spark, folder, store_root=root)
     store = InsightStore(spark, root)
-    before = {r["platform_account_id"]: r["total_views"]
-              for r in store.read("account_insight").collect()}
+    rows = {r.platform_account_id: r.total_views for r in store.read("account_insight").collect()}
+    day = store.read("account_insight").first().snapshot_date
+    busiest = jobs.busiest_account(Tables(spark, folder).raw_content, Tables(spark, folder).platform_account, "youtube", day)
+    # A wrong row of the account, and one of an account without files that day, which has to go.
+    wrong = store.read("account_insight").where(F.col("platform_account_id") == busiest).withColumn("total_views", F.lit(-5).cast("bigint"))
+    store.replace_account("account_insight", wrong, busiest, ("youtube", day))
+    store.replace_account("account_insight", wrong.withColumn("platform_account_id", F.lit(-7).cast("bigint")), -7, ("youtube", day))
     counts = jobs.new_account_refresh(spark, folder, store_root=root).collect()
     assert [r["job"] for r in counts] == ["account_insight_one", "account_top_content_one",
                                          "type_insight_one"]
-    after = {r["platform_account_id"]: r["total_views"]
-             for r in store.read("account_insight").collect()}
-    assert before == after
+    jobs.new_account_refresh(spark, folder, store_root=root, platform_account_id=-7)
+    assert {r.platform_account_id: r.total_views for r in store.read("account_insight").collect()} == rows
+    processed = store.read_processed("account_insight", "platform_account_id long, total_views long")
+    assert {r.platform_account_id: r.total_views for r in processed.collect()} == rows
 
 
 def _content_row(**kw):
@@ -93,13 +99,11 @@ def test_content_merge_rerun_changes_nothing(spark):
     t = Tables(spark, folder)
     root = tempfile.mkdtemp(prefix="merge-", dir="/tmp")
     day = jobs.latest_crawl_day(t.raw_content)
-    once = batch.content_merge(spark, t.content, t.raw_content, t.platform_account, day,
-                               f"{root}/v1", f"{root}/q1")
-    twice = batch.content_merge(spark, once, t.raw_content, t.platform_account, day,
-                                f"{root}/v2", f"{root}/q2")
-    cols = merge.CONTENT_COLUMNS
-    a = sorted(tuple(r) for r in once.select(*cols).collect())
-    b = sorted(tuple(r) for r in twice.select(*cols).collect())
+    once = batch.content_merge(t, day, root)
+    twice = batch.content_merge(t, day, root)
+    cols = [*merge.CONTENT_COLUMNS, "thumbnail_id"]
+    a = sorted((tuple(r) for r in once.select(*cols).collect()), key=repr)
+    b = sorted((tuple(r) for r in twice.select(*cols).collect()), key=repr)
     assert a == b
     assert once.select("content_id").distinct().count() == once.count()
     assert once.count() >= t.content.count()
@@ -110,7 +114,7 @@ def test_history_backfill_resumes_without_duplicates(spark):
     folder = data_dir("sf0.001")
     t = Tables(spark, folder)
     store = InsightStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
-    full = jobs.account_insight_backfill(spark, folder)
+    full = jobs.account_history(t)
     days = sorted({r.snapshot_date for r in full.select("snapshot_date").distinct().collect()})
     # A first run stopped after writing the first half of the days.
     first_half = full.filter(F.col("snapshot_date") <= F.lit(days[len(days) // 2]))
@@ -150,7 +154,7 @@ def test_backfill_completes_a_day_that_a_refresh_touched(spark):
     folder = data_dir("sf0.001")
     t = Tables(spark, folder)
     store = InsightStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
-    full = jobs.account_insight_backfill(spark, folder)
+    full = jobs.account_history(t)
     one = full.orderBy(F.desc("snapshot_date"), "platform_account_id").first()
     batch.new_account_refresh(spark, t, one.platform, one.snapshot_date, one.platform_account_id, store)
     assert store.read("account_insight").count() == 1

@@ -4,6 +4,7 @@ file order, batch boundaries, re-delivered files or restarts."""
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,33 @@ def test_content_ingest_is_order_free(spark, drop):
     assert len(results[0]) >= stored
 
 
+def test_content_ids_survive_later_runs(spark, drop):
+    """New contents keep their id when more files arrive, and every record before the first resolving one is set aside."""
+    src, root = drop
+    t, files = Tables(spark, src), files_in(f"{root}/content")
+    staged, out = tempfile.mkdtemp(prefix="arrive-", dir="/tmp"), tempfile.mkdtemp(prefix="ing-", dir="/tmp")
+    runs = []
+    for part in (files[:2], files[2:]):
+        for f in part:
+            os.link(f"{root}/content/{f}", f"{staged}/{f}")
+        df = ingest.incremental_content_ingest(spark, staged, t.content, t.platform_account, out)
+        runs.append({(r.platform_type_id, r.external_content_id, r.title if r.content_id <= 0 else r.content_id) for r in df.collect()})
+    assert len(runs[0]) > t.content.count() and runs[0] <= runs[1]
+    owners = Counter((a.platform_type_id, a.account_nickname) for a in t.platform_account.collect())
+    stored = {(c.platform_type_id, c.external_content_id) for c in t.content.collect()}
+    records = {}
+    for r in t.raw_content.collect():
+        if r.external_content_id is not None and (r.platform.upper(), r.external_content_id) not in stored:
+            records.setdefault((r.platform.upper(), r.external_content_id), set()).add((r.dt, r.crawled_at, r.source_file, r.account_nickname))
+    want = set()
+    for (platform, _), rows in records.items():
+        for row in sorted(rows, key=lambda r: r[:3]):
+            if owners[platform, row[3]] == 1:
+                break
+            want.add(row[2])
+    assert {r.source_file for r in spark.read.parquet(f"{out}/quarantine").collect()} == want
+
+
 def brute_ingest(raw_rows, content_rows, account_rows):
     """Plain-Python version of the ingest's final table (new ids left out)."""
     import json
