@@ -37,6 +37,7 @@ def test_refresh_touches_only_one_account(spark):
     busiest = jobs.busiest_account(Tables(spark, folder).raw_content, Tables(spark, folder).platform_account, "youtube", day)
     # A wrong row of the account, and one of an account without files that day, which has to go.
     wrong = store.read("account_insight").where(F.col("platform_account_id") == busiest).withColumn("total_views", F.lit(-5).cast("bigint"))
+    wrong = spark.createDataFrame(wrong.collect(), wrong.schema)
     store.replace_account("account_insight", wrong, busiest, ("youtube", day))
     store.replace_account("account_insight", wrong.withColumn("platform_account_id", F.lit(-7).cast("bigint")), -7, ("youtube", day))
     counts = jobs.new_account_refresh(spark, folder, store_root=root).collect()

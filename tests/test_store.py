@@ -1,4 +1,4 @@
-"""The insight store: day partitions replaced on rerun, keyed upserts, processed files."""
+"""The insight store: day partitions replaced on rerun, one account refreshed, processed files."""
 
 import datetime as dt
 import glob
@@ -24,12 +24,25 @@ def test_rerun_replaces_only_its_day(spark):
     assert [r.v for r in store.read("t", "quarantine").collect()] == [5]
 
 
-def test_upsert_replaces_keys_only(spark):
+def test_refresh_replaces_one_account_of_a_day(spark):
     store = InsightStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
-    store.write_day("t", spark.createDataFrame([("youtube", D1, 1, 10), ("youtube", D1, 2, 20)], SCHEMA))
-    store.upsert("t", spark.createDataFrame([("youtube", D1, 2, 99)], SCHEMA),
-                 ["platform_account_id", "snapshot_date"])
-    assert sorted((r.platform_account_id, r.v) for r in store.read("t").collect()) == [(1, 10), (2, 99)]
+    store.write_day("t", spark.createDataFrame([("youtube", D1, 1, 10), ("youtube", D1, 2, 20), ("youtube", D2, 2, 30)], SCHEMA))
+    store.replace_account("t", spark.createDataFrame([("youtube", D1, 2, 99), ("youtube", D1, 2, None)], SCHEMA), 2, ("youtube", D1), "v")
+    assert sorted((r.snapshot_date, r.platform_account_id, r.v) for r in store.read("t").collect()) == [(D1, 1, 10), (D1, 2, 99), (D2, 2, 30)]
+    assert store.read_processed("t", "platform_account_id long, v long").count() == 4
+    store.replace_account("t", spark.createDataFrame([], SCHEMA), 2, ("youtube", D1), "v")
+    assert sorted((r.snapshot_date, r.platform_account_id) for r in store.read("t").collect()) == [(D1, 1), (D2, 2)]
+
+
+def test_covered_days_lose_rows_that_no_longer_hold(spark):
+    store = InsightStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    store.write_day("t", spark.createDataFrame([("youtube", D1, 1, 10), ("youtube", D1, None, 5), ("youtube", D2, 2, 20)], SCHEMA),
+                    "platform_account_id")
+    covers = {("youtube", D1), ("youtube", D2)}
+    store.write_day("t", spark.createDataFrame([("youtube", D2, 3, 30)], SCHEMA), "platform_account_id", covers=covers)
+    assert [(r.snapshot_date, r.v) for r in store.read("t").collect()] == [(D2, 30)]
+    assert store.read("t", "quarantine").count() == 0
+    assert store.read_processed("t", "platform_account_id long, v long").count() == 1
 
 
 def test_processed_files_skip_bad_lines_and_other_files(spark):
