@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creatorlens.operators.files import content_files
 from creatorlens.operators.resolve import with_account_ids
 from creatorlens.plans import (approx, batch, categories, chat, crawl, dashboards, drop, images, insights, landing,
-                               late, merge, normalize, rankings, search, sentiment, stored)
+                               late, matches, merge, normalize, rankings, search, sentiment, stored)
 from creatorlens.session import work_dir
 from creatorlens.sinks.store import InsightStore
 from creatorlens.streaming import ingest
@@ -638,3 +638,8 @@ def content_growth(spark: SparkSession, folder: str) -> DataFrame:
 def account_standing(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
     return dashboards.account_standing(account_history(t, store_root), t.platform_account)
+
+
+def advertiser_matches(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return matches.advertiser_matches(t.chat_room, t.influencer, t.platform_account, account_history(t, store_root))

@@ -8,7 +8,7 @@ can be compared row for row.
 
 from __future__ import annotations
 
-from creatorlens.plans import (chat, dashboards, drop, insights, landing, merge, normalize,
+from creatorlens.plans import (chat, dashboards, drop, insights, landing, matches, merge, normalize,
                                rankings, search, stored)
 from creatorlens.plans.sql import Raw, bind
 from creatorlens.streaming import ingest
@@ -95,6 +95,7 @@ def default_sql() -> dict[str, str]:
         "latest_content_observation": drop.LATEST_CONTENT_OBSERVATION_SQL,
         "content_growth": bind(drop.CONTENT_GROWTH_SQL),
         "account_standing": d(dashboards.ACCOUNT_STANDING_SQL),
+        "advertiser_matches": bind(matches.ADVERTISER_MATCHES_SQL, history_raw=history),
         "unresolved_quarantine": bind(drop.UNRESOLVED_SQL,
                                       scope_raw=f"platform = 'youtube' AND dt = {_YT_LATEST}"),
         "account_daily_series": d(dashboards.ACCOUNT_DAILY_SERIES_SQL),
