@@ -8,12 +8,12 @@ and day so daily jobs prune to the folders they need.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions.parse import local_timestamp
 from creatorlens.plans.merge import published_ts
+from creatorlens.sinks.tables import read_if_written, write_days
 
 CRAWLED_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
@@ -42,22 +42,18 @@ def land_raw_account(raw_account: DataFrame) -> DataFrame:
                             ).withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
-def write_landed(landed: DataFrame, table_path: str, quarantine_path: str,
-                 files_per_day: int = 4) -> None:
+def write_landed(landed: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write a landed drop: every row to the table, invalid rows also to quarantine.
 
-    Rows are spread over ``files_per_day`` writers per (platform, dt) by a
-    hash of the file name, so a large day is written in parallel and a
-    small day does not become hundreds of tiny files.  Dynamic partition
-    overwrite: a rerun replaces only the (platform, dt) folders it lands.
+    A rerun replaces only the (platform, dt) folders it lands.  Spark sizes the writing
+    tasks by the data, so a large day is written by many and small days share one.  The
+    invalid rows are taken from the days just written, not computed again.
     """
-    landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
-    spread = F.pmod(F.xxhash64("source_file"), F.lit(files_per_day))
-    for df, path in ((landed, table_path), (landed.filter(~F.col("valid")), quarantine_path)):
-        (df.repartition("platform", "dt", spread).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("platform", "dt").parquet(path))
-    landed.unpersist()
+    write_days(landed, table_path)
+    table = read_if_written(landed.sparkSession, table_path)
+    if table is not None:
+        days = landed.select("platform", "dt").distinct()
+        write_days(table.join(days, ["platform", "dt"], "left_semi").filter(~F.col("valid")), quarantine_path)
 
 
 RAW_CONTENT_LANDING_SQL = r"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -21,11 +23,17 @@ def read_if_written(spark: SparkSession, path: str, kind: str = "parquet", schem
         raise
 
 
+def write_days(rows: DataFrame, path: str, days: Sequence[str] = ("platform", "dt")) -> None:
+    """Replace the partitions ``days`` that ``rows`` falls into; Spark splits large days over tasks."""
+    (rows.hint("rebalance", *days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*days).parquet(path))
+
+
 def merge_days(rows: DataFrame, path: str, days: list[str], keys: list[str]) -> None:
     """Write ``rows`` to the table partitioned by ``days``, in place of the rows that have the same day and ``keys``.
 
     Only the partitions that ``rows`` falls into are written again; everything else that
-    earlier runs stored stays.  Spark splits large days over tasks.
+    earlier runs stored stays.
     """
     earlier = read_if_written(rows.sparkSession, path)
     if earlier is not None:
@@ -34,5 +42,4 @@ def merge_days(rows: DataFrame, path: str, days: list[str], keys: list[str]) ->
         # Stored first, so that no partition is read and overwritten by one job.
         checkpoint_root(rows.sparkSession)
         rows = rows.checkpoint()
-    (rows.hint("rebalance", *days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*days).parquet(path))
+    write_days(rows, path, days)
