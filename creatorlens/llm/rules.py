@@ -15,7 +15,6 @@ the error of all tests of a language at ``delta``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
