@@ -1,9 +1,14 @@
-"""Stupid-backoff scores of documents under a bigram model of the whole corpus.
+"""Stupid-backoff scores of documents under an n-gram model of the whole corpus.
 
-The model is two count tables, of word pairs and of words, both partitioned by
-hash.  The pairs of every document are exploded and joined to them, and the
-logarithms are summed per document.  A document's own uses of a pair are no
-evidence for it: what counts is how well the rest of the corpus predicts it.
+The texts are split once and stored in chunks as word numbers.  Every chunk
+sends its distinct n-grams, with their counts in the chunk, to count tables
+partitioned by hash; the totals over all chunks are joined back to the chunk,
+where each word is scored and the logarithms are summed per document.  A
+document's own uses are no evidence for it: what counts is how well the rest of
+the corpus predicts it.
+
+However common an n-gram is, a chunk sends it once, so no task of the count
+tables holds more than one entry of it for some million characters of text.
 """
 
 from __future__ import annotations
@@ -11,99 +16,161 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.llm.staging import chunks, numbered, staged
 
 BACKOFF = 0.4
-# Stands before the first word of a text.
-START = 0
-
-
-def text_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word of the texts its text and its number, and the hash of each number."""
-    split = [t.split() for t in texts]
-    codes, words = numbered([w for text in split for w in text])
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
-    return np.repeat(np.arange(len(texts)), [len(w) for w in split]), codes, hashes.view(np.int64)
-
-
-def word_uses(texts: list[str]) -> pd.DataFrame:
-    """``word, n``: how often the texts use each word; START counts the texts with words."""
-    doc, codes, hashes = text_words(texts)
-    return pd.DataFrame({"word": np.r_[hashes, START], "n": np.r_[np.bincount(codes, minlength=len(hashes)), len(np.unique(doc))]})
-
-
-def pair_uses(texts: list[str], part: int = 0, parts: int = 1) -> pd.DataFrame:
-    """``at, context, word, n``: how often each text uses each pair of words whose hash falls in the part."""
-    doc, codes, hashes = text_words(texts)
-    if not len(codes):
-        return pd.DataFrame({"at": doc, "context": hashes, "word": hashes, "n": doc})
-    first = np.r_[True, doc[1:] != doc[:-1]]
-    context = np.where(first, START, hashes[np.r_[0, codes[:-1]]])
-    word = hashes[codes]
-    mine = (context * 31 + word) % parts == part
-    doc, context, word = doc[mine], context[mine], word[mine]
-    before = np.where(first, 0, np.r_[0, codes[:-1]] + 1)[mine]
-    # One number for text and pair; texts are few enough that it cannot overflow.
-    use, distinct = pd.factorize((before * (len(hashes) + 1) + codes[mine]) * len(texts) + doc)
-    at = np.empty(len(distinct), np.int64)
-    at[use] = np.arange(len(use))
-    return pd.DataFrame({"at": doc[at], "context": context[at], "word": word[at], "n": np.bincount(use, minlength=len(distinct))})
-
-
-def score(docs: DataFrame, parts: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, n_words, n_backed_off, log_score, mean_log_score`` for every document.
+# Stands before the first word of a text; no word is empty.
+START = ""
+# Distinct n-grams of all chunks that one part of the count tables holds, at most on average.
+PART_GRAMS = 4_000_000
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 in the fewest bytes that fit the largest; `unpacked` needs their count."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // n if n else 1}").astype(np.int64)
+
+
+class Grams:
+    """The n-grams of a chunk of texts, up to ``order`` words long.
+
+    ``symbols`` are the hashes of all words and starts, ``sizes`` their number
+    in each text.  ``distinct`` holds the hash of each different n-gram in
+    ascending order, ``at[k]`` its position there for every symbol that ends an
+    n-gram of ``k + 1`` words, and ``ends[k]`` those symbols.
+    """
 
-    A word after its predecessor scores the pair's count in other documents over
-    the predecessor's count; a pair that no other document has scores BACKOFF
-    times the word's share of all words.  Null, empty and blank texts have no
-    words, a sum of 0 and a null mean.  Rows that repeat a key are scored as one
-    document.  Counts cover all documents and grow with them.
+    def __init__(self, symbols: np.ndarray, sizes: np.ndarray, order: int) -> None:
+        self.doc = np.repeat(np.arange(len(sizes)), sizes)
+        self.place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        self.ends, hashes, gram = [np.arange(len(symbols))], [symbols], symbols
+        for k in range(1, order):
+            # Each length mixes the n-gram before with one more word; 64 bits keep them apart.
+            gram = np.r_[np.zeros(1, np.uint64), gram[:-1]][:len(symbols)] * np.uint64(0x9E3779B97F4A7C15) + symbols
+            gram = (gram ^ gram >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+            gram ^= gram >> np.uint64(32)
+            self.ends.append(np.flatnonzero(self.place >= k))
+            hashes.append(gram[self.ends[k]])
+        self.distinct, self.flat = np.unique(np.concatenate(hashes), return_inverse=True)
+        self.at = np.split(self.flat, np.cumsum([len(e) for e in self.ends])[:-1])
+
+    def elsewhere(self, totals: np.ndarray) -> list[np.ndarray]:
+        """For every length and symbol, how often other texts use the n-gram that ends there."""
+        docs = np.concatenate([self.doc[e] for e in self.ends])
+        _, use, own = np.unique(self.flat * (int(docs.max(initial=0)) + 1) + docs, return_inverse=True, return_counts=True)
+        counts = np.split(totals[self.flat] - own[use], np.cumsum([len(e) for e in self.ends])[:-1])
+        found = []
+        for ends, count in zip(self.ends, counts):
+            found.append(np.zeros(len(self.doc), np.int64))
+            found[-1][ends] = count
+        return found
+
+
+def text_scores(grams: Grams, totals: np.ndarray, all_words: int, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, words backed off and sum of logarithms for each text of a chunk."""
+    seen, words = grams.elsewhere(totals), np.flatnonzero(grams.place > 0)
+    longest = np.minimum(grams.place[words], len(seen) - 1)
+    logs, length = np.log(totals[grams.at[0][words]] / max(all_words, 1)), np.zeros(len(words), np.int64)
+    for k in range(1, len(seen)):
+        known = np.flatnonzero(seen[k][words])
+        logs[known] = np.log(seen[k][words[known]] / seen[k - 1][words[known] - 1])
+        length[known] = k
+    logs += np.log(BACKOFF) * (longest - length)
+    doc = grams.doc[words]
+    return (np.bincount(doc, minlength=n_texts), np.bincount(doc[length < longest], minlength=n_texts),
+            np.bincount(doc, logs, minlength=n_texts).astype(float))
+
+
+def word_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The texts as word numbers, stored: a row for each chunk of some million characters."""
+    kind = docs.schema[key].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for a, b in chunks(texts):
+                split = [[START, *words] if (words := t.split()) else [] for t in texts[a:b]]
+                codes, words = numbered([w for found in split for w in found])
+                hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
+                keys = batch.column(0).slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([made]), pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), keys),
+                    pa.array([[len(found) for found in split]], pa.list_(pa.int64())), pa.array([len(codes) - sum(map(bool, split))]),
+                    pa.array([hashes.tobytes()]), pa.array([packed(codes)])], ["chunk", "keys", "sizes", "n_words", "hashes", "codes"])
+                made += 1
+
+    layout = f"chunk bigint, keys array<{kind}>, sizes array<bigint>, n_words bigint, hashes binary, codes binary"
+    return staged(docs.select(key, text).mapInArrow(run, layout), "word-chunks", codec="zstd")
+
+
+def chunk_grams(sizes: np.ndarray, hashes: bytes, codes: bytes, order: int) -> Grams:
+    return Grams(np.frombuffer(hashes, np.uint64)[unpacked(codes, int(sizes.sum()))], sizes, order)
+
+
+def score(docs: DataFrame, order: int = 3, key: str = "doc_id", text: str = "text", part_grams: int = PART_GRAMS) -> DataFrame:
+    """``key, n_words, n_backed_off, log_score, mean_log_score`` for every document.
 
-    The pairs are taken in ``parts`` passes by hash, so that only one part of
-    them is on disk at a time.
+    A word after the ``order - 1`` words before it scores the n-gram's count in
+    other documents over that of the words before it.  If no other document has
+    the n-gram, the next shorter one counts, times BACKOFF for each step; a word
+    alone scores its share of all words, its own document included.
+    ``n_backed_off`` counts the words that took such a step.  Null, empty and
+    blank texts have no words, a sum of 0 and a null mean.  The sums of rows that
+    repeat a key, or have none, are added up.  Counts cover all documents and
+    grow with them.
     """
     kind = docs.schema[key].dataType.simpleString()
-    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = word_chunks(docs, key, text)
+    all_words = texts.agg(F.sum("n_words")).first()[0] or 0
+    parts = 1 + order * all_words // part_grams
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in chunks(found := batch["text"].fillna("").tolist()):
-                yield word_uses(found[a:b])
-
-    def pairs_of(part: int) -> DataFrame:
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for a, b in chunks(found := batch["text"].fillna("").tolist(), 1_000_000):
-                    uses = pair_uses(found[a:b], part, parts)
-                    yield uses.assign(key=batch["key"].to_numpy()[a:b][uses["at"]])[["key", "context", "word", "n"]]
-
-        return texts.mapInPandas(run, f"key {kind}, context bigint, word bigint, n int")
-
-    words = staged(texts.mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
-    all_words = words.where(F.col("word") != START).agg(F.sum("total")).first()[0] or 1
-    word_share = F.log("total") + F.lit(float(np.log(BACKOFF) - np.log(all_words)))
-    summed = []
-    for part in range(parts):
-        # A document has a pair once, so even the most common pair is no hot key beside all others:
-        # counting and joining can share one shuffle, and the counts of a partition fit a hash table.
-        uses = pairs_of(part).repartition("context", "word")
-        pairs = uses.groupBy("context", "word").agg(F.sum("n").alias("all_uses"), F.count("key").alias("documents"))
-        elsewhere = F.col("documents") > 1
-        terms = (uses.join(pairs.hint("shuffle_hash"), ["context", "word"])
-                 .select("key", "n", F.when(elsewhere, F.col("context")).otherwise(F.col("word")).alias("word"),
-                         F.when(elsewhere, F.col("all_uses") - F.col("n")).alias("seen")))
-        summed.append(staged(terms.join(words.hint("shuffle_hash"), "word").groupBy("key").agg(
-            F.sum("n").alias("n_words"), F.sum(F.when(F.col("seen").isNull(), F.col("n")).otherwise(0)).alias("n_backed_off"),
-            F.sum(F.col("n") * F.coalesce(F.log("seen") - F.log("total"), word_share)).alias("log_score")), "pair-scores"))
-    rows = docs.select(F.col(key).alias("key"), F.lit(0).cast("long").alias("n_words"),
-                       F.lit(0).cast("long").alias("n_backed_off"), F.lit(0.0).alias("log_score"))
-    for part in summed:
-        rows = rows.unionByName(part)
-    return (rows.groupBy(F.col("key").alias(key))
+            for row in batch.to_pylist():
+                grams = chunk_grams(np.array(row["sizes"], np.int64), row["hashes"], row["codes"], order)
+                uses = np.bincount(grams.flat, minlength=len(grams.distinct))
+                cuts = np.r_[0, np.searchsorted(grams.distinct, edges), len(uses)]
+                filled = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(filled), pa.array(np.full(len(filled), row["chunk"])),
+                    pa.array([grams.distinct[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary()),
+                    pa.array([packed(uses[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary())], ["part", "chunk", "grams", "uses"])
+
+    def count(rows: pa.Table) -> pa.Table:
+        grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
+        uses = np.concatenate([unpacked(u, len(g)) for u, g in zip(rows["uses"].to_pylist(), grams)])
+        _, at = np.unique(np.concatenate(grams), return_inverse=True)
+        # Sums of whole numbers are exact in double precision up to 2**53.
+        totals = np.bincount(at, uses).astype(np.int64)[at]
+        found = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
+        return pa.table({"chunk": rows["chunk"], "part": rows["part"], "n": pa.array([len(f) for f in found], pa.int64()),
+                         "totals": pa.array([packed(f) for f in found], pa.binary())})
+
+    def rate(chunk: pa.Table, counted: pa.Table) -> pa.Table:
+        sizes = chunk["sizes"].combine_chunks().values.to_numpy()
+        grams = chunk_grams(sizes, chunk["hashes"][0].as_py(), chunk["codes"][0].as_py(), order)
+        # Parts are ranges of hashes, so their totals follow each other as the distinct n-grams do.
+        answers = counted.sort_by("part").select(["totals", "n"]).to_pylist()
+        totals = np.concatenate([np.zeros(0, np.int64), *[unpacked(a["totals"], a["n"]) for a in answers]])
+        columns = text_scores(grams, totals, all_words, len(sizes))
+        return pa.table([chunk["keys"].combine_chunks().values, *map(pa.array, columns)],
+                        ["key", "n_words", "n_backed_off", "log_score"])
+
+    sent = texts.select("chunk", "sizes", "hashes", "codes").mapInArrow(send, "part bigint, chunk bigint, grams binary, uses binary")
+    counted = staged(sent.groupBy("part").applyInArrow(count, "chunk bigint, part bigint, n bigint, totals binary"), "gram-counts")
+    rated = texts.drop("n_words").groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
+        rate, f"key {kind}, n_words bigint, n_backed_off bigint, log_score double")
+    return (rated.groupBy(F.col("key").alias(key))
             .agg(*[F.sum(c).alias(c) for c in ("n_words", "n_backed_off", "log_score")])
             .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))))

@@ -6,30 +6,35 @@ import pytest
 from creatorlens.llm import jobs, language_model
 
 
-def slow_scores(texts):
+def slow_scores(texts, order=3):
     """``n_words, n_backed_off, log_score`` by key, from plain counts."""
-    words = {k: (t or "").split() for k, t in texts}
-    totals = Counter(w for text in words.values() for w in text)
-    pairs = {k: Counter(zip([None, *text], text)) for k, text in words.items()}
-    everywhere = sum(pairs.values(), Counter())
-    totals[None], everything = sum(1 for text in words.values() if text), sum(totals.values())
+    words = {k: [None, *(t or "").split()] if (t or "").split() else [] for k, t in texts}
+    grams = {k: Counter(tuple(text[i:i + n]) for n in range(1, order + 1) for i in range(len(text) - n + 1))
+             for k, text in words.items()}
+    everywhere = Counter()
+    for own in grams.values():
+        everywhere.update(own)
+    all_words = sum(max(len(text) - 1, 0) for text in words.values())
     found = {}
-    for k, own in pairs.items():
+    for k, text in words.items():
         score, backed = 0.0, 0
-        for (context, word), n in own.items():
-            if rest := everywhere[context, word] - n:
-                score += n * log(rest / totals[context])
+        for i in range(1, len(text)):
+            steps = 0
+            for n in range(min(order, i + 1), 1, -1):
+                gram = tuple(text[i - n + 1:i + 1])
+                if rest := everywhere[gram] - grams[k][gram]:
+                    score += log(rest / (everywhere[gram[:-1]] - grams[k][gram[:-1]]))
+                    break
+                steps += 1
             else:
-                score += n * log(language_model.BACKOFF * totals[word] / everything)
-                backed += n
-        found[k] = (len(words[k]), backed, score)
+                score += log(everywhere[text[i],] / all_words)
+            score += steps * log(language_model.BACKOFF)
+            backed += steps > 0
+        found[k] = (max(len(text) - 1, 0), backed, score)
     return found
 
 
-@pytest.mark.parametrize("parts", [1, 3])
-def test_scores_match_plain_counts(docs, parts):
-    want = slow_scores([(r.doc_id, r.text) for r in docs.collect()])
-    rows = language_model.score(docs, parts).collect()
+def check(rows, want):
     assert len(rows) == len(want)
     for r in rows:
         assert (r.n_words, r.n_backed_off) == want[r.doc_id][:2]
@@ -37,12 +42,29 @@ def test_scores_match_plain_counts(docs, parts):
         assert (r.mean_log_score is None) == (r.n_words == 0)
 
 
+@pytest.mark.parametrize(("order", "part_grams"), [(1, 10**6), (2, 10**6), (3, 50), (4, 5000)])
+def test_scores_match_plain_counts(docs, order, part_grams):
+    want = slow_scores([(r.doc_id, r.text) for r in docs.collect()], order)
+    check(language_model.score(docs.repartition(3), order, part_grams=part_grams).collect(), want)
+
+
 def test_a_small_corpus(spark, small):
     texts = [(r.doc_id, r.text) for r in jobs.table(spark, small, "documents").collect()]
-    want = slow_scores(texts)
-    for r in jobs.language_model_scores(spark, small).collect():
-        assert (r.n_words, r.n_backed_off) == want[r.doc_id][:2]
-        assert r.log_score == pytest.approx(want[r.doc_id][2])
+    check(jobs.language_model_scores(spark, small).collect(), slow_scores(texts))
+
+
+def test_longer_evidence_beats_pairs(spark):
+    # Every pair of the last text is common, but no other text has its triples.
+    texts = ["a b c", "a b c", "b d a", "b d a", "x b d", "a b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    backed = {r.doc_id: r.n_backed_off for r in language_model.score(docs).collect()}
+    assert backed[0] == 0 and backed[5] == 1
+
+
+def test_repeated_and_missing_keys(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b c"), (None, None), (2, " ")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_backed_off) for r in language_model.score(docs).collect()}
+    assert found == {1: (4, 0), None: (3, 1), 2: (0, 0)}
 
 
 def test_empty_table(docs):
