@@ -13,6 +13,7 @@ tables holds more than one entry of it for some million characters of text.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ BACKOFF = 0.4
 START = ""
 # Distinct n-grams of all chunks that one part of the count tables holds, at most on average.
 PART_GRAMS = 4_000_000
+# Characters of text in a chunk, if no single text is longer.
+CHUNK_CHARS = 2_000_000
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -43,13 +46,14 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
 class Grams:
     """The n-grams of a chunk of texts, up to ``order`` words long.
 
-    ``symbols`` are the hashes of all words and starts, ``sizes`` their number
-    in each text.  ``distinct`` holds the hash of each different n-gram in
-    ascending order, ``at[k]`` its position there for every symbol that ends an
-    n-gram of ``k + 1`` words, and ``ends[k]`` those symbols.
+    ``sizes`` counts the words and starts of each text; ``codes`` has their
+    numbers in ``words``, the hashes of different words.  ``hashes`` holds the
+    n-grams of each length in turn, and ``ends[k]`` the places where those of
+    ``k + 1`` words end.
     """
 
-    def __init__(self, symbols: np.ndarray, sizes: np.ndarray, order: int) -> None:
+    def __init__(self, sizes: np.ndarray, words: bytes, codes: bytes, order: int) -> None:
+        symbols = np.frombuffer(words, np.uint64)[unpacked(codes, int(sizes.sum()))]
         self.doc = np.repeat(np.arange(len(sizes)), sizes)
         self.place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self.ends, hashes, gram = [np.arange(len(symbols))], [symbols], symbols
@@ -60,26 +64,29 @@ class Grams:
             gram ^= gram >> np.uint64(32)
             self.ends.append(np.flatnonzero(self.place >= k))
             hashes.append(gram[self.ends[k]])
-        self.distinct, self.flat = np.unique(np.concatenate(hashes), return_inverse=True)
-        self.at = np.split(self.flat, np.cumsum([len(e) for e in self.ends])[:-1])
+        self.hashes = np.concatenate(hashes)
 
-    def elsewhere(self, totals: np.ndarray) -> list[np.ndarray]:
-        """For every length and symbol, how often other texts use the n-gram that ends there."""
+    def elsewhere(self, totals: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """How often all texts use each symbol, and for every length how often other texts use the n-gram that ends there.
+
+        ``totals`` counts the different n-grams over all texts, in ascending order of their hashes.
+        """
+        _, gram = np.unique(self.hashes, return_inverse=True)
         docs = np.concatenate([self.doc[e] for e in self.ends])
-        _, use, own = np.unique(self.flat * (int(docs.max(initial=0)) + 1) + docs, return_inverse=True, return_counts=True)
-        counts = np.split(totals[self.flat] - own[use], np.cumsum([len(e) for e in self.ends])[:-1])
-        found = []
+        _, use, own = np.unique(gram * (int(docs.max(initial=0)) + 1) + docs, return_inverse=True, return_counts=True)
+        everywhere = totals[gram]
+        counts, found = np.split(everywhere - own[use], np.cumsum([len(e) for e in self.ends])[:-1]), []
         for ends, count in zip(self.ends, counts):
             found.append(np.zeros(len(self.doc), np.int64))
             found[-1][ends] = count
-        return found
+        return everywhere[:len(self.doc)], found
 
 
 def text_scores(grams: Grams, totals: np.ndarray, all_words: int, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, words backed off and sum of logarithms for each text of a chunk."""
-    seen, words = grams.elsewhere(totals), np.flatnonzero(grams.place > 0)
+    (everywhere, seen), words = grams.elsewhere(totals), np.flatnonzero(grams.place > 0)
     longest = np.minimum(grams.place[words], len(seen) - 1)
-    logs, length = np.log(totals[grams.at[0][words]] / max(all_words, 1)), np.zeros(len(words), np.int64)
+    logs, length = np.log(everywhere[words] / max(all_words, 1)), np.zeros(len(words), np.int64)
     for k in range(1, len(seen)):
         known = np.flatnonzero(seen[k][words])
         logs[known] = np.log(seen[k][words[known]] / seen[k - 1][words[known] - 1])
@@ -98,7 +105,7 @@ def word_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
         made = TaskContext.get().partitionId() << 32
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, CHUNK_CHARS):
                 split = [[START, *words] if (words := t.split()) else [] for t in texts[a:b]]
                 codes, words = numbered([w for found in split for w in found])
                 hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode("utf-8", "replace")) for w in words), np.uint64, len(words))
@@ -113,11 +120,8 @@ def word_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
     return staged(docs.select(key, text).mapInArrow(run, layout), "word-chunks", codec="zstd")
 
 
-def chunk_grams(sizes: np.ndarray, hashes: bytes, codes: bytes, order: int) -> Grams:
-    return Grams(np.frombuffer(hashes, np.uint64)[unpacked(codes, int(sizes.sum()))], sizes, order)
-
-
-def score(docs: DataFrame, order: int = 3, key: str = "doc_id", text: str = "text", part_grams: int = PART_GRAMS) -> DataFrame:
+def score(docs: DataFrame, order: int = 3, passes: int = 4, key: str = "doc_id", text: str = "text",
+          part_grams: int = PART_GRAMS) -> DataFrame:
     """``key, n_words, n_backed_off, log_score, mean_log_score`` for every document.
 
     A word after the ``order - 1`` words before it scores the n-gram's count in
@@ -128,24 +132,34 @@ def score(docs: DataFrame, order: int = 3, key: str = "doc_id", text: str = "tex
     blank texts have no words, a sum of 0 and a null mean.  The sums of rows that
     repeat a key, or have none, are added up.  Counts cover all documents and
     grow with them.
+
+    The n-grams are counted in ``passes`` by ranges of their hashes, so that only
+    one range of them is in shuffle files at a time.
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = word_chunks(docs, key, text)
     all_words = texts.agg(F.sum("n_words")).first()[0] or 0
-    parts = 1 + order * all_words // part_grams
-    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                grams = chunk_grams(np.array(row["sizes"], np.int64), row["hashes"], row["codes"], order)
-                uses = np.bincount(grams.flat, minlength=len(grams.distinct))
-                cuts = np.r_[0, np.searchsorted(grams.distinct, edges), len(uses)]
-                filled = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(filled), pa.array(np.full(len(filled), row["chunk"])),
-                    pa.array([grams.distinct[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary()),
-                    pa.array([packed(uses[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary())], ["part", "chunk", "grams", "uses"])
+    parts = 1 + order * all_words // (part_grams * passes)
+    edges = np.array([(i << 64) // (parts * passes) for i in range(parts * passes)] + [(1 << 64) - 1], np.uint64)
+
+    def sent(turn: int) -> DataFrame:
+        own = edges[turn * parts:(turn + 1) * parts + 1]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    hashes = Grams(np.array(row["sizes"], np.int64), row["hashes"], row["codes"], order).hashes
+                    mine = (hashes >= own[0]) & ((hashes < own[-1]) | (turn == passes - 1))
+                    grams, uses = np.unique(hashes[mine], return_counts=True)
+                    cuts = np.r_[0, np.searchsorted(grams, own[1:-1]), len(grams)]
+                    filled = np.flatnonzero(np.diff(cuts))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(filled + turn * parts), pa.array(np.full(len(filled), row["chunk"])),
+                        pa.array([grams[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary()),
+                        pa.array([packed(uses[cuts[i]:cuts[i + 1]]) for i in filled], pa.binary())], ["part", "chunk", "grams", "uses"])
+
+        return (texts.select("chunk", "sizes", "hashes", "codes")
+                .mapInArrow(run, "part bigint, chunk bigint, grams binary, uses binary"))
 
     def count(rows: pa.Table) -> pa.Table:
         grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
@@ -159,16 +173,17 @@ def score(docs: DataFrame, order: int = 3, key: str = "doc_id", text: str = "tex
 
     def rate(chunk: pa.Table, counted: pa.Table) -> pa.Table:
         sizes = chunk["sizes"].combine_chunks().values.to_numpy()
-        grams = chunk_grams(sizes, chunk["hashes"][0].as_py(), chunk["codes"][0].as_py(), order)
-        # Parts are ranges of hashes, so their totals follow each other as the distinct n-grams do.
+        grams = Grams(sizes, chunk["hashes"][0].as_py(), chunk["codes"][0].as_py(), order)
+        # Parts are ranges of hashes, so their totals follow each other as the different n-grams do.
         answers = counted.sort_by("part").select(["totals", "n"]).to_pylist()
         totals = np.concatenate([np.zeros(0, np.int64), *[unpacked(a["totals"], a["n"]) for a in answers]])
         columns = text_scores(grams, totals, all_words, len(sizes))
         return pa.table([chunk["keys"].combine_chunks().values, *map(pa.array, columns)],
                         ["key", "n_words", "n_backed_off", "log_score"])
 
-    sent = texts.select("chunk", "sizes", "hashes", "codes").mapInArrow(send, "part bigint, chunk bigint, grams binary, uses binary")
-    counted = staged(sent.groupBy("part").applyInArrow(count, "chunk bigint, part bigint, n bigint, totals binary"), "gram-counts")
+    counted = functools.reduce(DataFrame.unionByName, [
+        staged(sent(turn).groupBy("part").applyInArrow(count, "chunk bigint, part bigint, n bigint, totals binary"), "gram-counts", codec="zstd")
+        for turn in range(passes)])
     rated = texts.drop("n_words").groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
         rate, f"key {kind}, n_words bigint, n_backed_off bigint, log_score double")
     return (rated.groupBy(F.col("key").alias(key))

@@ -42,10 +42,10 @@ def check(rows, want):
         assert (r.mean_log_score is None) == (r.n_words == 0)
 
 
-@pytest.mark.parametrize(("order", "part_grams"), [(1, 10**6), (2, 10**6), (3, 50), (4, 5000)])
-def test_scores_match_plain_counts(docs, order, part_grams):
+@pytest.mark.parametrize(("order", "passes", "part_grams"), [(1, 1, 10**6), (2, 2, 10**6), (3, 3, 200), (4, 1, 5000)])
+def test_scores_match_plain_counts(docs, order, passes, part_grams):
     want = slow_scores([(r.doc_id, r.text) for r in docs.collect()], order)
-    check(language_model.score(docs.repartition(3), order, part_grams=part_grams).collect(), want)
+    check(language_model.score(docs.repartition(3), order, passes, part_grams=part_grams).collect(), want)
 
 
 def test_a_small_corpus(spark, small):
