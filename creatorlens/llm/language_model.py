@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,13 @@ CHUNK_CHARS = 2_000_000
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0 in the fewest bytes that fit the largest; `unpacked` needs their count."""
-    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+    """Whole numbers from 0, compressed, in the fewest bytes that fit the largest; `unpacked` needs their count."""
+    return zstandard.compress(numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes(), 1)
 
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(data, f"<u{len(data) // n if n else 1}").astype(np.int64)
+    plain = zstandard.decompress(data)
+    return np.frombuffer(plain, f"<u{len(plain) // n if n else 1}").astype(np.int64)
 
 
 class Grams:
