@@ -18,11 +18,9 @@ def camel(name):
 
 
 def test_content_round_trip(spark):
-    # File names starting with '_' or '.' are hidden from Spark's file listing (see the reader).
     rows = [r for r in Tables(spark, data_dir("sf0.001")).raw_content
             .filter(F.col("platform") == "youtube").dropDuplicates(["source_file"])
-            .orderBy("source_file").collect()
-            if not os.path.basename(r["source_file"]).startswith(("_", "."))]
+            .orderBy("source_file").collect()]
     root = tempfile.mkdtemp(prefix="drop-", dir="/tmp")
     skip = {"source_file", "platform", "dt", "crawled_at"}
     for r in rows:
@@ -40,14 +38,28 @@ def test_content_round_trip(spark):
         ts = r["crawled_at"].replace(tzinfo=dt.timezone.utc).timestamp()
         os.utime(path, (ts, ts))
     day_dir = os.path.dirname(os.path.join(root, rows[0]["source_file"]))
-    with open(os.path.join(day_dir, "broken.json"), "w") as f:
-        f.write("{ not json")  # deliberately corrupted file, made up for the test
+    for name, text in (("broken", "{ not json"), ("_broken", "{ not json"), ("_blank", " \n")):
+        with open(os.path.join(day_dir, f"{name}.json"), "w") as f:
+            f.write(text)  # deliberately corrupted files, made up for the test
     with open(os.path.join(day_dir, "notes.txt"), "w") as f:
         f.write("{}")
     got = read_drop(spark, root, "content").orderBy("source_file").collect()
     assert [g.asDict(recursive=True) for g in got] == [r.asDict(recursive=True) for r in rows]
 
 
+def test_names_that_start_with_a_mark(spark):
+    root = tempfile.mkdtemp(prefix="drop-", dir="/tmp")
+    folder = os.path.join(root, "raw_data/youtube/content/2025/07/01")
+    os.makedirs(folder)
+    for name in ("_a_1", ".b_2"):
+        with open(os.path.join(folder, f"{name}.json"), "w") as f:
+            json.dump({"externalContentId": name[:2], "viewsCount": 3, "tags": ["x", None]}, f, indent=1)
+    found = {r.source_file: r for r in read_drop(spark, root, "content", "youtube", "2025-07-01").collect()}
+    assert sorted(found) == [f"raw_data/youtube/content/2025/07/01/{n}.json" for n in (".b_2", "_a_1")]
+    row = found["raw_data/youtube/content/2025/07/01/_a_1.json"]
+    assert (row.external_content_id, row.views_count, row.tags, row.dt) == ("_a", 3, ["x", None], dt.date(2025, 7, 1))
+
+
 def test_missing_day_reads_empty_typed(spark):
     root = tempfile.mkdtemp(prefix="drop-", dir="/tmp")
     df = read_drop(spark, root, "platform_account", "youtube", "2025-01-01")
