@@ -303,7 +303,11 @@ def ingest_result(content: DataFrame, log: DeltaLog, registry: IdRegistry) -> tu
     ins = new.filter(F.col("first_ok").isNotNull())
     key = ["platform_type_id", "external_content_id"]
     order = [F.struct(*[r[c] for c in ("dt", "crawled_at", "source_file")]) for r in ({c: F.col(c) for c in _RECORD}, F.col("first_ok"))]
-    quarantine = (log.aside().join(new.select(*key, "first_ok"), key)
+    aside = log.aside()
+    if aside is None:
+        # Every record so far resolves.
+        aside = state.filter("false").select(*key, *[F.col("last")[c].alias(c) for c in _RECORD])
+    quarantine = (aside.join(new.select(*key, "first_ok"), key)
                   .filter(F.col("first_ok").isNull() | (order[0] < order[1])).drop("first_ok", "batch_id"))
     r = F.col("first_ok")
     base = ins.select(
@@ -347,11 +351,11 @@ def stream_account_latest(spark: SparkSession, source: str, root: str, glob: str
 
 
 def incremental_content_ingest(spark: SparkSession, source: str, content: DataFrame,
-                               platform_account: DataFrame, root: str, glob: str | None = None,
+                               platform_account: DataFrame, root: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the content table under ``root`` up to date with the drop; unresolved records go to ``root/quarantine``."""
     log = DeltaLog(spark, f"{root}/state")
-    run_stream(drop_stream(spark, source, RAW_CONTENT, glob, max_files_per_trigger), log,
+    run_stream(drop_stream(spark, source, RAW_CONTENT, max_files_per_trigger=max_files_per_trigger), log,
                content_delta(platform_account), f"{root}/checkpoint", CONTENT_STREAM_COLUMNS, unresolved_records(platform_account))
     registry = IdRegistry(spark, f"{root}/content_key", ["platform_type_id", "external_content_id"], "content_id")
     table, quarantine = ingest_result(content, log, registry)
