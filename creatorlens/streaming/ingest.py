@@ -342,10 +342,10 @@ def stream_keyword_counts(spark: SparkSession, source: str, root: str, glob: str
     return keyword_counts(log)
 
 
-def stream_account_latest(spark: SparkSession, source: str, root: str, glob: str | None = None,
+def stream_account_latest(spark: SparkSession, source: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     log = DeltaLog(spark, f"{root}/state")
-    run_stream(drop_stream(spark, source, RAW_ACCOUNT, glob, max_files_per_trigger), log,
+    run_stream(drop_stream(spark, source, RAW_ACCOUNT, max_files_per_trigger=max_files_per_trigger), log,
                account_delta, f"{root}/checkpoint", ACCOUNT_COLUMNS)
     return latest_accounts(log)
 

@@ -45,3 +45,8 @@ def tables(spark, tmp_path, request):
 def test_content_ingest(spark, tables, tmp_path):
     rows = jobs.incremental_content_ingest(spark, tables, str(tmp_path / "run")).collect()
     assert sorted((r.external_content_id, r.title, r.total_views) for r in rows) == [("v1", "title 1", 1), ("v2", "title 2", 2)]
+
+
+def test_latest_accounts(spark, tables, tmp_path):
+    rows = jobs.stream_account_latest(spark, tables, str(tmp_path / "run")).collect()
+    assert [(r.external_account_id, r.followers_count, r.files_seen) for r in rows] == [("UC1", 2, 2)]
