@@ -35,13 +35,10 @@ from creatorlens.sources.schemas import RAW_ACCOUNT, RAW_CONTENT
 MAX_FILES = 1000
 
 
-def drop_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw drop under ``path`` as a parquet file stream with its declared schema."""
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES).parquet(path)
+def drop_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw drop at ``path``, a folder or a pattern, as a parquet file stream with its declared schema."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES)
+            .parquet(path))
 
 
 class DeltaLog:
@@ -334,10 +331,10 @@ def ingest_result(content: DataFrame, log: DeltaLog, registry: IdRegistry) -> tu
 
 # ------------------------------------------------------------------ entry points
 
-def stream_keyword_counts(spark: SparkSession, source: str, root: str, glob: str | None = None,
+def stream_keyword_counts(spark: SparkSession, source: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     log = DeltaLog(spark, f"{root}/state")
-    run_stream(drop_stream(spark, source, RAW_CONTENT, glob, max_files_per_trigger), log,
+    run_stream(drop_stream(spark, source, RAW_CONTENT, max_files_per_trigger), log,
                keyword_delta, f"{root}/checkpoint", KEYWORD_COLUMNS)
     return keyword_counts(log)
 
@@ -345,7 +342,7 @@ def stream_keyword_counts(spark: SparkSession, source: str, root: str, glob: str
 def stream_account_latest(spark: SparkSession, source: str, root: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     log = DeltaLog(spark, f"{root}/state")
-    run_stream(drop_stream(spark, source, RAW_ACCOUNT, max_files_per_trigger=max_files_per_trigger), log,
+    run_stream(drop_stream(spark, source, RAW_ACCOUNT, max_files_per_trigger), log,
                account_delta, f"{root}/checkpoint", ACCOUNT_COLUMNS)
     return latest_accounts(log)
 
@@ -355,7 +352,7 @@ def incremental_content_ingest(spark: SparkSession, source: str, content: DataFr
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the content table under ``root`` up to date with the drop; unresolved records go to ``root/quarantine``."""
     log = DeltaLog(spark, f"{root}/state")
-    run_stream(drop_stream(spark, source, RAW_CONTENT, max_files_per_trigger=max_files_per_trigger), log,
+    run_stream(drop_stream(spark, source, RAW_CONTENT, max_files_per_trigger), log,
                content_delta(platform_account), f"{root}/checkpoint", CONTENT_STREAM_COLUMNS, unresolved_records(platform_account))
     registry = IdRegistry(spark, f"{root}/content_key", ["platform_type_id", "external_content_id"], "content_id")
     table, quarantine = ingest_result(content, log, registry)

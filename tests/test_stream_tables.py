@@ -50,3 +50,8 @@ def test_content_ingest(spark, tables, tmp_path):
 def test_latest_accounts(spark, tables, tmp_path):
     rows = jobs.stream_account_latest(spark, tables, str(tmp_path / "run")).collect()
     assert [(r.external_account_id, r.followers_count, r.files_seen) for r in rows] == [("UC1", 2, 2)]
+
+
+def test_keyword_counts(spark, tables, tmp_path):
+    rows = jobs.stream_keyword_counts(spark, tables, str(tmp_path / "run")).collect()
+    assert sorted((r.dt, r.keyword, r.frequency) for r in rows) == [(DAY, "no1", 1), (DAY, "no2", 1), (DAY, "tea", 2)]
