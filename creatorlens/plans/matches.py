@@ -31,6 +31,23 @@ def followers(history: DataFrame, platform_account: DataFrame) -> DataFrame:
             .agg(F.sum("total_followers").alias("followers")))
 
 
+def profile_counts(met: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``match_count`` of each advertiser and profile that share a kind, with the profile's ``size`` and the ``contacts`` who have it.
+
+    ``met`` counts an advertiser's contacts by profile, ``sizes`` the candidates of each profile.
+    Both are small beside the result, so the number of tasks is set: Spark would choose it by
+    their size and put all pairs into one task.
+    """
+    tasks = int(met.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = met.withColumnRenamed("profile", "met_profile")
+    alike = met.select("met_profile").distinct().repartition(tasks, F.struct("met_profile")).join(
+        F.broadcast(sizes), F.arrays_overlap(F.split("met_profile", " "), F.split("profile", " ")))
+    # Contacts are no candidates: so many more of a profile may have to be looked at.
+    same = F.when(F.col("met_profile") == F.col("profile"), F.col("contacts")).otherwise(0)
+    return (met.join(alike, "met_profile").repartition(tasks, "advertiser_id").groupBy("advertiser_id", "profile")
+            .agg(F.sum("contacts").alias("match_count"), F.max("size").alias("size"), F.sum(same).alias("contacts")))
+
+
 def advertiser_matches(chat_room: DataFrame, influencer: DataFrame, platform_account: DataFrame, history: DataFrame,
                        n: int = MATCHES) -> DataFrame:
     """Each advertiser's first ``n`` live influencers that it has no room with.
@@ -47,14 +64,7 @@ def advertiser_matches(chat_room: DataFrame, influencer: DataFrame, platform_acc
 
     met = contacts.join(known, "influencer_id").groupBy("advertiser_id", "profile").agg(F.count("*").alias("contacts"))
     sizes = candidates.groupBy("profile").agg(F.count("*").alias("size"))
-    kind = F.explode(F.split("profile", " "))
-    alike = (known.select("profile").distinct().select(F.col("profile").alias("met_profile"), kind.alias("kind"))
-             .join(sizes.select("profile", kind.alias("kind")), "kind").select("met_profile", "profile").distinct())
-    counts = (met.withColumnRenamed("profile", "met_profile").join(alike, "met_profile")
-              .groupBy("advertiser_id", "profile").agg(F.sum("contacts").alias("match_count")))
-    # Contacts are no candidates: so many more of a profile may have to be looked at.
-    counts = (counts.join(sizes, "profile").join(met, ["advertiser_id", "profile"], "left")
-              .withColumn("contacts", F.coalesce("contacts", F.lit(0))))
+    counts = profile_counts(met, sizes)
     better = Window.partitionBy("advertiser_id").orderBy(F.desc("match_count")).rangeBetween(Window.unboundedPreceding, -1)
     needed = (counts.withColumn("ahead", F.coalesce(F.sum(F.col("size") - F.col("contacts")).over(better), F.lit(0)))
               .filter(F.col("ahead") < n))
