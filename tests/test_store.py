@@ -5,6 +5,7 @@ import glob
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from creatorlens.sinks.store import InsightStore
@@ -57,3 +58,12 @@ def test_processed_files_skip_bad_lines_and_other_files(spark):
                          StructField("platform", StringType()), StructField("snapshot_date", DateType())])
     rows = sorted((r.platform_account_id, r.v) for r in store.read_processed("t", schema).collect())
     assert rows == [(1, 10), (7, 70)]
+
+
+def test_days_are_written_by_several_tasks(spark, tmp_path):
+    """Small days too: one task would write the files of all days one after another."""
+    days = spark.range(40).select(F.lit("youtube").alias("platform"), F.expr("date_add(date'2025-01-01', int(id))").alias("snapshot_date"), "id")
+    InsightStore(spark, str(tmp_path)).write_day("made", days)
+    for area in ("tables", "processed", "finished"):
+        files = [f.name for f in (tmp_path / area / "made").glob("*/*/part-*")]
+        assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1, area
